@@ -84,7 +84,8 @@ def frequent_products(lines: DataFrame, one_in: int = 1000) -> DataFrame:
             F.count("*").alias("units"),
         )
     )
-    merged = summaries.agg(
+    # Spark fails on combining no sketches at all, which cannot happen within a group.
+    merged = summaries.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", "sketch", counters).alias("sketch"),
         F.sum("units").alias("total_units"),
     )

@@ -7,6 +7,7 @@ from marketmart.concurrency import map_concurrently
 from marketmart.functions.dates import date_key, day_of
 from marketmart.functions.orders import has_purchase_time, purchase_day
 from marketmart.incremental.dimensions import extend_calendar
+from marketmart.incremental.orders import upsert_orders
 from marketmart.operators.frames import union_all
 from marketmart.schema import Tables, TableSpec
 from marketmart.schema.star import F_ORDER, F_ORDER_ITEM, FACTS
@@ -27,6 +28,18 @@ _OPTIONAL_DATE_KEYS = (
 )
 
 
+def apply_order_updates(warehouse: Warehouse, updates: DataFrame) -> None:
+    """Merge order versions into the stored orders, and into the facts if a star has been built.
+
+    Feeds may overlap and come in any order. After a stop, apply the same feed again.
+    """
+    warehouse.require_readable("base")
+    warehouse.require_readable("star")
+    upsert_orders(warehouse, updates)
+    if warehouse.is_complete("star"):
+        refresh_facts(warehouse, warehouse, updates)
+
+
 def refresh_facts(base: Tables, star: Warehouse, changed: DataFrame) -> None:
     """Recompute the stored fact rows of the orders named in ``changed`` from the base tables.
 

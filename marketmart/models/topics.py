@@ -1,13 +1,19 @@
-"""The themes of complaints in review comments."""
+"""The themes of complaints in review comments.
 
-from pyspark.ml.clustering import LDA
+A comment is short and mostly about one thing, so comments are clustered by the words that they
+share (k-means on cosine similarity) rather than modelled as mixtures of themes.
+"""
+
+import numpy as np
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketmart.concurrency import map_concurrently
 from marketmart.functions.reviews import is_bad_review
 from marketmart.functions.text import folded, words
+from marketmart.operators.frames import constant_rows, union_all
 from marketmart.scratch import materialize
 from marketmart.views import latest_reviews
 
@@ -17,13 +23,17 @@ VOCABULARY_SIZE = 20_000
 MAX_WORD_SHARE = 0.25
 MIN_WORD_COMMENTS = 2
 WORDS_PER_LABEL = 5
+# k-means can settle on a poor split, so it starts this many times and the best result is kept.
+STARTS = 4
+
+_THEMES = "prediction int, topic int, topic_terms string"
 
 
 def complaint_topics(reviews: DataFrame, topics: int = 6, seed: int = 0) -> DataFrame:
-    """Tag every bad review with the theme, found by LDA, that takes the most of its comment.
+    """Tag every bad review with the theme of its comment.
 
-    Columns: ``review_id``, ``order_id``, ``review_score``, ``topic`` (from 1), ``topic_terms`` (the
-    theme's most typical words) and ``topic_share``. The last three are null for a review whose
+    Columns: ``review_id``, ``order_id``, ``review_score``, ``topic`` (1 is the most common) and
+    ``topic_terms`` (the theme's most typical words). The last two are null for a review whose
     comment is missing or has no telling word.
     """
     filler = F.lit(StopWordsRemover.loadDefaultStopWords("portuguese"))
@@ -39,20 +49,18 @@ def complaint_topics(reviews: DataFrame, topics: int = 6, seed: int = 0) -> Data
         ),
         "complaints",
     )
-    vocabulary = _vocabulary(complaints)
-    if not vocabulary:
-        return _tagged(complaints.withColumn("shares", F.lit(None).cast("array<double>")), [])
-
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-    documents = vectorizer.transform(complaints)
-    lda = LDA(k=topics, seed=seed, maxIter=20, subsamplingRate=1.0, learningOffset=1.0)
-    model = lda.fit(documents.where(F.size("words") > 0))
-    labels = [
-        ", ".join(vocabulary[word] for word in topic["termIndices"])
-        for topic in sorted(model.describeTopics(WORDS_PER_LABEL).collect())
-    ]
-    shares = vector_to_array(model.getTopicDistributionCol())
-    return _tagged(model.transform(documents).withColumn("shares", shares), labels)
+    themes, assigned = [], complaints.withColumn("prediction", F.lit(None).cast("int"))
+    if vocabulary := _vocabulary(complaints):
+        is_telling = F.exists("words", lambda word: word.isin(vocabulary))
+        vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
+        comments = vectorizer.transform(complaints.where(is_telling))
+        model = _best_clustering(comments, topics, seed)
+        themes = _describe(model, vocabulary)
+        assigned = union_all([model.transform(comments), assigned.where(~is_telling)])
+    labels = constant_rows(reviews.sparkSession, themes, _THEMES)
+    return assigned.join(labels, "prediction", "left").select(
+        "review_id", "order_id", "review_score", "topic", "topic_terms"
+    )
 
 
 def _vocabulary(complaints: DataFrame) -> list[str]:
@@ -62,14 +70,22 @@ def _vocabulary(complaints: DataFrame) -> list[str]:
     return [row["word"] for row in telling.orderBy(F.desc("count"), "word").take(VOCABULARY_SIZE)]
 
 
-def _tagged(complaints: DataFrame, labels: list[str]) -> DataFrame:
-    share = F.nullif(F.array_max("shares"), F.lit(0.0))
-    topic = F.array_position("shares", share).cast("int")
-    return complaints.select(
-        "review_id",
-        "order_id",
-        "review_score",
-        topic.alias("topic"),
-        F.element_at(F.lit(labels).cast("array<string>"), topic).alias("topic_terms"),
-        share.alias("topic_share"),
-    )
+def _best_clustering(comments: DataFrame, topics: int, seed: int) -> KMeansModel:
+    starts = [KMeans(k=topics, seed=seed + n, distanceMeasure="cosine") for n in range(STARTS)]
+    models = map_concurrently(comments.sparkSession, lambda start: start.fit(comments), starts)
+    return min(models, key=lambda model: model.summary.trainingCost)
+
+
+def _describe(model: KMeansModel, vocabulary: list[str]) -> list[dict]:
+    """Number the clusters from the largest, and label each with the words that weigh most."""
+    centres, sizes = model.clusterCenters(), model.summary.clusterSizes
+
+    def label(centre: np.ndarray) -> str:
+        heaviest = np.argsort(-centre, kind="stable")[:WORDS_PER_LABEL]
+        return ", ".join(vocabulary[word] for word in heaviest if centre[word] > 0)
+
+    largest_first = sorted(range(len(centres)), key=lambda cluster: -sizes[cluster])
+    return [
+        {"prediction": cluster, "topic": number, "topic_terms": label(centres[cluster])}
+        for number, cluster in enumerate(largest_first, 1)
+    ]

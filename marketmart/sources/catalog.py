@@ -8,12 +8,16 @@ from __future__ import annotations
 
 import hashlib
 import json
+import threading
 
 from pyspark.sql import DataFrame, SparkSession
 
 from marketmart.schema import TableSpec
 from marketmart.sources.warehouse import MONTH, Warehouse
 
+# Tables are written side by side, and each write may be the database's first.
+_CREATING = threading.Lock()
+
 
 class CatalogWarehouse(Warehouse):
     """Registers each table that it writes as an external table of one database."""
@@ -27,14 +31,15 @@ class CatalogWarehouse(Warehouse):
     ):
         """
         Args:
-            database: Its name in the catalog; by default one that is unique to ``root``.
+            database: Its name in the catalog. By default that is the name under which it was last
+                written, or else one that is unique to ``root``.
             buckets: If given, tables with a ``cluster_by`` key are hashed into this many buckets,
                 so that they join without a shuffle. Spark cannot split a bucket during a join, so
                 leave this out if a single order may hold a large share of all lines.
         """
         super().__init__(spark, root)
         digest = hashlib.sha256(self.root.encode()).hexdigest()
-        self.database = database or f"marketmart_{digest[:12]}"
+        self.database = database or self.read_note("database") or f"marketmart_{digest[:12]}"
         self.buckets = buckets
 
     def table_name(self, spec: TableSpec) -> str:
@@ -64,9 +69,13 @@ class CatalogWarehouse(Warehouse):
         self._refresh(spec)
 
     def _create_database(self) -> None:
-        # Dropping a database removes its folder, so it gets an empty one beside the tables.
-        location = _quoted(f"{self.root}/_catalog")
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {location}")
+        with _CREATING:
+            if self.spark.catalog.databaseExists(f"`{self.database}`"):
+                return
+            self.write_note("database", self.database)
+            # Dropping a database removes its folder, so it gets an empty one beside the tables.
+            location = _quoted(f"{self.root}/_catalog")
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {location}")
 
     def _is_registered(self, spec: TableSpec) -> bool:
         return self.spark.catalog.tableExists(self.table_name(spec))
@@ -83,7 +92,10 @@ class CatalogWarehouse(Warehouse):
 
     def _scan(self, spec: TableSpec) -> DataFrame:
         if self._is_registered(spec):
-            return self.spark.table(self.table_name(spec))
+            table = self.spark.table(self.table_name(spec))
+            # Columns that the catalog does not know yet read as null from the files.
+            if set(spec.columns) <= set(table.columns):
+                return table
         return self._scan_files(spec)
 
     def _overwrite(self, spec: TableSpec, rows: DataFrame, whole_table: bool) -> None:
@@ -94,6 +106,8 @@ class CatalogWarehouse(Warehouse):
         self._create_database()
         writer = self._writer(spec, rows, whole_table, buckets)
         writer.saveAsTable(self.table_name(spec), mode="overwrite", path=self.path(spec.name))
+        # The rows of a micro-batch belong to another session, which has its own cached listing.
+        self._refresh(spec)
 
     def _empty_month(self, spec: TableSpec, month: int) -> None:
         super()._empty_month(spec, month)

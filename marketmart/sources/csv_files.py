@@ -44,8 +44,10 @@ def read_csv(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
     :func:`reporting_malformed_records`. Large files are split over many tasks, even if their
     quoted fields hold line breaks.
     """
-    lines = spark.read.text(path)
-    if lines.where(~has_fields(F.col("value"), len(spec.columns))).isEmpty():
+    line = F.col("value")
+    # Spark's own reader is faster, but it would lose a NUL character beside a quote.
+    is_simple = has_fields(line, len(spec.columns)) & ~line.contains("\0")
+    if spark.read.text(path).where(~is_simple).isEmpty():
         texts = _fields_of_lines(spark, path, spec)
     else:
         texts = _fields_of_records(_stitch_records(spark, path), spec)

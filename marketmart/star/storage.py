@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 from marketmart.concurrency import map_concurrently
 from marketmart.schema import Tables, TableSpec
 from marketmart.schema.star import DIMENSIONS, STAR_TABLES
+from marketmart.sources.catalog import CatalogWarehouse
 from marketmart.sources.warehouse import Warehouse, open_base
 from marketmart.star.dimensions import DIMENSION_BUILDERS
 from marketmart.star.facts import FACT_BUILDERS
@@ -41,6 +42,6 @@ def scratch_star(spark: SparkSession, folder: str, *wanted: TableSpec) -> Wareho
 
 def open_star(spark: SparkSession, folder: str, *wanted: TableSpec) -> Warehouse:
     """The star layer stored in ``folder``; if it has none, a :func:`scratch_star`."""
-    warehouse = Warehouse(spark, folder)
+    warehouse = CatalogWarehouse(spark, folder)
     warehouse.require_readable("star")
     return warehouse if warehouse.is_complete("star") else scratch_star(spark, folder, *wanted)
