@@ -11,7 +11,12 @@ from marketmart.operators.ranking import top_per_group
 from marketmart.schema import Tables
 from marketmart.scratch import materialize
 from marketmart.star.rollups import with_line_totals
-from marketmart.views import categorized_lines, category_label, customer_orders, translated_products
+from marketmart.views import (
+    category_label,
+    customer_orders,
+    product_categories,
+    translated_products,
+)
 
 MAX_INSTALLMENTS = 120
 # Whole weeks, so that a day is compared with the same weekday.
@@ -101,10 +106,11 @@ def daily_gmv_trend(base: Tables) -> DataFrame:
 def top_products_per_category(base: Tables, count: int = 3) -> DataFrame:
     """The best-selling products of each category in each month, by revenue and then units."""
     products = (
-        categorized_lines(base)
+        base["order_items"]
         .join(base["market_orders"].where(has_purchase_time()), "order_id")
-        .groupBy(purchase_month().alias("purchase_month"), "category", "product_id")
+        .groupBy(purchase_month().alias("purchase_month"), "product_id")
         .agg(F.count("*").alias("units"), money_total("price").alias("revenue_items"))
+        .join(product_categories(base), "product_id")
     )
     group = ["purchase_month", "category"]
     best_first = [F.desc("revenue_items"), F.desc("units"), "product_id"]

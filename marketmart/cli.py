@@ -21,7 +21,7 @@ from marketmart.plans.star_build import StarResult, build_star_layer
 from marketmart.quality import queries as quality
 from marketmart.reports import queries as reports
 from marketmart.schema import SPECS
-from marketmart.schema.base import BASE_TABLES
+from marketmart.schema.base import BASE_TABLES, CATEGORY_TRANSLATION
 from marketmart.session import create_session
 from marketmart.sources.catalog import CatalogWarehouse
 from marketmart.sources.warehouse import Warehouse, open_base
@@ -123,18 +123,25 @@ def _publish(args: argparse.Namespace) -> None:
 def _extract(args: argparse.Namespace) -> None:
     """Store a consistent sample of the orders, with everything that belongs to them."""
     spark = create_session()
-    target = Warehouse(spark, args.output)
-    extract_sample(open_base(spark, args.folder), target, args.percent, args.seed)
+    base, target = open_base(spark, args.folder), Warehouse(spark, args.output)
+    extract_sample(base, target, args.percent, args.seed)
+    target.replace(CATEGORY_TRANSLATION, base.read(CATEGORY_TRANSLATION))
     _show(inventory(target))
 
 
 def _query(args: argparse.Namespace) -> None:
     """Show or save the result of a named query."""
-    result = QUERIES[args.name](create_session(), args.folder)
-    if args.save:
-        result.write.parquet(args.save)
-    else:
-        _show(result)
+    _deliver(QUERIES[args.name](create_session(), args.folder), args.save)
+
+
+def _sql(args: argparse.Namespace) -> None:
+    """Show or save the result of a Spark SQL query over the base and star tables of a folder."""
+    warehouse = CatalogWarehouse(create_session(), args.folder)
+    warehouse.require_readable("base", "star")
+    for table in SPECS:
+        if table in warehouse:
+            warehouse[table].createOrReplaceTempView(table)
+    _deliver(warehouse.spark.sql(args.statement), args.save)
 
 
 def _list(_: argparse.Namespace) -> None:
@@ -152,6 +159,13 @@ def _show(*reports: DataFrame) -> None:
         report.show(100, truncate=False)
 
 
+def _deliver(result: DataFrame, path: str | None) -> None:
+    if path:
+        result.write.parquet(path)
+    else:
+        _show(result)
+
+
 def _show_load(result: LoadResult) -> None:
     _show(result.report)
     if not result.published:
@@ -178,6 +192,7 @@ _ARGUMENTS = {
     "inbox": dict(help="folder with one subfolder of arriving files per table"),
     "job": dict(choices=STREAMS),
     "name": dict(choices=QUERIES, metavar="name", help="see the command 'list'"),
+    "statement": dict(help="a query, in which tables go by their plain names"),
     "--file": dict(
         type=_file_name,
         action="append",
@@ -204,6 +219,7 @@ _COMMANDS = {
     "publish": (_publish, ["folder", "output"]),
     "extract": (_extract, ["folder", "output", "--percent", "--seed"]),
     "query": (_query, ["name", "folder", "--save"]),
+    "sql": (_sql, ["statement", "folder", "--save"]),
     "list": (_list, []),
 }
 

@@ -17,20 +17,20 @@ _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"\r\n]*+)'
 _INTEGER = r"[+-]?[0-9]+"
 _DECIMAL = _INTEGER + r"(?:\.[0-9]+)?"
 _DOUBLE = _DECIMAL + r"(?:[eE][+-]?[0-9]+)?"
-_TIMESTAMP = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
+_TIMESTAMP = r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
 
 # How other shops must write each type in an upload.
 UPLOAD_FORMATS = {
     "int": _INTEGER,
     "decimal": _DECIMAL,
     "double": _DOUBLE,
-    "timestamp_ntz": _TIMESTAMP,
+    "timestamp_ntz": "(?!0000)" + _TIMESTAMP,
 }
 
-# A database export may also hold fractions of a second and non-finite coordinates.
+# A database export may also hold non-finite numbers, far-off years and fractions of a second.
 EXPORT_FORMATS = UPLOAD_FORMATS | {
     "double": _DOUBLE + "|NaN|-?Infinity",
-    "timestamp_ntz": _TIMESTAMP + r"(?:\.[0-9]{1,6})?",
+    "timestamp_ntz": r"(?:-|[+-][0-9]{1,2})?" + _TIMESTAMP + r"(?:\.[0-9]{1,6})?",
 }
 
 

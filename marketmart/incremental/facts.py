@@ -15,7 +15,7 @@ from marketmart.scratch import staged
 from marketmart.sources.warehouse import Warehouse
 from marketmart.star.facts import FACT_BUILDERS
 from marketmart.star.rollups import with_delivery_metrics
-from marketmart.views import customer_orders
+from marketmart.views import customer_orders, latest_review_scores
 
 # The fact columns that come from the order itself, and so go stale when it changes.
 WATCHED_COLUMNS = ("customer_id", "delivery_days", "late_flag", "order_status", "purchase_date_key")
@@ -33,8 +33,7 @@ def apply_order_updates(warehouse: Warehouse, updates: DataFrame) -> None:
 
     Feeds may overlap and come in any order. After a stop, apply the same feed again.
     """
-    warehouse.require_readable("base")
-    warehouse.require_readable("star")
+    warehouse.require_readable("base", "star")
     upsert_orders(warehouse, updates)
     if warehouse.is_complete("star"):
         refresh_facts(warehouse, warehouse, updates)
@@ -97,10 +96,7 @@ def _orders_with_newly_covered_days(base: Tables, star: Warehouse) -> list[DataF
 
 def _rows_of_orders(base: Tables, order_ids: DataFrame) -> dict[str, DataFrame]:
     """The base rows from which the facts of these orders are computed."""
-    rows = {
-        table: base[table].join(order_ids, "order_id", "semi")
-        for table in ("market_orders", "order_items", "order_payments", "order_reviews")
-    }
+    sources = {table: base[table] for table in ("market_orders", "order_items", "order_payments")}
     # One of their review ids may have a newer row under another order, which then takes it away.
-    review_ids = rows["order_reviews"].select("review_id").distinct()
-    return rows | {"order_reviews": base["order_reviews"].join(review_ids, "review_id", "semi")}
+    sources["order_reviews"] = latest_review_scores(base["order_reviews"])
+    return {table: rows.join(order_ids, "order_id", "semi") for table, rows in sources.items()}

@@ -19,9 +19,9 @@ from marketmart.star.facts import with_natural_keys
 from marketmart.star.storage import open_star, scratch_star
 
 
-def orders_upsert(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def orders_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The orders after merging in the feed, each with its version and how it changed."""
-    base, warehouse = open_base(spark, folder), Warehouse(spark, target)
+    base, warehouse = open_base(spark, folder), Warehouse(spark)
     warehouse.replace(MARKET_ORDERS, base["market_orders"])
     merged = upsert_orders(warehouse, base["order_updates"])
     return with_change(merged.select(*MARKET_ORDERS.columns, "update_id"), base["market_orders"])

@@ -25,9 +25,11 @@ def category_demand_forecast(base: Tables, cutoff: date = CUTOFF, weeks: int = 8
     week, units = F.col("week"), F.col("units")
     weekly = (
         categorized_lines(base)
+        .groupBy("order_id", "category")
+        .agg(F.count("*").alias("units"))
         .join(base["market_orders"].where(has_purchase_time()), "order_id")
         .groupBy("category", F.floor(F.datediff(purchase_day(), F.lit(cutoff)) / 7).alias("week"))
-        .agg(F.count("*").alias("units"))
+        .agg(F.sum(units).alias("units"))
     )
     past_units = F.when(week.between(-MAX_HISTORY_WEEKS, -1), units).otherwise(0)
     actuals = (F.sum(F.when(week == ahead, units).otherwise(0)) for ahead in range(weeks))

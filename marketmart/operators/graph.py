@@ -32,7 +32,7 @@ def connected_components(arcs: DataFrame) -> DataFrame:
     merges = []
     while not merges or not arcs.isEmpty():
         merges.append(materialize(_lowest_neighbours(arcs, salt=len(merges)), "merges"))
-        arcs = materialize(_contract(arcs, merges[-1]), "arcs")
+        arcs = materialize(_merged_arcs(arcs, merges[-1]), "arcs")
     labels = merges.pop()
     for merge in reversed(merges):
         later = labels.toDF("component", "merged_into")
@@ -93,7 +93,7 @@ def _lowest_neighbours(arcs: DataFrame, salt: int) -> DataFrame:
     )
 
 
-def _contract(arcs: DataFrame, merges: DataFrame) -> DataFrame:
+def _merged_arcs(arcs: DataFrame, merges: DataFrame) -> DataFrame:
     return (
         arcs.join(merges.toDF("source", "new_source"), "source")
         .join(merges.toDF("target", "new_target"), "target")

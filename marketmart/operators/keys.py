@@ -30,9 +30,11 @@ def row_numbers(rows: DataFrame, name: str) -> DataFrame:
     placed = materialize(rows, "unnumbered").select(
         "*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row")
     )
-    offsets = materialize(slice_offsets(placed, {"_rows": F.lit(1)}, "_file"), "file-offsets")
-    number = F.col("_rows_before") + F.col("_row") + 1
-    return placed.join(offsets, "_file").select(number.alias(name), *rows.columns)
+    offsets = slice_offsets(placed, {"_rows": F.lit(1)}, "_file").select(
+        F.col("_place.slice").alias("_file"), "_rows_before"
+    )
+    number = (F.col("_rows_before") + F.col("_row") + 1).alias(name)
+    return placed.join(materialize(offsets, "file-offsets"), "_file").select(number, *rows.columns)
 
 
 def lookup_key(

@@ -10,6 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketmart.operators.frames import record
 from marketmart.scratch import materialize
 
 
@@ -18,18 +19,19 @@ def slice_offsets(
 ) -> DataFrame:
     """One row per slice, with each sum over the earlier slices and over the whole group.
 
-    They are in the columns ``<name>_before`` and ``<name>_total``.
+    They are in the columns ``<name>_before`` and ``<name>_total``; ``_place`` holds the ``group``
+    and the ``slice``. One task sees all the slice totals of a group, and without ``group_by`` the
+    whole table is one group, so the number of slices must not grow with the rows.
     """
-    slices = rows.groupBy(*group_by, slice_by).agg(
+    slices = rows.groupBy(_place(slice_by, group_by)).agg(
         *(F.sum(value).alias(name) for name, value in sums.items())
     )
-    in_order = Window.partitionBy(*group_by).orderBy(slice_by)
+    in_order = Window.partitionBy("_place.group").orderBy("_place.slice")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return slices.select(
-        *group_by,
-        slice_by,
-        *(F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"{name}_before") for name in sums),
+        "_place",
+        *(F.zeroifnull(F.sum(name).over(earlier)).alias(f"{name}_before") for name in sums),
         *(F.sum(name).over(whole).alias(f"{name}_total") for name in sums),
     )
 
@@ -49,20 +51,17 @@ def running_sums(
         slice_by: The column that cuts a group into slices. Rows count in ascending order of it.
         order_by: The order of the rows within a slice.
     """
-    slice_key = F.struct(*group_by, slice_by)
-    offsets = slice_offsets(rows, sums, slice_by, group_by)
-    offsets = offsets.withColumn("_slice_key", slice_key).drop(*group_by, slice_by)
     so_far = (
-        Window.partitionBy("_slice_key")
+        Window.partitionBy("_place")
         .orderBy(*order_by)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        rows.withColumn("_slice_key", slice_key)
+        rows.select("*", _place(slice_by, group_by))
         .withColumns({name: F.sum(value).over(so_far) for name, value in sums.items()})
-        .join(offsets, "_slice_key")
+        .join(slice_offsets(rows, sums, slice_by, group_by), "_place")
         .withColumns({name: F.col(f"{name}_before") + F.col(name) for name in sums})
-        .drop("_slice_key", *(f"{name}_before" for name in sums))
+        .drop("_place", *(f"{name}_before" for name in sums))
     )
 
 
@@ -85,3 +84,8 @@ def sorted_running_sums(
     """:func:`running_sums` over :func:`range_slices`, for rows that have no natural slices."""
     sliced = range_slices(rows, [*group_by, *order_by], "_range")
     return running_sums(sliced, sums, "_range", order_by, group_by).drop("_range")
+
+
+def _place(slice_by: str, group_by: Sequence[str]) -> Column:
+    """A row's group and slice as one key. Unlike plain columns, structs with nulls still join."""
+    return record(group=F.struct(*group_by), slice=F.col(slice_by)).alias("_place")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketmart.concurrency import map_concurrently
+from marketmart.errors import WarehouseError
 from marketmart.operators.sampling import stratified_sample
 from marketmart.schema import SPECS, Tables
 from marketmart.scratch import materialize
@@ -12,12 +13,14 @@ from marketmart.sources.warehouse import Warehouse
 _ORDER_TABLES = ("market_orders", "order_items", "order_payments", "order_reviews")
 
 
-def extract_sample(base: Tables, target: Warehouse, percent: int = 10, seed: int = 0) -> None:
+def extract_sample(base: Warehouse, target: Warehouse, percent: int = 10, seed: int = 0) -> None:
     """Store ``percent`` of the orders of each status, with everything that belongs to them.
 
     That is their lines, payments and reviews, and just the customers, sellers and products that
     these name, so a foreign key that resolves in the source also resolves in the extract.
     """
+    if target.root == base.root:
+        raise WarehouseError("An extract needs a folder of its own; it would replace its source")
     orders = base["market_orders"].select("order_id", "order_status")
     drawn = materialize(
         stratified_sample(orders, "order_id", "order_status", percent, seed), "drawn-orders"

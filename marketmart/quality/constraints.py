@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketmart.operators.frames import one_row_each, record, union_all
+from marketmart.operators.frames import record, union_all
 from marketmart.schema import Tables, TableSpec
 from marketmart.scratch import materialize
 

@@ -15,7 +15,7 @@ from marketmart.functions.orders import has_purchase_time, purchase_month
 from marketmart.operators.frames import one_row_each, record, union_all
 from marketmart.schema import Tables
 from marketmart.scratch import materialize
-from marketmart.star.rollups import with_line_totals
+from marketmart.star.rollups import order_item_rollup, with_line_totals
 from marketmart.views import with_purchase_month
 
 log = logging.getLogger(__name__)
@@ -63,11 +63,11 @@ def reconcile_by_month(base: Tables, star: Tables) -> DataFrame:
         return _measure(rows, side, sums, ["purchase_month"])
 
     months = base["market_orders"].select("order_id", purchase_month().alias("purchase_month"))
-    base_lines = base["order_items"].join(months, "order_id", "left").withColumn("qty", F.lit(1))
+    base_orders = order_item_rollup(base["order_items"]).join(months, "order_id", "left")
     fact_orders = with_purchase_month(star["f_order"].where(F.col("item_count") > 0), star)
     fact_lines = with_purchase_month(star["f_order_item"], star)
     sides = [
-        monthly(base_lines, "base_value", "qty", "price", "freight_value"),
+        monthly(base_orders, "base_value", "item_count", "gmv_items", "freight_total"),
         monthly(fact_orders, "order_fact_value", "item_count", "gmv_items", "freight_total"),
         monthly(fact_lines, "item_fact_value", "qty", "item_price", "freight_value"),
     ]

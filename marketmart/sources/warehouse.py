@@ -72,9 +72,10 @@ class Warehouse:
             if not stored.isEmpty():
                 raise WarehouseError(f"{spec.name} is not stored by month; load it before merging")
             stored = stored.withColumn(MONTH, _month_of(spec))
-        with staged(rows, f"merge-{spec.name}") as inserted:
-            sizes = _month_sizes_after_merge(spec, stored, keys, inserted)
-            kept = stored.where(F.col(MONTH).isin(list(sizes))).join(keys, keys.columns, "anti")
+        # Both inputs may be derived from the table itself, and both are needed twice.
+        with staged(keys.distinct(), "deleted") as deleted, staged(rows, "inserted") as inserted:
+            sizes = _month_sizes_after_merge(spec, stored, deleted, inserted)
+            kept = stored.where(F.col(MONTH).isin(list(sizes))).join(deleted, keys.columns, "anti")
             self._overwrite(spec, kept.drop(MONTH).unionByName(inserted), whole_table=False)
             # Spark replaces only the folders that it writes rows to.
             for month in (month for month, size in sizes.items() if size == 0):
@@ -94,11 +95,12 @@ class Warehouse:
         """Whether a rebuild of the layer has begun and not ended."""
         return self.read_note(layer) not in (None, _COMPLETE)
 
-    def require_readable(self, layer: str) -> None:
-        if self.is_interrupted(layer):
-            raise IncompleteLayerError(
-                f"The {layer} layer in {self.root} is half written; run its job again"
-            )
+    def require_readable(self, *layers: str) -> None:
+        for layer in layers:
+            if self.is_interrupted(layer):
+                raise IncompleteLayerError(
+                    f"The {layer} layer in {self.root} is half written; run its job again"
+                )
 
     def read_note(self, name: str) -> str | None:
         return filesystem.read_note(self.spark, f"{self.root}/_state/{name}")
@@ -161,11 +163,11 @@ def _month_of(spec: TableSpec) -> Column:
 
 
 def _month_sizes_after_merge(
-    spec: TableSpec, stored: DataFrame, keys: DataFrame, inserted: DataFrame
+    spec: TableSpec, stored: DataFrame, deleted: DataFrame, inserted: DataFrame
 ) -> dict[int, int]:
     """How many rows each month that a merge touches will hold. The calendar bounds the result."""
-    deleted = keys.distinct().withColumn("touched", F.lit(True))
-    before = stored.join(deleted, keys.columns, "left").select(
+    marks = deleted.withColumn("touched", F.lit(True))
+    before = stored.join(marks, deleted.columns, "left").select(
         MONTH, "touched", F.col("touched").isNull().alias("stays")
     )
     arriving = inserted.select(

@@ -31,7 +31,7 @@ PURCHASE_WINDOWS = TableSpec(
         "orders": "bigint",
         "canceled_orders": "bigint",
     },
-    primary_key=("window_start", "customer_uf"),
+    primary_key=("window_start", "window_end", "customer_uf"),
 )
 
 
@@ -68,20 +68,21 @@ def start_purchase_windows(
 ) -> StreamingQuery:
     """Count orders per customer state in 24-hour windows of purchase time, one every six hours.
 
-    The state holds four rows per day and customer state whatever the order volume, so every batch
-    simply stores all of them.
+    There are four windows per day and state whatever the order volume, so all of them stay open.
+    Each batch is counted as a batch query, in which Spark can split the join of a hot customer; in
+    a stateful streaming plan it cannot.
     """
-    target.create_if_absent(PURCHASE_WINDOWS)
-    windows = (
-        customer_orders({"market_orders": orders, "customers": base["customers"]})
-        .where(F.col("customer_uf").isNotNull())
-        .groupBy(F.window("order_purchase_timestamp", "24 hours", "6 hours"), "customer_uf")
-        .agg(F.count("*").alias("orders"), F.count_if(is_canceled()).alias("canceled_orders"))
-        .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
-    )
+    totals = RunningTotals(target, PURCHASE_WINDOWS, counter="orders")
+    totals.open()
 
-    def store(batch: DataFrame, _: int) -> None:
-        target.replace(PURCHASE_WINDOWS, batch)
+    def add(batch: DataFrame, batch_id: int) -> None:
+        counts = (
+            customer_orders({"market_orders": batch, "customers": base["customers"]})
+            .where(F.col("customer_uf").isNotNull())
+            .groupBy(F.window("order_purchase_timestamp", "24 hours", "6 hours"), "customer_uf")
+            .agg(F.count("*").alias("orders"), F.count_if(is_canceled()).alias("canceled_orders"))
+            .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
+        )
+        totals.add(batch_id, counts)
 
-    writer = windows.writeStream.outputMode("complete").foreachBatch(store)
-    return start(writer, target, "purchase_windows", options)
+    return start(orders.writeStream.foreachBatch(add), target, "purchase_windows", options)

@@ -50,33 +50,39 @@ class BatchTable:
 class RunningTotals:
     """A small table of sums per primary key, to which every micro-batch adds its changes.
 
-    A batch starts from the snapshot that the batch before it left in ``<table>_by_batch``, never
-    from the table itself. A group whose ``counter`` falls to 0 is removed.
+    A batch starts from the snapshot that the batch before it left, never from the table itself.
+    Only the latest batch can be repeated, so two snapshots take turns. A group whose ``counter``
+    falls to 0 is removed.
     """
 
     def __init__(self, warehouse: Warehouse, spec: TableSpec, counter: str):
         self.warehouse = warehouse
         self.spec = spec
         self.counter = counter
-        self.snapshots = BatchTable(warehouse, replace(spec, name=f"{spec.name}_by_batch"))
+        self.snapshots = Warehouse(warehouse.spark, f"{warehouse.root}/_totals/{spec.name}")
 
     def open(self, opening_changes: DataFrame | None = None) -> None:
         """Create the table with its opening totals, unless an earlier run has done so."""
         if self.warehouse.is_complete(self.spec.name):
             return
+        if opening_changes is None:
+            opening_changes = constant_rows(self.warehouse.spark, [], self.spec.ddl)
         with self.warehouse.rebuilding(self.spec.name):
-            self.snapshots.open(None if opening_changes is None else self._sum(opening_changes))
-            self.warehouse.replace(self.spec, self.snapshots.batch(OPENING_BATCH))
+            self._store(OPENING_BATCH, opening_changes)
 
     def add(self, batch_id: int, changes: DataFrame) -> None:
-        previous = self.snapshots.batch(batch_id - 1)
-        totals = self._sum(previous.unionByName(changes.select(*self.spec.columns)))
-        self.warehouse.replace(self.spec, self.snapshots.write(batch_id, totals))
+        previous = self.snapshots.read(self._snapshot(batch_id - 1))
+        self._store(batch_id, previous.unionByName(changes.select(*self.spec.columns)))
 
-    def _sum(self, changes: DataFrame) -> DataFrame:
+    def _snapshot(self, batch_id: int) -> TableSpec:
+        turn = "opening" if batch_id == OPENING_BATCH else ("even", "odd")[batch_id % 2]
+        return replace(self.spec, name=turn)
+
+    def _store(self, batch_id: int, changes: DataFrame) -> None:
         sums = (
             F.sum(name).cast(kind).alias(name)
             for name, kind in self.spec.columns.items()
             if name not in self.spec.primary_key
         )
-        return changes.groupBy(*self.spec.primary_key).agg(*sums).where(F.col(self.counter) != 0)
+        totals = changes.groupBy(*self.spec.primary_key).agg(*sums).where(F.col(self.counter) != 0)
+        self.warehouse.replace(self.spec, self.snapshots.replace(self._snapshot(batch_id), totals))

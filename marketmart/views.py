@@ -4,8 +4,6 @@
 person, ``customer_unique_id``, behind one or more customer accounts.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 

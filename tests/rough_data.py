@@ -5,18 +5,25 @@ second, times inside a daylight-saving gap, impossible coordinates and deliberat
 """
 
 import random
+import unicodedata
 from datetime import datetime, timedelta
 from decimal import Decimal
 
 from marketmart.schema.base import EXPORT_FILES, ORDER_TIMESTAMPS, PRODUCT_MEASURES
 
-TEXTS = ["", " ", "NULL", 'a "b", c', "a\nb", "a\r\nb\r", "\\", '\\"', "#x", "são", "são", "📦"]
+
+def spelled(word: str) -> list[str]:
+    """The word with composed and with decomposed accents, which look alike and differ in bytes."""
+    return [unicodedata.normalize(form, word) for form in ("NFC", "NFD")]
+
+
+TEXTS = ["", " ", "NULL", 'a "b", c', "a\nb", "a\r\nb\r", "\\", '\\"', "#x", *spelled("são"), "📦"]
 STATES = ["SP", "SP", "SP", "RJ", "NA", "sp", "", "é ", "MG  "]
 ZIP_PREFIXES = ["00501", "00501", "0501", *(f"{number:05}" for number in range(12))]
 CATEGORIES = [f"cat_{number}" for number in range(14)] + ["Cat_1", "", "｡", "📦"]
 STATUSES = ["delivered"] * 4 + ["canceled", "Canceled", "unavailable", "shipped"]
 PAYMENT_TYPES = ["credit_card", "credit_card", "voucher", "mixed", "not_defined", "", "Voucher"]
-WORDS = ["ótimo", "ótimo", "ÓTIMO", "otimo", "ruim", "não", "é", "bom123bom", "a_b_ccc", "📦"]
+WORDS = [*spelled("ótimo"), "ÓTIMO", "otimo", "ruim", "não", "é", "bom123bom", "a_b_ccc", "📦"]
 MOMENTS = [
     datetime(2023, 1, 1),
     datetime(2023, 3, 12, 2, 30),
@@ -92,6 +99,9 @@ class _Maker:
             **{name: self.maybe(time) for name, time in zip(ORDER_TIMESTAMPS, times)},
         }
 
+    def line_count(self, order_id: str) -> int:
+        return self.random.choice([0, 1, 1, 2, 3, 4]) + 30 * (order_id == self.order_ids[0])
+
     def place(self, party: str) -> dict:
         return {
             f"{party}_zip_code_prefix": self.pick(ZIP_PREFIXES),
@@ -161,7 +171,7 @@ class _Maker:
                     "freight_value": self.money(),
                 }
                 for order_id in parents
-                for number in range(self.random.choice([0, 1, 1, 2, 3, 4]) + 30 * (order_id == "o0"))
+                for number in range(self.line_count(order_id))
             ],
             "order_payments": [
                 {
@@ -203,8 +213,8 @@ def _upload(upload_id: int) -> list[tuple[str, int, str]]:
     flaw = ["none", "orphans", "fields", "fields", "repeats", "missing"][upload_id % 6]
     maker = _Maker(upload_id, orders=20, orphans=flaw in ("orphans", "repeats"))
     tables = maker.base_tables()
-    tables["geolocation"] = [point | {"geolocation_lat": -1.5e-7} for point in tables["geolocation"]]
-    tables["geolocation"] = [point | {"geolocation_lng": None} for point in tables["geolocation"]]
+    finite = {"geolocation_lat": -1.5e-7, "geolocation_lng": None}
+    tables["geolocation"] = [point | finite for point in tables["geolocation"]]
     records = [("notes", 1, 'not one of the "nine')]
     for file in EXPORT_FILES:
         if flaw == "missing" and maker.random.random() < 0.3:

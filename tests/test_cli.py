@@ -50,6 +50,12 @@ def test_a_day_in_the_warehouse(spark, tmp_path, capsys):
     published = spark.read.parquet(str(tmp_path / "reports" / "monthly_gmv_star.parquet"))
     assert sorted(as_text(published)) == sorted(as_text(saved))
 
+    capsys.readouterr()
+    question = "SELECT max(seller_state) || sum(qty) FROM f_order_item NATURAL JOIN d_seller"
+    assert run("sql", question, warehouse) == 0
+    assert "SP5" in capsys.readouterr().out
+
+    assert run("extract", warehouse, f"{warehouse}/") == 1
     assert run("extract", warehouse, tmp_path / "extract", "--percent", 50) == 0
     assert spark.read.parquet(str(tmp_path / "extract" / "market_orders.parquet")).count() == 3
 

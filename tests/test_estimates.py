@@ -60,7 +60,7 @@ def test_price_quantiles(spark, folder):
 
 
 def test_frequent_products(spark, folder):
-    counts = Counter(dict(sql_rows(folder, "SELECT product_id, count(*) FROM order_items GROUP BY 1")))
+    counts = Counter(row[0] for row in sql_rows(folder, "SELECT product_id FROM order_items"))
     del counts[None]
     found = rows_of(queries.approx_frequent_products(spark, folder))
     assert_frequent_products(found, counts, counts.total())

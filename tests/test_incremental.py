@@ -3,7 +3,6 @@
 import random
 from datetime import timedelta
 
-import pytest
 from pyspark.sql import functions as F
 
 from marketmart.incremental import queries_sql

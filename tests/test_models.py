@@ -44,7 +44,8 @@ def test_late_deliveries_are_ranked_and_calibrated(spark):
 
 def test_late_model_scores_every_order_blind_to_its_outcome(spark, rough, tmp_path):
     scored = rows_of(queries.late_delivery_model(spark, rough))
-    wanted = f"{VIEWS} SELECT order_id, late_flag FROM dated_orders WHERE purchase_day >= '2024-03-01'"
+    wanted = f"""{VIEWS} SELECT order_id, late_flag FROM dated_orders
+        WHERE purchase_day >= '2024-03-01'"""
     assert_same_rows([row[:2] for row in scored], sql_rows(rough, wanted))
     assert all(0 <= probability <= 1 for *_, probability in scored)
 
@@ -100,8 +101,8 @@ def test_sentiment_scores_every_later_review(spark, rough):
 @pytest.mark.parametrize("earlier_scores", [(1, 5), (5, 5), ()])
 def test_sentiment_rests_on_the_message_alone(spark, earlier_scores):
     # These comments are made up for the test.
-    earlier = zip(earlier_scores, ["veio com defeito", "veio sem defeito"])
-    rows = [review(f"old{n}", "o", score, "01-01", None, text) for n, (score, text) in enumerate(earlier)]
+    earlier = zip("xy", earlier_scores, ["veio com defeito", "veio sem defeito"])
+    rows = [review(key, "o", score, "01-01", None, text) for key, score, text in earlier]
     rows += [
         review("a", "o", 1, "2024-03-01", None, "Não veio"),
         review("b", None, 5, "2024-08-01", None, "NÃO VEIO"),

@@ -149,7 +149,7 @@ def test_giant_baskets_are_expanded_only_where_they_overlap(spark):
     """Listing their twenty billion pairs would never end."""
 
     def basket(name, start, end):
-        return spark.range(start, end).select(F.lit(name).alias("basket"), F.col("id").alias("item"))
+        return spark.range(start, end).select(F.lit(name), "id").toDF("basket", "item")
 
     members = basket("a", 0, 150_000).union(basket("b", 149_997, 300_000)).union(basket("c", 0, 2))
     assert sorted(rows_of(repeated_pairs(members))) == [

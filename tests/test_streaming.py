@@ -1,4 +1,4 @@
-"""Streams must end at the batch result, whatever the arrival order, and survive a replayed batch."""
+"""Streams must end at the batch result, in any arrival order, and survive a replayed batch."""
 
 import random
 from collections.abc import Callable
