@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Iterable, Sequence
+from functools import partial
 from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketmart.analytics import queries as analytics
 from marketmart.errors import ConstraintError, WarehouseError
 from marketmart.incremental import queries as incremental
+from marketmart.incremental.dimensions import extend_dimensions
 from marketmart.incremental.facts import apply_order_updates
 from marketmart.models import queries as models
 from marketmart.plans import queries as plans
@@ -78,8 +80,7 @@ def _load(args: argparse.Namespace) -> None:
 
 def _build_star(args: argparse.Namespace) -> None:
     """Rebuild the star layer from the base tables, then check and reconcile it."""
-    warehouse = _warehouse(args, args.buckets)
-    _show_star(build_star_layer(open_base(warehouse.spark, args.base or args.warehouse), warehouse))
+    _show_star(build_star_layer(_base(args), _warehouse(args, args.buckets)))
 
 
 def _refresh(args: argparse.Namespace) -> None:
@@ -98,6 +99,13 @@ def _apply_updates(args: argparse.Namespace) -> None:
     apply_order_updates(warehouse, Warehouse(warehouse.spark, args.folder)["order_updates"])
 
 
+def _extend_dimensions(args: argparse.Namespace) -> None:
+    """Add new customers, sellers, products and days to the dimensions, keeping all keys."""
+    warehouse = _warehouse(args)
+    warehouse.require_readable("star")
+    extend_dimensions(_base(args), warehouse)
+
+
 def _stream(args: argparse.Namespace) -> None:
     """Run a streaming job on the Parquet files that arrive under INBOX/<table>."""
     start, tables, reads_base = STREAMS[args.job]
@@ -105,7 +113,7 @@ def _stream(args: argparse.Namespace) -> None:
     spark = warehouse.spark
     inputs = [read_arrivals(spark, SPECS[table], f"{args.inbox}/{table}") for table in tables]
     if reads_base:
-        inputs.append(open_base(spark, args.base or args.warehouse))
+        inputs.append(_base(args))
     start(*inputs, warehouse, StreamOptions(every=args.every)).awaitTermination()
 
 
@@ -131,7 +139,12 @@ def _extract(args: argparse.Namespace) -> None:
 
 def _query(args: argparse.Namespace) -> None:
     """Show or save the result of a named query."""
-    _deliver(QUERIES[args.name](create_session(), args.folder), args.save)
+    query = QUERIES[args.name]
+    if args.target:
+        if "target" not in inspect.signature(query).parameters:
+            raise WarehouseError(f"{args.name} stores no tables; use --save for its result")
+        query = partial(query, target=args.target)
+    _deliver(query(create_session(), args.folder), args.save)
 
 
 def _sql(args: argparse.Namespace) -> None:
@@ -154,6 +167,10 @@ def _warehouse(args: argparse.Namespace, buckets: int | None = None) -> CatalogW
     return CatalogWarehouse(create_session(), args.warehouse, args.database, buckets)
 
 
+def _base(args: argparse.Namespace) -> Warehouse:
+    return open_base(create_session(), args.base or args.warehouse)
+
+
 def _show(*reports: DataFrame) -> None:
     for report in reports:
         report.show(100, truncate=False)
@@ -206,6 +223,7 @@ _ARGUMENTS = {
     "--every": dict(help="keep running, with a batch at this interval, such as '1 minute'"),
     "--percent": dict(type=int, default=10, help="share of the orders to draw"),
     "--seed": dict(type=int, default=0, help="the same seed draws the same orders"),
+    "--target": dict(help="folder in which to keep the tables that the query stores"),
     "--save": dict(metavar="PATH", help="write the whole result to this new Parquet folder"),
 }
 
@@ -214,11 +232,12 @@ _COMMANDS = {
     "build-star": (_build_star, ["warehouse", "--base", "--buckets", "--database"]),
     "refresh": (_refresh, ["source", "warehouse", "--file", "--buckets", "--database"]),
     "apply-updates": (_apply_updates, ["folder", "warehouse", "--database"]),
+    "extend-dimensions": (_extend_dimensions, ["warehouse", "--base", "--database"]),
     "stream": (_stream, ["job", "inbox", "warehouse", "--base", "--every", "--database"]),
     "gate-uploads": (_gate_uploads, ["folder", "output"]),
     "publish": (_publish, ["folder", "output"]),
     "extract": (_extract, ["folder", "output", "--percent", "--seed"]),
-    "query": (_query, ["name", "folder", "--save"]),
+    "query": (_query, ["name", "folder", "--save", "--target"]),
     "sql": (_sql, ["statement", "folder", "--save"]),
     "list": (_list, []),
 }

@@ -27,4 +27,4 @@ class EmptyCalendarError(WarehouseError):
 
 
 class IncompleteLayerError(WarehouseError):
-    """A rebuild of the layer is running or was stopped, so its tables may not fit together."""
+    """A rebuild or merge is running or was stopped, so the tables may not fit together."""

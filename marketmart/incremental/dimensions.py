@@ -4,10 +4,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketmart.operators.keys import surrogate_keys
-from marketmart.schema import TableSpec
-from marketmart.schema.star import D_DATE
+from marketmart.schema import Tables, TableSpec
+from marketmart.schema.star import D_CUSTOMER, D_DATE, D_PRODUCT, D_SELLER
 from marketmart.sources.warehouse import Warehouse
 from marketmart.star.dimensions import calendar_days, order_span
+from marketmart.views import translated_products
+
+
+def extend_dimensions(base: Tables, star: Warehouse) -> None:
+    """Add the customers, sellers, products and days that the base tables have gained."""
+    add_members(star, D_CUSTOMER, base["customers"])
+    add_members(star, D_SELLER, base["sellers"])
+    add_members(star, D_PRODUCT, translated_products(base))
+    extend_calendar(star, base["market_orders"])
 
 
 def add_members(star: Warehouse, dimension: TableSpec, members: DataFrame) -> DataFrame:
@@ -27,6 +36,7 @@ def add_members(star: Warehouse, dimension: TableSpec, members: DataFrame) -> Da
 
 def extend_calendar(star: Warehouse, orders: DataFrame) -> None:
     """Add the days that make the stored calendar cover these orders too, without gaps."""
+    star.create_if_absent(D_DATE)
     stored = star.read(D_DATE)
     stored_days = stored.select(F.col("date").alias("min_date"), F.col("date").alias("max_date"))
     bounds = stored_days.unionByName(order_span(orders)).agg(

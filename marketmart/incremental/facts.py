@@ -45,6 +45,9 @@ def refresh_facts(base: Tables, star: Warehouse, changed: DataFrame) -> None:
     An order may enter a fact, leave it or move to another month. Only the months concerned are
     rewritten, the calendar grows to cover new days, and all dimension keys stay as they are.
     """
+    facts = [fact for fact in FACTS if fact.name in star]
+    for fact in facts:
+        star.finish_merge(fact)
     order_ids = changed.select("order_id").distinct()
     extend_calendar(star, base["market_orders"].join(order_ids, "order_id", "semi"))
     affected = union_all([order_ids, *_orders_with_newly_covered_days(base, star)]).distinct()
@@ -54,7 +57,7 @@ def refresh_facts(base: Tables, star: Warehouse, changed: DataFrame) -> None:
         def merge(fact: TableSpec) -> None:
             star.merge(fact, order_ids, FACT_BUILDERS[fact.name](sources, star))
 
-        map_concurrently(star.spark, merge, [fact for fact in FACTS if fact.name in star])
+        map_concurrently(star.spark, merge, facts)
 
 
 def stale_order_facts(base: Tables, star: Tables) -> DataFrame:

@@ -16,7 +16,7 @@ from marketmart.schema.base import MARKET_ORDERS
 from marketmart.schema.star import F_ORDER, F_ORDER_ITEM
 from marketmart.sources.warehouse import Warehouse, open_base
 from marketmart.star.facts import with_natural_keys
-from marketmart.star.storage import open_star, scratch_star
+from marketmart.star.storage import open_star, partial_star
 
 
 def orders_upsert(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,7 +29,7 @@ def orders_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_order_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
     """The order fact after merging in only the orders that the feed changed."""
-    base, star = open_base(spark, folder), scratch_star(spark, folder, F_ORDER)
+    base, star = open_base(spark, folder), partial_star(spark, folder, F_ORDER)
     refresh_facts(_after_updates(base), star, base["order_updates"])
     return with_natural_keys(star, F_ORDER).select(
         "order_id",
@@ -46,7 +46,7 @@ def fact_order_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_order_item_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
     """The line fact after merging in only the lines of the orders that the feed changed."""
-    base, star = open_base(spark, folder), scratch_star(spark, folder, F_ORDER_ITEM)
+    base, star = open_base(spark, folder), partial_star(spark, folder, F_ORDER_ITEM)
     refresh_facts(_after_updates(base), star, base["order_updates"])
     return with_natural_keys(star, F_ORDER_ITEM)
 

@@ -16,6 +16,7 @@ def upsert(
 
     The stored version competes too, so repeats, late arrivals and replays change nothing.
     """
+    warehouse.finish_merge(spec)
     keys = arrivals.select(*spec.primary_key).distinct()
     stored = warehouse.read(spec).join(keys, keys.columns, "semi")
     versions = stored.unionByName(arrivals.select(*spec.columns))

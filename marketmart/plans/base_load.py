@@ -14,7 +14,13 @@ from marketmart.operators.frames import union_all
 from marketmart.operators.keys import row_numbers
 from marketmart.quality.constraints import broken_constraints, flag_bad_rows
 from marketmart.schema import Tables, TableSpec
-from marketmart.schema.base import BASE_TABLES, GEOLOCATION, GEOLOCATION_EXPORT, ORDER_REVIEWS
+from marketmart.schema.base import (
+    BASE_TABLES,
+    EXPORT_FILES,
+    GEOLOCATION,
+    GEOLOCATION_EXPORT,
+    ORDER_REVIEWS,
+)
 from marketmart.scratch import materialize
 from marketmart.sources.csv_files import read_csv, reporting_malformed_records
 from marketmart.sources.warehouse import Warehouse
@@ -96,11 +102,12 @@ def load_base_layer(
         return spec.name, stage_export(spark, paths[spec.name], spec)
 
     staged = dict(map_concurrently(spark, stage, BASE_TABLES))
-    broken = broken_constraints(staged, BASE_TABLES)
+    # The keys that only the stored tables have, of reviews and points, are unique by construction.
+    broken = broken_constraints(staged, EXPORT_FILES)
     for constraint, rows in broken.items():
         log.error("Load refused: %s rows break %s", rows, constraint)
     if broken:
-        return LoadResult(_report(flag_bad_rows(staged, BASE_TABLES), published=False), broken)
+        return LoadResult(_report(flag_bad_rows(staged, EXPORT_FILES), published=False), broken)
 
     with target.rebuilding("base"):
         map_concurrently(spark, lambda spec: target.replace(spec, staged[spec.name]), BASE_TABLES)

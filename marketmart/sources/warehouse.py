@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
@@ -42,6 +43,8 @@ class Warehouse:
 
     def read(self, spec: TableSpec, months: Sequence[int] | None = None) -> DataFrame:
         """The table's rows. With ``months`` (yyyymm), no other month's files are opened."""
+        if self._is_merging(spec):
+            raise IncompleteLayerError(f"A merge into {spec.name} is unfinished; run its job again")
         rows = self._scan(spec)
         if months is not None:
             month = F.col(MONTH) if MONTH in rows.columns else _month_of(spec)
@@ -50,6 +53,8 @@ class Warehouse:
 
     def replace(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's whole content and return it as stored."""
+        if self._is_merging(spec):
+            self._forget_merge(spec)
         self._overwrite(spec, rows, whole_table=True)
         return self.read(spec)
 
@@ -64,22 +69,40 @@ class Warehouse:
     def merge(self, spec: TableSpec, keys: DataFrame, rows: DataFrame) -> None:
         """Delete the stored rows that match ``keys`` and insert ``rows``.
 
-        Only the months that lose or gain a row are rewritten. Repeating a merge changes nothing as
-        long as every inserted row matches one of the keys.
+        Only the months that lose or gain a row are rewritten. Their new content is saved beside the
+        table before any is replaced, so a stop loses nothing: see :meth:`finish_merge`. Repeating a
+        merge changes nothing as long as every inserted row matches one of the keys.
         """
+        self.finish_merge(spec)
         stored = self._scan_files(spec)
         if MONTH not in stored.columns:
             if not stored.isEmpty():
                 raise WarehouseError(f"{spec.name} is not stored by month; load it before merging")
             stored = stored.withColumn(MONTH, _month_of(spec))
-        # Both inputs may be derived from the table itself, and both are needed twice.
         with staged(keys.distinct(), "deleted") as deleted, staged(rows, "inserted") as inserted:
             sizes = _month_sizes_after_merge(spec, stored, deleted, inserted)
             kept = stored.where(F.col(MONTH).isin(list(sizes))).join(deleted, keys.columns, "anti")
-            self._overwrite(spec, kept.drop(MONTH).unionByName(inserted), whole_table=False)
-            # Spark replaces only the folders that it writes rows to.
-            for month in (month for month, size in sizes.items() if size == 0):
-                self._empty_month(spec, month)
+            merged = kept.drop(MONTH).unionByName(inserted)
+            merged.write.parquet(self._merge_path(spec), mode="overwrite")
+        emptied = [month for month, size in sizes.items() if size == 0]
+        self.write_note(_merge_note(spec), json.dumps(emptied))
+        self.finish_merge(spec)
+
+    def finish_merge(self, spec: TableSpec) -> None:
+        """Put the months that a merge has saved in place, if that has not been done yet.
+
+        Until then the table cannot be read, so a job that reads what it merges into calls this
+        first.
+        """
+        emptied = self.read_note(_merge_note(spec))
+        if not emptied:
+            return
+        merged = self.spark.read.schema(spec.ddl).parquet(self._merge_path(spec))
+        self._overwrite(spec, merged, whole_table=False)
+        # Spark replaces only the folders that it writes rows to.
+        for month in json.loads(emptied):
+            self._empty_month(spec, month)
+        self._forget_merge(spec)
 
     @contextmanager
     def rebuilding(self, layer: str) -> Iterator[None]:
@@ -108,6 +131,16 @@ class Warehouse:
     def write_note(self, name: str, text: str) -> None:
         filesystem.write_note(self.spark, f"{self.root}/_state/{name}", text)
 
+    def _merge_path(self, spec: TableSpec) -> str:
+        return f"{self.root}/_merges/{spec.name}"
+
+    def _is_merging(self, spec: TableSpec) -> bool:
+        return bool(spec.partition_by and self.read_note(_merge_note(spec)))
+
+    def _forget_merge(self, spec: TableSpec) -> None:
+        self.write_note(_merge_note(spec), "")
+        self._write_nothing(self._merge_path(spec))
+
     def _scan_files(self, spec: TableSpec) -> DataFrame:
         return self.spark.read.schema(spec.ddl).parquet(self.path(spec.name))
 
@@ -118,9 +151,11 @@ class Warehouse:
         self._writer(spec, rows, whole_table).save(self.path(spec.name), mode="overwrite")
 
     def _empty_month(self, spec: TableSpec, month: int) -> None:
+        self._write_nothing(f"{self.path(spec.name)}/{MONTH}={month}")
+
+    def _write_nothing(self, folder: str) -> None:
         # A partitioned write of no rows leaves no data file, which suits bucketed tables too.
-        nothing = self.spark.range(0).withColumn(MONTH, F.lit(month))
-        folder = f"{self.path(spec.name)}/{MONTH}={month}"
+        nothing = self.spark.range(0).withColumn(MONTH, F.lit(0))
         writer = nothing.write.option("partitionOverwriteMode", "static")
         writer.parquet(folder, mode="overwrite", partitionBy=MONTH)
 
@@ -155,6 +190,11 @@ def open_base(spark: SparkSession, folder: str) -> Warehouse:
     return warehouse
 
 
+def _merge_note(spec: TableSpec) -> str:
+    """While a merge is unfinished, this note lists the months that it leaves empty."""
+    return f"{spec.name}_merge"
+
+
 def _month_of(spec: TableSpec) -> Column:
     column = spec.partition_by
     is_date_key = spec.columns[column] == "int"

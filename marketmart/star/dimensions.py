@@ -66,7 +66,7 @@ def calendar_days(bounds: DataFrame) -> DataFrame:
 
 def dim_date(base: Tables) -> DataFrame:
     """One row per day that the orders span. Shipping deadlines do not widen it."""
-    return calendar_days(calendar_bounds(base["market_orders"]))
+    return calendar_days(order_span(base["market_orders"]))
 
 
 def dim_customer(base: Tables) -> DataFrame:

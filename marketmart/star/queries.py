@@ -1,7 +1,7 @@
 """Single star tables and their building blocks, from the base tables in a folder.
 
-A table is built and stored in scratch space and returned as read back. To change a warehouse, use
-:func:`marketmart.plans.star_build.build_star_layer`, which keeps all keys consistent.
+A table is replaced in ``target``, or stored in scratch space if none is given, and returned as read
+back. A whole star is built by :func:`marketmart.plans.star_build.build_star_layer`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,42 +18,45 @@ from marketmart.schema.star import (
 )
 from marketmart.sources.warehouse import Warehouse, open_base
 from marketmart.star import bridges, dimensions, facts, rollups
-from marketmart.star.storage import scratch_star
+from marketmart.star.storage import partial_star
 
 
-def dim_date(spark: SparkSession, folder: str) -> DataFrame:
-    """The daily calendar over the span of all order dates."""
-    return scratch_star(spark, folder, D_DATE).read(D_DATE)
+def dim_date(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """The daily calendar over the span of all order dates; fails if there is no span."""
+    dimensions.require_purchase_times(open_base(spark, folder)["market_orders"])
+    return partial_star(spark, folder, D_DATE, target=target).read(D_DATE)
 
 
-def dim_customer(spark: SparkSession, folder: str) -> DataFrame:
+def dim_customer(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """The customer dimension."""
-    return scratch_star(spark, folder, D_CUSTOMER).read(D_CUSTOMER)
+    return partial_star(spark, folder, D_CUSTOMER, target=target).read(D_CUSTOMER)
 
 
-def dim_seller(spark: SparkSession, folder: str) -> DataFrame:
+def dim_seller(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """The seller dimension."""
-    return scratch_star(spark, folder, D_SELLER).read(D_SELLER)
+    return partial_star(spark, folder, D_SELLER, target=target).read(D_SELLER)
 
 
-def dim_product(spark: SparkSession, folder: str) -> DataFrame:
+def dim_product(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """The product dimension, with English category names."""
-    return scratch_star(spark, folder, D_PRODUCT).read(D_PRODUCT)
+    return partial_star(spark, folder, D_PRODUCT, target=target).read(D_PRODUCT)
 
 
-def dim_payment_type(spark: SparkSession, folder: str) -> DataFrame:
+def dim_payment_type(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """The payment type dimension."""
-    return scratch_star(spark, folder, D_PAYMENT_TYPE).read(D_PAYMENT_TYPE)
+    return partial_star(spark, folder, D_PAYMENT_TYPE, target=target).read(D_PAYMENT_TYPE)
 
 
-def fact_order(spark: SparkSession, folder: str) -> DataFrame:
+def fact_order(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """The order fact, with its customer and payment type read back through their keys."""
-    return facts.with_natural_keys(scratch_star(spark, folder, F_ORDER), F_ORDER)
+    star = partial_star(spark, folder, F_ORDER, target=target)
+    return facts.with_natural_keys(star, F_ORDER)
 
 
-def fact_order_item(spark: SparkSession, folder: str) -> DataFrame:
+def fact_order_item(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """The line fact, with its customer, seller and product read back through their keys."""
-    return facts.with_natural_keys(scratch_star(spark, folder, F_ORDER_ITEM), F_ORDER_ITEM)
+    star = partial_star(spark, folder, F_ORDER_ITEM, target=target)
+    return facts.with_natural_keys(star, F_ORDER_ITEM)
 
 
 def fact_order_seller(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from marketmart.concurrency import map_concurrently
+from marketmart.errors import WarehouseError
 from marketmart.schema import Tables, TableSpec
 from marketmart.schema.star import DIMENSIONS, STAR_TABLES
 from marketmart.sources.catalog import CatalogWarehouse
@@ -33,15 +34,22 @@ def store_star_tables(
     map_concurrently(star.spark, store_fact, [f for f in wanted if f.name in FACT_BUILDERS])
 
 
-def scratch_star(spark: SparkSession, folder: str, *wanted: TableSpec) -> Warehouse:
-    """Build the wanted star tables in scratch space, from the base tables in ``folder``."""
-    star = Warehouse(spark)
+def partial_star(
+    spark: SparkSession, folder: str, *wanted: TableSpec, target: str | None = None
+) -> Warehouse:
+    """Store just the wanted star tables of ``folder``, in ``target`` or else in scratch space.
+
+    A target that holds a whole star is refused: its other facts would not fit the new keys.
+    """
+    star = Warehouse(spark, target)
+    if star.is_complete("star"):
+        raise WarehouseError(f"{star.root} holds a whole star, which can only be rebuilt whole")
     store_star_tables(open_base(spark, folder), star, wanted)
     return star
 
 
 def open_star(spark: SparkSession, folder: str, *wanted: TableSpec) -> Warehouse:
-    """The star layer stored in ``folder``; if it has none, a :func:`scratch_star`."""
+    """The star layer stored in ``folder``; if it has none, a :func:`partial_star`."""
     warehouse = CatalogWarehouse(spark, folder)
     warehouse.require_readable("star")
-    return warehouse if warehouse.is_complete("star") else scratch_star(spark, folder, *wanted)
+    return warehouse if warehouse.is_complete("star") else partial_star(spark, folder, *wanted)

@@ -46,6 +46,7 @@ def test_a_day_in_the_warehouse(spark, tmp_path, capsys):
     assert sorted(as_text(live)) == ["2018-01-01 2 2 120.00", "2018-02-01 3 1 180.00"]
 
     assert run("build-star", warehouse) == 0
+    assert run("query", "dim_seller", warehouse, "--target", warehouse) == 1
     assert run("publish", warehouse, tmp_path / "reports") == 0
     published = spark.read.parquet(str(tmp_path / "reports" / "monthly_gmv_star.parquet"))
     assert sorted(as_text(published)) == sorted(as_text(saved))
@@ -77,6 +78,18 @@ def test_gating_twice_stores_each_sound_upload_once(spark, rough, tmp_path, caps
     assert stored.join(refused, "upload_id").isEmpty()
 
 
+def test_dimensions_grow_in_their_target(spark, tmp_path):
+    tables, star = shop_tables(), tmp_path / "star"
+    before = write_tables(tmp_path / "before", tables)
+    tables["sellers"].append({"seller_id": "s0"})
+    assert run("query", "dim_seller", before, "--target", star) == 0
+    assert run("extend-dimensions", star, "--base", write_tables(tmp_path / "after", tables)) == 0
+    sellers = spark.read.parquet(str(star / "d_seller.parquet"))
+    assert as_text(sellers.where("seller_key = 3").select("seller_id")) == ["s0"]
+    assert spark.read.parquet(str(star / "d_date.parquet")).count() == 42
+    assert run("query", "monthly_gmv_base", before, "--target", star) == 1
+
+
 def test_list_describes_every_query(capsys):
     assert run("list") == 0
     assert [row.split()[0] for row in capsys.readouterr().out.splitlines()] == list(QUERIES)

@@ -20,22 +20,7 @@ def sql_of(name: str) -> str | None:
 
 STATED_IN_SQL = [name for name in QUERIES if sql_of(name)]
 
-NEED_A_CALENDAR = {
-    *(name for name in QUERIES if name.endswith("_star") or name.startswith("reconcile_")),
-    "audit_null_keys",
-    "business_reports_publish",
-    "calendar_bounds",
-    "dim_date",
-    "fact_order",
-    "fact_order_incremental_merge",
-    "fact_order_item",
-    "fact_order_item_incremental_merge",
-    "fact_table_layout",
-    "stale_star_detection",
-    "star_key_audit",
-    "star_layer_build",
-    "star_table_statistics",
-}
+NEED_A_CALENDAR = {"calendar_bounds", "dim_date", "star_layer_build"}
 
 
 @pytest.mark.parametrize("name", STATED_IN_SQL)

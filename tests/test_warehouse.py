@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketmart import filesystem
-from marketmart.errors import WarehouseError
+from marketmart.errors import IncompleteLayerError, WarehouseError
+from marketmart.incremental.upsert import upsert
 from marketmart.plans.layout import monthly_fact_totals
 from marketmart.plans.star_build import refresh_statistics
 from marketmart.quality.audits import star_key_audit
@@ -86,6 +87,34 @@ def test_a_table_emptied_by_a_merge_can_be_filled_again(spark, warehouse):
     assert rows_of(warehouse.read(EVENTS)) == STORED[:1]
 
 
+@pytest.fixture
+def half_merged(spark, warehouse, tmp_path, monkeypatch):
+    """A merge that moves a to April stopped just after Spark had removed January's files."""
+
+    def stop_halfway(*_, **__):
+        for path in month_files(tmp_path, 202401):
+            path.unlink()
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(warehouse, "_overwrite", stop_halfway)
+        warehouse.merge(EVENTS, ids(spark, "a"), events(spark, [("a", 20240401)]))
+    return warehouse
+
+
+def test_a_stopped_merge_loses_nothing(spark, half_merged):
+    with pytest.raises(IncompleteLayerError):
+        half_merged.read(EVENTS)
+    upsert(half_merged, EVENTS, events(spark, [("a", 20240331)]), [F.desc("day")])
+    assert_same_rows(rows_of(half_merged.read(EVENTS)), [("a", 20240401), *STORED[1:]])
+
+
+def test_replacing_a_table_calls_off_its_stopped_merge(spark, half_merged):
+    half_merged.replace(EVENTS, events(spark, STORED[2:]))
+    half_merged.finish_merge(EVENTS)
+    assert_same_rows(rows_of(half_merged.read(EVENTS)), STORED[2:])
+
+
 def test_merge_refuses_a_table_without_month_folders(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     events(spark, STORED).write.parquet(warehouse.path("events"))
