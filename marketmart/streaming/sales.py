@@ -60,7 +60,9 @@ def start_monthly_gmv(
         )
         totals.add(batch_id, order_sales.write(batch_id, sales))
 
-    return start(lines.writeStream.foreachBatch(add), target, "monthly_gmv", options)
+    # Spark does not prune a stream's columns by what its batches go on to use.
+    prices = lines.select("order_id", "price")
+    return start(prices.writeStream.foreachBatch(add), target, "monthly_gmv", options)
 
 
 def start_purchase_windows(
@@ -85,4 +87,5 @@ def start_purchase_windows(
         )
         totals.add(batch_id, counts)
 
-    return start(orders.writeStream.foreachBatch(add), target, "purchase_windows", options)
+    purchases = orders.select("customer_id", "order_status", "order_purchase_timestamp")
+    return start(purchases.writeStream.foreachBatch(add), target, "purchase_windows", options)

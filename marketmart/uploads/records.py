@@ -2,12 +2,13 @@
 
 from collections import defaultdict
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketmart.functions.csv_fields import UPLOAD_FORMATS, split_fields, typed_value, unquote
-from marketmart.operators.frames import one_row_each, record
+from marketmart.operators.frames import one_row_each
 from marketmart.schema import TableSpec
 from marketmart.schema.base import EXPORT_FILES
 
@@ -41,29 +42,23 @@ def parse_records(records: DataFrame, files: Sequence[TableSpec] = EXPORT_FILES)
       fields; ``type`` for a value that does not fit its column.
     * ``column_name``: for ``type``, the first such column.
     """
-    file_name = F.col("file_name")
-    data = records.where((F.col("record_no") != 0) & file_name.isin([file.name for file in files]))
-    data = _with_computed_once(data, fields=split_fields(F.col("record_text")))
-    width = max(len(file.columns) for file in files)
-    texts = {f"text_{place}": unquote(F.get("fields", place)) for place in range(width)}
-
-    values, misfits, field_counts = defaultdict(list), [], []
-    for file in files:
-        is_own = file_name == file.name
-        field_counts.append(F.when(is_own, len(file.columns)))
-        for text, (name, kind) in zip(map(F.col, texts), file.columns.items()):
-            values[name].append(F.when(is_own, typed_value(text, kind, UPLOAD_FORMATS)))
-            if kind != "string":
-                misfits.append(F.when(is_own & text.isNotNull() & F.col(name).isNull(), name))
-
-    typed = data.withColumns(texts).withColumns(
-        {name: F.coalesce(*choices) for name, choices in values.items()}
-    )
-    has_shape = F.size("fields").eqNullSafe(F.coalesce(*field_counts))
-    first_misfit = F.coalesce(*misfits, F.lit(None).cast("string"))
-    judged = _with_computed_once(typed, column_name=F.when(has_shape, first_misfit))
+    fields = [
+        _Field(file.name, place, column, kind)
+        for file in files
+        for place, (column, kind) in enumerate(file.columns.items())
+    ]
+    places = {field.text: field.place for field in fields}
+    texts = {name: unquote(F.get("_fields", place)) for name, place in places.items()}
+    field_count = F.coalesce(*(F.when(_is_from(file.name), len(file.columns)) for file in files))
+    has_shape = F.col("_field_count").eqNullSafe(field_count)
     reason = F.when(~has_shape, "shape").when(F.col("column_name").isNotNull(), "type")
-    return judged.withColumn("reason", reason).drop("fields", *texts)
+
+    rows = records.where((F.col("record_no") != 0) & _is_from(*(file.name for file in files)))
+    rows = rows.withColumn("_fields", split_fields(F.col("record_text")))
+    rows = _with_computed_once(rows, texts | {"_field_count": F.size("_fields")})
+    rows = _with_computed_once(rows, _conversions(fields))
+    rows = _with_computed_once(rows, {"column_name": F.when(has_shape, _first_misfit(fields))})
+    return rows.select(*records.columns, reason.alias("reason"), "column_name", *_columns(fields))
 
 
 def well_formed(parsed: DataFrame) -> DataFrame:
@@ -75,12 +70,62 @@ def malformed(parsed: DataFrame) -> DataFrame:
 
 
 def of_file(parsed: DataFrame, file: TableSpec) -> DataFrame:
-    return parsed.where(F.col("file_name") == file.name)
+    return parsed.where(_is_from(file.name))
+
+
+class _Field(NamedTuple):
+    """One field of one kind of file, and the working columns that hold its text and its value."""
+
+    file: str
+    place: int
+    column: str
+    kind: str
+
+    @property
+    def text(self) -> str:
+        return f"_string_{self.place}"
+
+    @property
+    def value(self) -> str:
+        return f"_{self.kind}_{self.place}"
+
+
+def _is_from(*file_names: str) -> Column:
+    return F.col("file_name").isin(*file_names)
+
+
+def _conversions(fields: Sequence[_Field]) -> dict[str, Column]:
+    """The typed values. Files that have the same type at the same place share one conversion."""
+    shared = {field.value: field for field in fields if field.kind != "string"}
+    return {
+        name: F.when(
+            _is_from(*(other.file for other in fields if other.value == name)),
+            typed_value(F.col(field.text), field.kind, UPLOAD_FORMATS),
+        )
+        for name, field in shared.items()
+    }
+
+
+def _first_misfit(fields: Sequence[_Field]) -> Column:
+    misfits = (
+        F.when(_is_from(field.file) & F.isnotnull(field.text) & F.isnull(field.value), field.column)
+        for field in fields
+        if field.kind != "string"
+    )
+    return F.coalesce(*misfits, F.lit(None).cast("string"))
+
+
+def _columns(fields: Sequence[_Field]) -> list[Column]:
+    sources = defaultdict(list)
+    for field in fields:
+        sources[field.column].append(F.when(_is_from(field.file), F.col(field.value)))
+    return [F.coalesce(*choices).alias(column) for column, choices in sources.items()]
 
 
-def _with_computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns through a one-row generator.
+def _with_computed_once(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Add costly columns and pass them through a one-row generator.
 
     The optimizer would copy an ordinary column's expression into every later filter that uses it.
+    The generator also keeps each step in a method of its own, small enough for the JVM to compile.
     """
-    return rows.select("*", one_row_each([record(**columns)]))
+    return rows.withColumns(columns).select(*rows.columns, one_row_each([F.struct(*columns)]))

@@ -5,31 +5,38 @@ from datetime import timedelta
 
 from pyspark.sql import functions as F
 
+from marketmart.concurrency import map_concurrently
 from marketmart.incremental import queries_sql
 from marketmart.incremental.dimensions import add_members
 from marketmart.incremental.facts import apply_order_updates, stale_order_facts
 from marketmart.incremental.queries import buyer_address_history
-from marketmart.plans.refresh import refresh_warehouse
-from marketmart.schema.base import MARKET_ORDERS, VERSIONED_ORDERS
+from marketmart.schema.base import BASE_TABLES, MARKET_ORDERS, VERSIONED_ORDERS
 from marketmart.schema.star import D_CUSTOMER, F_ORDER, F_ORDER_ITEM
 from marketmart.sources.catalog import CatalogWarehouse
 from marketmart.sources.warehouse import Warehouse
 from marketmart.star.facts import with_natural_keys
 from marketmart.star.queries_sql import LINE_FACT_ROWS, ORDER_FACT_ROWS
+from marketmart.star.storage import store_star_tables
 from tests.rough_data import rough_tables
 from tests.shop import at, shop_tables, update
 from tests.support import (
     as_text,
     assert_matches_sql,
     assert_numbered_from_one,
-    export_csv,
     frame,
     rows_of,
-    write_exports,
     write_tables,
 )
 
 
+def warehouse_of(spark, folder: str, buckets: int | None = None) -> CatalogWarehouse:
+    source, warehouse = Warehouse(spark, folder), CatalogWarehouse(spark, buckets=buckets)
+    map_concurrently(spark, lambda spec: warehouse.replace(spec, source.read(spec)), BASE_TABLES)
+    with warehouse.rebuilding("star"):
+        store_star_tables(warehouse, warehouse)
+    return warehouse
+
+
 def assert_facts_are_current(warehouse, folder):
     for fact, rows in ((F_ORDER, ORDER_FACT_ROWS), (F_ORDER_ITEM, LINE_FACT_ROWS)):
         stored = with_natural_keys(warehouse, fact)
@@ -37,19 +44,18 @@ def assert_facts_are_current(warehouse, folder):
     assert stale_order_facts(warehouse, warehouse).collect() == []
 
 
-def test_overlapping_feeds_in_any_order_equal_a_rebuild(spark, loadable, tmp_path):
-    warehouse = CatalogWarehouse(spark, str(tmp_path / "warehouse"), buckets=2)
-    refresh_warehouse(export_csv(spark, loadable, tmp_path / "exports"), warehouse)
+def test_overlapping_feeds_in_any_order_equal_a_rebuild(spark, rough):
+    warehouse = warehouse_of(spark, rough, buckets=2)
     keys = rows_of(warehouse["d_customer"])
 
-    feed = sorted(rough_tables(orphans=False)["order_updates"], key=lambda row: row["updated_at"])
+    feed = sorted(rough_tables()["order_updates"], key=lambda row: row["updated_at"])
     newer, older = feed[len(feed) // 3 :], feed[: len(feed) // 2]
     for batch in (newer, older):
         apply_order_updates(warehouse, frame(spark, "order_updates", batch))
 
     orders = warehouse.read(VERSIONED_ORDERS).select(*MARKET_ORDERS.columns, "update_id")
-    assert_matches_sql(orders, loadable, queries_sql.CURRENT_ORDERS)
-    assert_facts_are_current(warehouse, loadable)
+    assert_matches_sql(orders, rough, queries_sql.CURRENT_ORDERS)
+    assert_facts_are_current(warehouse, rough)
     assert rows_of(warehouse["d_customer"]) == keys
 
 
@@ -59,11 +65,10 @@ def test_a_growing_calendar_resolves_the_dates_of_unchanged_orders(spark, tmp_pa
         update(1, "03-01", "o5", "c1", "created", "2020-01-02"),
         update(2, "03-01", "o4", None, "created", "02-02"),
     ]
-    warehouse = CatalogWarehouse(spark, str(tmp_path / "warehouse"))
-    refresh_warehouse(write_exports(tmp_path / "exports", shop_tables()), warehouse)
+    folder = write_tables(tmp_path, shop_tables() | {"order_updates": feed})
+    warehouse = warehouse_of(spark, folder)
     apply_order_updates(warehouse, frame(spark, "order_updates", feed))
 
-    folder = write_tables(tmp_path / "tables", shop_tables() | {"order_updates": feed})
     assert_facts_are_current(warehouse, folder)
     calendar = warehouse["d_date"].agg(F.count("*"), F.min("date"), F.max("date"))
     assert as_text(calendar) == ["728 2018-01-05 2020-01-02"]

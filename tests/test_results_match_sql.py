@@ -1,14 +1,15 @@
 """Every query with one right answer against the DuckDB SQL that stands beside it."""
 
+import re
 from importlib import import_module
 
 import pytest
 
 from marketmart.cli import QUERIES
+from marketmart.concurrency import map_concurrently
 from marketmart.errors import EmptyCalendarError
-from marketmart.star import queries as star
 from marketmart.star import queries_sql as star_sql
-from tests.support import assert_matches_sql, assert_numbered_from_one
+from tests.support import assert_matches_sql, assert_numbered_from_one, final_plan, sample_folder
 
 
 def sql_of(name: str) -> str | None:
@@ -19,39 +20,52 @@ def sql_of(name: str) -> str | None:
 
 
 STATED_IN_SQL = [name for name in QUERIES if sql_of(name)]
+NEED_A_CALENDAR = ["calendar_bounds", "dim_date", "star_layer_build"]
 
-NEED_A_CALENDAR = {"calendar_bounds", "dim_date", "star_layer_build"}
+# Each dimension with the SQL of its members; which member gets which key is open.
+DIMENSIONS = {
+    "dim_customer": star_sql.CUSTOMER_MEMBERS,
+    "dim_seller": star_sql.SELLER_MEMBERS,
+    "dim_product": star_sql.PRODUCT_MEMBERS,
+    "dim_payment_type": star_sql.PAYMENT_TYPE_MEMBERS,
+}
+
+UNSCALABLE_OPERATORS = re.compile("CartesianProduct|BroadcastNestedLoopJoin|EvalPython")
+
+
+@pytest.fixture
+def folders(name, rough, empty) -> list[str]:
+    return [rough, sample_folder("sf0.01"), *([] if name in NEED_A_CALENDAR else [empty])]
 
 
 @pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_query_matches_its_sql(spark, folder, name):
-    is_sorted_report = name.endswith(("_base", "_star"))
-    assert_matches_sql(QUERIES[name](spark, folder), folder, sql_of(name), is_sorted_report)
-
-
-@pytest.mark.parametrize(
-    ("query", "members"),
-    [
-        pytest.param(star.dim_customer, star_sql.CUSTOMER_MEMBERS, id="customer"),
-        pytest.param(star.dim_seller, star_sql.SELLER_MEMBERS, id="seller"),
-        pytest.param(star.dim_product, star_sql.PRODUCT_MEMBERS, id="product"),
-        pytest.param(star.dim_payment_type, star_sql.PAYMENT_TYPE_MEMBERS, id="payment_type"),
-    ],
-)
-def test_dimension_numbers_its_members(spark, folder, query, members):
-    dimension = query(spark, folder)
-    key = dimension.columns[0]
-    assert_matches_sql(dimension.drop(key), folder, members)
-    assert_numbered_from_one(row[key] for row in dimension.collect())
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_copes_with_empty_tables(spark, empty, name):
-    if name in NEED_A_CALENDAR:
-        with pytest.raises(EmptyCalendarError):
-            QUERIES[name](spark, empty)
-    elif name in STATED_IN_SQL:
-        assert_matches_sql(QUERIES[name](spark, empty), empty, sql_of(name))
-    else:
-        derived_members = 2 if name == "dim_payment_type" else 0
-        assert len(QUERIES[name](spark, empty).collect()) == derived_members
+def test_query_matches_its_sql(spark, folders, name):
+    def check(folder: str) -> None:
+        result = QUERIES[name](spark, folder)
+        is_sorted_report = name.endswith(("_base", "_star"))
+        assert_matches_sql(result, folder, sql_of(name), is_sorted_report)
+        assert not UNSCALABLE_OPERATORS.search(final_plan(result))
+
+    map_concurrently(spark, check, folders)
+
+
+@pytest.mark.parametrize("name", DIMENSIONS)
+def test_dimension_numbers_its_members(spark, folders, name):
+    def check(folder: str) -> None:
+        dimension = QUERIES[name](spark, folder)
+        key = dimension.columns[0]
+        assert_matches_sql(dimension.drop(key), folder, DIMENSIONS[name])
+        assert_numbered_from_one(row[key] for row in dimension.collect())
+
+    map_concurrently(spark, check, folders)
+
+
+@pytest.mark.parametrize("name", NEED_A_CALENDAR)
+def test_there_is_no_calendar_without_orders(spark, empty, name):
+    with pytest.raises(EmptyCalendarError):
+        QUERIES[name](spark, empty)
+
+
+@pytest.mark.parametrize("name", sorted(set(QUERIES) - {*STATED_IN_SQL, *DIMENSIONS}))
+def test_estimates_and_models_of_no_rows_are_empty(spark, empty, name):
+    assert QUERIES[name](spark, empty).collect() == []
