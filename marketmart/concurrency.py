@@ -18,8 +18,8 @@ def map_concurrently(
 ) -> list[Result]:
     """Return ``action(item)`` for each item, in order.
 
-    The actions inherit the caller's job group. If one fails, those already running finish before
-    the error is raised, so no write is still in flight when the caller sees it.
+    The actions inherit the caller's job group. If one fails, the others finish before the error is
+    raised, so no write is still in flight when the caller sees it.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]

@@ -43,7 +43,8 @@ def refresh_facts(base: Tables, star: Warehouse, changed: DataFrame) -> None:
     """Recompute the stored fact rows of the orders named in ``changed`` from the base tables.
 
     An order may enter a fact, leave it or move to another month. Only the months concerned are
-    rewritten, the calendar grows to cover new days, and all dimension keys stay as they are.
+    rewritten. The calendar grows to cover new days and never shrinks, and all other dimension keys
+    stay as they are.
     """
     facts = [fact for fact in FACTS if fact.name in star]
     for fact in facts:

@@ -22,11 +22,18 @@ MAX_BUCKET_BYTES = 2**31
 MAX_BUCKETS = 100_000
 
 
-def suggest_buckets(base: Warehouse) -> int:
-    """One bucket per core, but fewer for few lines and more where a bucket would outgrow a task."""
+def suggest_buckets(base: Warehouse) -> int | None:
+    """One bucket per core, but fewer for few lines and more where a bucket would outgrow a task.
+
+    A bucket is read by a single task. So if one order would fill two, the answer is None: without
+    buckets, Spark can spread that order's lines.
+    """
     size = filesystem.size_in_bytes(base.spark, base.path("order_items"))
     per_core = min(base.spark.sparkContext.defaultParallelism, size // MIN_BUCKET_BYTES)
-    return min(max(1, per_core, math.ceil(size / MAX_BUCKET_BYTES)), MAX_BUCKETS)
+    buckets = min(max(1, per_core, math.ceil(size / MAX_BUCKET_BYTES)), MAX_BUCKETS)
+    orders = base["order_items"].groupBy("order_id").count()
+    largest_share = orders.agg(F.max("count") / F.sum("count")).first()[0] or 0
+    return None if largest_share * buckets > 2 else buckets
 
 
 def monthly_fact_totals(star: Tables) -> DataFrame:

@@ -9,9 +9,12 @@ from __future__ import annotations
 import hashlib
 import json
 import threading
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketmart.errors import WarehouseError
+from marketmart.filesystem import qualified
 from marketmart.schema import TableSpec
 from marketmart.sources.warehouse import MONTH, Warehouse
 
@@ -38,8 +41,10 @@ class CatalogWarehouse(Warehouse):
                 leave this out if a single order may hold a large share of all lines.
         """
         super().__init__(spark, root)
-        digest = hashlib.sha256(self.root.encode()).hexdigest()
-        self.database = database or self.read_note("database") or f"marketmart_{digest[:12]}"
+        # The note is tied to the folder, so a copy of the warehouse does not take over its name.
+        digest = hashlib.sha256(self.root.encode()).hexdigest()[:12]
+        self._database_note = f"database_{digest}"
+        self.database = database or self.read_note(self._database_note) or f"marketmart_{digest}"
         self.buckets = buckets
 
     def table_name(self, spec: TableSpec) -> str:
@@ -47,7 +52,7 @@ class CatalogWarehouse(Warehouse):
 
     def register(self, spec: TableSpec) -> None:
         """Make a stored table known to a catalog that has not seen it being written."""
-        if self._is_registered(spec):
+        if self._registration(spec):
             return
         self._create_database()
         schema = self._scan_files(spec).schema
@@ -72,26 +77,32 @@ class CatalogWarehouse(Warehouse):
         with _CREATING:
             if self.spark.catalog.databaseExists(f"`{self.database}`"):
                 return
-            self.write_note("database", self.database)
+            self.write_note(self._database_note, self.database)
             # Dropping a database removes its folder, so it gets an empty one beside the tables.
             location = _quoted(f"{self.root}/_catalog")
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {location}")
 
-    def _is_registered(self, spec: TableSpec) -> bool:
-        return self.spark.catalog.tableExists(self.table_name(spec))
+    def _registration(self, spec: TableSpec) -> dict:
+        """What the catalog knows of the table; nothing if it is not registered.
+
+        A table of that name with other files is someone else's, and is neither read nor replaced.
+        """
+        name = self.table_name(spec)
+        if not self.spark.catalog.tableExists(name):
+            return {}
+        registration = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").first()[0])
+        location = registration.get("location", "nowhere")
+        spellings = {qualified(self.spark, text) for text in (location, unquote(location))}
+        if self.path(spec.name) not in spellings:
+            raise WarehouseError(f"{name} belongs to {location}; choose another database name")
+        return registration
 
     def _refresh(self, spec: TableSpec) -> None:
-        if self._is_registered(spec):
+        if self.spark.catalog.tableExists(self.table_name(spec)):
             self.spark.catalog.refreshTable(self.table_name(spec))
 
-    def _stored_buckets(self, spec: TableSpec) -> int | None:
-        if not self._is_registered(spec):
-            return None
-        description = self.spark.sql(f"DESCRIBE EXTENDED {self.table_name(spec)} AS JSON")
-        return json.loads(description.first()[0]).get("num_buckets")
-
     def _scan(self, spec: TableSpec) -> DataFrame:
-        if self._is_registered(spec):
+        if self._registration(spec):
             table = self.spark.table(self.table_name(spec))
             # Columns that the catalog does not know yet read as null from the files.
             if set(spec.columns) <= set(table.columns):
@@ -99,8 +110,9 @@ class CatalogWarehouse(Warehouse):
         return self._scan_files(spec)
 
     def _overwrite(self, spec: TableSpec, rows: DataFrame, whole_table: bool) -> None:
+        registered = self._registration(spec)
         if not whole_table:
-            buckets = self._stored_buckets(spec)
+            buckets = registered.get("num_buckets")
         else:
             buckets = self.buckets if spec.cluster_by else None
         self._create_database()

@@ -1,8 +1,8 @@
 """The facts. Their builders take the base tables and the stored dimensions.
 
-No lookup forces a broadcast. Dimensions are read from storage, so Spark knows their sizes: it
-broadcasts the small ones, shuffles the others, and splits the partition of a hot customer, seller
-or product at run time.
+Customers, sellers and products grow with the data, so their broadcast is never asked for. They are
+read from storage, where Spark knows their sizes: it shuffles the large ones and splits the
+partition of a hot member at run time.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from marketmart.functions.dates import day_of
 from marketmart.functions.numbers import checked_cast
 from marketmart.functions.orders import delivery_day, estimated_day, purchase_day
+from marketmart.operators.frames import broadcast_if_small
 from marketmart.operators.keys import lookup_key
 from marketmart.schema import SPECS, Tables, TableSpec
-from marketmart.schema.star import D_DATE, F_ORDER, F_ORDER_ITEM, F_ORDER_SELLER
+from marketmart.schema.star import D_DATE, D_PAYMENT_TYPE, F_ORDER, F_ORDER_ITEM, F_ORDER_SELLER
 from marketmart.star.rollups import (
     line_totals,
     with_delivery_metrics,
@@ -85,7 +86,7 @@ def with_natural_keys(star: Tables, fact: TableSpec) -> DataFrame:
         if dimension is D_DATE:
             continue
         shown_as[key.column] = natural_key = dimension.unique[0]
-        members = star[dimension.name].select(*dimension.primary_key, natural_key)
+        members = _members(star, dimension).select(*dimension.primary_key, natural_key)
         rows = rows.join(members.toDF(key.column, natural_key), key.column)
     return rows.select(*(shown_as.get(name, name) for name in fact.columns))
 
@@ -100,7 +101,7 @@ def _with_dimension_keys(
         rows = lookup_key(
             rows,
             value,
-            star[dimension.name],
+            _members(star, dimension),
             natural_key=dimension.unique[0],
             surrogate_key=dimension.primary_key[0],
             name=name,
@@ -109,6 +110,11 @@ def _with_dimension_keys(
     return rows
 
 
+def _members(star: Tables, dimension: TableSpec) -> DataFrame:
+    members = star[dimension.name]
+    return broadcast_if_small(members) if dimension in (D_DATE, D_PAYMENT_TYPE) else members
+
+
 def _as_declared(rows: DataFrame, fact: TableSpec) -> DataFrame:
     kinds = dict(rows.dtypes)
     return rows.select(

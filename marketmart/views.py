@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from marketmart.functions.dates import month_start
 from marketmart.functions.orders import has_purchase_time
+from marketmart.operators.frames import broadcast_if_small
 from marketmart.operators.ranking import first_per_group
 from marketmart.schema import Tables
 
@@ -47,7 +48,8 @@ def review_per_order(reviews: DataFrame) -> DataFrame:
 
 def translated_products(tables: Tables) -> DataFrame:
     """All products with their English category name, which is null if there is none."""
-    return tables["products"].join(tables["category_translation"], "product_category_name", "left")
+    translations = broadcast_if_small(tables["category_translation"])
+    return tables["products"].join(translations, "product_category_name", "left")
 
 
 def category_label() -> Column:
@@ -80,7 +82,7 @@ def buyer_orders(tables: Tables) -> DataFrame:
 
 def with_purchase_month(fact: DataFrame, star: Tables) -> DataFrame:
     """Add ``purchase_month``, the month's first day, to fact rows by way of the calendar."""
-    months = star["d_date"].select(
+    months = broadcast_if_small(star["d_date"]).select(
         F.col("date_key").alias("purchase_date_key"),
         month_start(F.col("date")).alias("purchase_month"),
     )

@@ -1,5 +1,6 @@
 """Table storage: layout, merges, the catalog and scratch space."""
 
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from marketmart import filesystem
 from marketmart.errors import IncompleteLayerError, WarehouseError
 from marketmart.incremental.upsert import upsert
-from marketmart.plans.layout import monthly_fact_totals
+from marketmart.plans import layout
 from marketmart.plans.star_build import refresh_statistics
 from marketmart.quality.audits import star_key_audit
 from marketmart.schema import TableSpec
@@ -19,7 +20,15 @@ from marketmart.sources.catalog import CatalogWarehouse
 from marketmart.sources.warehouse import Warehouse
 from marketmart.star.storage import store_star_tables
 from tests.shop import shop_tables
-from tests.support import as_text, assert_same_rows, final_plan, frames, rows_of, settings
+from tests.support import (
+    as_text,
+    assert_same_rows,
+    final_plan,
+    frames,
+    rows_of,
+    settings,
+    write_tables,
+)
 
 EVENTS = TableSpec(
     "events", {"id": "string", "day": "int"}, ("id",), partition_by="day", cluster_by="id"
@@ -132,9 +141,27 @@ def test_merge_keeps_the_stored_buckets(spark, tmp_path):
     assert "SelectedBucketsCount: 1 out of 3" in final_plan(lookup)
 
 
+def test_another_folder_cannot_take_over_a_registered_table(spark, tmp_path):
+    first = CatalogWarehouse(spark, str(tmp_path / "first"), database="taken")
+    first.replace(EVENTS, events(spark, STORED))
+    copy = str(shutil.copytree(tmp_path / "first", tmp_path / "copy"))
+    with pytest.raises(WarehouseError, match="another database"):
+        CatalogWarehouse(spark, copy, database="taken").replace(EVENTS, events(spark, []))
+    assert rows_of(CatalogWarehouse(spark, copy).replace(EVENTS, events(spark, []))) == []
+    assert_same_rows(rows_of(first.read(EVENTS)), STORED)
+
+
+@pytest.mark.parametrize(("orders", "is_bucketed"), [(3, False), (300, True)])
+def test_a_giant_order_rules_out_buckets(spark, tmp_path, monkeypatch, orders, is_bucketed):
+    monkeypatch.setattr(layout, "MAX_BUCKET_BYTES", 200)
+    lines = [{"order_id": f"o{number % orders}", "order_item_id": number} for number in range(900)]
+    base = Warehouse(spark, write_tables(tmp_path, {"order_items": lines}))
+    assert (layout.suggest_buckets(base) is not None) == is_bucketed
+
+
 def test_bucketed_facts_join_without_a_shuffle(spark, bucketed_star):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        plan = final_plan(monthly_fact_totals(bucketed_star))
+        plan = final_plan(layout.monthly_fact_totals(bucketed_star))
     assert "SortMergeJoin [order_id" in plan
     assert "hashpartitioning(order_id" not in plan
 
