@@ -190,7 +190,7 @@ def _show_load(result: LoadResult) -> None:
 
 
 def _show_star(result: StarResult) -> None:
-    _show(result.row_counts, result.null_keys, result.reconciliation)
+    _show(result.row_counts, result.reconciliation)
 
 
 def _file_name(text: str) -> tuple[str, str]:

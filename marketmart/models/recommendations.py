@@ -50,6 +50,7 @@ def recommend_products(base: Tables, cutoff: date = CUTOFF, count: int = 10) ->
     candidates = (
         _pages_to_read(owned, entries, count)
         .join(entries, ["list", "page"])
+        .where(F.col("position") <= F.col("depth"))
         .groupBy("buyer", "item")
         .agg(F.max("score").alias("score"))
         .join(owned, ["buyer", "item"], "anti")
@@ -98,7 +99,7 @@ def _list_entries(members: DataFrame) -> DataFrame:
 
 
 def _pages_to_read(owned: DataFrame, entries: DataFrame, count: int) -> DataFrame:
-    """One row per ``buyer``, ``list`` and ``page`` that can hold one of their recommendations."""
+    """One row per ``buyer``, ``list`` and ``page`` down to the ``depth`` that the buyer needs."""
     depths = owned.groupBy("buyer").agg((F.count("*") + count).alias("depth"))
     depths = materialize(depths, "depths")
     lists = (
@@ -108,4 +109,4 @@ def _pages_to_read(owned: DataFrame, entries: DataFrame, count: int) -> DataFram
     )
     lengths = entries.where(F.col("position") == 1).select("list", "length")
     pages = F.sequence(F.lit(0), _page_of(F.least("depth", "length")))
-    return lists.join(lengths, "list").select("buyer", "list", F.explode(pages).alias("page"))
+    return lists.join(lengths, "list").withColumn("page", F.explode(pages)).drop("length")

@@ -25,7 +25,6 @@ class StarResult:
     """What a build measured on the tables that it stored."""
 
     row_counts: DataFrame
-    null_keys: DataFrame
     reconciliation: DataFrame
 
 
@@ -34,7 +33,7 @@ def build_star_layer(base: Tables, target: CatalogWarehouse) -> StarResult:
 
     Keys are assigned anew, so old facts do not fit new dimensions. The layer is therefore marked as
     incomplete until all seven tables are written and checked; if the job stops, run it again.
-    Reconciliation mismatches are logged as warnings.
+    Null counts of the fact keys are logged, and reconciliation mismatches as warnings.
 
     Raises:
         EmptyCalendarError: If no order has a purchase time. Nothing is changed then.
@@ -47,10 +46,9 @@ def build_star_layer(base: Tables, target: CatalogWarehouse) -> StarResult:
         if broken:
             raise ConstraintError("star", broken)
     refresh_statistics(target)
-    nulls = null_keys(target).drop("constraint_name")
-    for key in nulls.collect():
+    for key in null_keys(target).collect():
         log.info("%s.%s is null in %s rows", key["fact_table"], key["key_column"], key["null_keys"])
-    return StarResult(row_counts(target, STAR_TABLES), nulls, reconcile(base, target))
+    return StarResult(row_counts(target, STAR_TABLES), reconcile(base, target))
 
 
 def refresh_statistics(star: CatalogWarehouse) -> None:

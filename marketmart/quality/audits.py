@@ -23,7 +23,6 @@ def null_keys(star: Tables) -> DataFrame:
             record(
                 fact_table=fact.name,
                 key_column=key.column,
-                constraint_name=key.name,
                 required=key.column in fact.not_null,
                 row_count=F.count("*"),
                 null_keys=F.count_if(F.col(key.column).isNull()),
@@ -38,10 +37,12 @@ def null_keys(star: Tables) -> DataFrame:
 def star_key_audit(star: Tables) -> DataFrame:
     """:func:`null_keys`, with each key's distinct values and the rows that no member matches."""
     matches = foreign_key_counts(stack_tables(star, STAR_TABLES), STAR_TABLES).select(
-        "constraint_name", "distinct_keys", "orphan_rows"
+        F.col("table_name").alias("fact_table"),
+        F.col("column_name").alias("key_column"),
+        "distinct_keys",
+        "orphan_rows",
     )
-    audit = null_keys(star).join(matches, "constraint_name", "left")
-    return audit.drop("constraint_name").fillna(0)
+    return null_keys(star).join(matches, ["fact_table", "key_column"], "left").fillna(0)
 
 
 def payment_mismatches(base: Tables) -> DataFrame:

@@ -81,7 +81,8 @@ def foreign_key_values(
     Parents and children are grouped together by value instead of being joined, so a parent table is
     read once however many keys point to it.
 
-    Columns: the scope, ``table_name``, ``constraint_name``, ``value``, ``rows``, ``is_orphan``.
+    Columns: the scope, ``table_name``, ``column_name``, ``constraint_name``, ``value``, ``rows``
+    and ``is_orphan``.
     """
     links = [(spec, key) for spec in specs for key in spec.foreign_keys]
     as_parent = -1
@@ -112,6 +113,7 @@ def foreign_key_values(
     return values.where(F.col("rows") > 0).select(
         *scope,
         F.lit([spec.name for spec, _ in links])[link].alias(TABLE),
+        F.lit([key.column for _, key in links])[link].alias("column_name"),
         F.lit([key.name for _, key in links])[link].alias("constraint_name"),
         "value",
         "rows",
@@ -124,12 +126,12 @@ def foreign_key_counts(
 ) -> DataFrame:
     """One row per foreign key that has a non-null value.
 
-    Columns: the scope, ``table_name``, ``constraint_name``, ``checked_rows``, ``distinct_keys``,
-    ``orphan_rows`` and ``orphan_keys``.
+    Columns: the scope, ``table_name``, ``column_name``, ``constraint_name``, ``checked_rows``,
+    ``distinct_keys``, ``orphan_rows`` and ``orphan_keys``.
     """
     return (
         foreign_key_values(stacked, specs, scope)
-        .groupBy(*scope, TABLE, "constraint_name")
+        .groupBy(*scope, TABLE, "column_name", "constraint_name")
         .agg(
             F.sum("rows").alias("checked_rows"),
             F.count("*").alias("distinct_keys"),

@@ -36,7 +36,7 @@ def fact_dropped_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def audit_null_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Null counts of the facts' dimension keys, from one scan and no shuffle."""
-    return audits.null_keys(open_star(spark, folder, *FACTS)).drop("constraint_name")
+    return audits.null_keys(open_star(spark, folder, *FACTS))
 
 
 def star_key_audit(spark: SparkSession, folder: str) -> DataFrame:
