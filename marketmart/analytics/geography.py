@@ -85,9 +85,12 @@ def delivery_hubs(base: Tables, hubs: int = 8, iterations: int = 10) -> DataFram
     Hubs start at the prefixes with most orders and move by k-means, weighted by orders.
     """
     demand = (
-        customer_orders(base)
+        base["market_orders"]
+        .groupBy("customer_id")
+        .count()
+        .join(base["customers"], "customer_id")
         .groupBy(F.col("customer_zip_code_prefix").alias(_PREFIX))
-        .agg(F.count("*").alias("orders"))
+        .agg(F.sum("count").alias("orders"))
     )
     prefixes = materialize(demand.join(zip_locations(base["geolocation"]), _PREFIX), "demand")
     heaviest = prefixes.orderBy(F.desc("orders"), _PREFIX).select(*_AXES).take(hubs)

@@ -114,7 +114,8 @@ def _stream(args: argparse.Namespace) -> None:
     inputs = [read_arrivals(spark, SPECS[table], f"{args.inbox}/{table}") for table in tables]
     if reads_base:
         inputs.append(_base(args))
-    start(*inputs, warehouse, StreamOptions(every=args.every)).awaitTermination()
+    options = StreamOptions(every=args.every, key_shards=args.key_shards)
+    start(*inputs, warehouse, options).awaitTermination()
 
 
 def _gate_uploads(args: argparse.Namespace) -> None:
@@ -221,6 +222,7 @@ _ARGUMENTS = {
     "--database": dict(help="the warehouse's name in Spark's catalog"),
     "--buckets": dict(type=int, help="bucket both facts by order id, into this many buckets"),
     "--every": dict(help="keep running, with a batch at this interval, such as '1 minute'"),
+    "--key-shards": dict(type=int, default=1, help="tasks per key in a join of two streams"),
     "--percent": dict(type=int, default=10, help="share of the orders to draw"),
     "--seed": dict(type=int, default=0, help="the same seed draws the same orders"),
     "--target": dict(help="folder in which to keep the tables that the query stores"),
@@ -233,7 +235,10 @@ _COMMANDS = {
     "refresh": (_refresh, ["source", "warehouse", "--file", "--buckets", "--database"]),
     "apply-updates": (_apply_updates, ["folder", "warehouse", "--database"]),
     "extend-dimensions": (_extend_dimensions, ["warehouse", "--base", "--database"]),
-    "stream": (_stream, ["job", "inbox", "warehouse", "--base", "--every", "--database"]),
+    "stream": (
+        _stream,
+        ["job", "inbox", "warehouse", "--base", "--every", "--key-shards", "--database"],
+    ),
     "gate-uploads": (_gate_uploads, ["folder", "output"]),
     "publish": (_publish, ["folder", "output"]),
     "extract": (_extract, ["folder", "output", "--percent", "--seed"]),

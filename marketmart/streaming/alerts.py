@@ -14,6 +14,9 @@ from marketmart.streaming.runner import CATCH_UP, StreamOptions, start
 
 ALERT_WITHIN_HOURS = 168
 
+# The join's state is keyed by shard, so a later start must use the same number.
+_SHARDS_NOTE = "review_alerts_shards"
+
 REVIEW_ALERTS = TableSpec(
     "review_alerts",
     {
@@ -28,21 +31,24 @@ REVIEW_ALERTS = TableSpec(
 )
 
 
-def review_alerts(orders: DataFrame, reviews: DataFrame) -> DataFrame:
+def review_alerts(orders: DataFrame, reviews: DataFrame, shards: int = 1) -> DataFrame:
     """The bad reviews answered within a week after their order's delivery, each once.
 
     Either input may be a stream. Both are filtered and narrowed, and repeated reviews are dropped,
-    before they enter the join's state.
+    before they enter the join's state. An order's reviews are spread over ``shards`` tasks, at the
+    price of keeping every delivery that many times.
     """
     delivered_at, answered_at = "order_delivered_customer_date", "review_answer_timestamp"
     deliveries = orders.dropna(subset=delivered_at).select(
         "order_id", delivered_at, late_flag().alias("late_flag")
     )
     complaints = reviews.where(is_bad_review()).select(*REVIEW_ALERTS.primary_key).dropna()
+    every_shard = F.explode(F.lit(list(range(shards))))
     deadline = F.col(delivered_at) + F.make_dt_interval(hours=F.lit(ALERT_WITHIN_HOURS))
     return (
         complaints.distinct()
-        .join(deliveries, "order_id")
+        .withColumn("shard", F.pmod(F.hash(*REVIEW_ALERTS.primary_key), F.lit(shards)))
+        .join(deliveries.withColumn("shard", every_shard), ["order_id", "shard"])
         .where(F.col(answered_at).between(F.col(delivered_at), deadline))
         .withColumn("seconds_after_delivery", elapsed_seconds(delivered_at, answered_at))
         .select(*REVIEW_ALERTS.columns)
@@ -53,6 +59,9 @@ def start_review_alerts(
     orders: DataFrame, reviews: DataFrame, target: Warehouse, options: StreamOptions = CATCH_UP
 ) -> StreamingQuery:
     """Append an alert as soon as both the order and its review have arrived, in either order."""
-    writer = review_alerts(orders, reviews).writeStream.format("parquet")
+    if not target.read_note(_SHARDS_NOTE):
+        target.write_note(_SHARDS_NOTE, str(options.key_shards))
+    shards = int(target.read_note(_SHARDS_NOTE))
+    writer = review_alerts(orders, reviews, shards).writeStream.format("parquet")
     writer = writer.option("path", target.path(REVIEW_ALERTS.name))
     return start(writer, target, "review_alerts", options)

@@ -30,10 +30,13 @@ class StreamOptions:
             handles what has arrived and then ends; the next run goes on from there.
         state_partitions: How many ways the job's state is split. Spark fixes this at the first
             start; by default it is the session's number of shuffle partitions.
+        key_shards: How many ways one key is split in a join of two streams, where Spark cannot
+            split a hot key by itself. This too is fixed at the first start.
     """
 
     every: str | None = None
     state_partitions: int | None = None
+    key_shards: int = 1
 
 
 CATCH_UP = StreamOptions()

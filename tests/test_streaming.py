@@ -96,7 +96,7 @@ def test_status_board(spark, rough, tmp_path, target, run):
 def test_review_alerts(spark, rough, tmp_path, target, run):
     orders = Inbox(spark, tmp_path, "market_orders")
     reviews = Inbox(spark, tmp_path, "order_reviews")
-    options = StreamOptions(state_partitions=3)
+    options = StreamOptions(state_partitions=3, key_shards=4)
 
     def start() -> StreamingQuery:
         return alerts.start_review_alerts(orders.stream, reviews.stream, target, options)
