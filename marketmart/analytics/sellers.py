@@ -7,6 +7,7 @@ from marketmart.functions.numbers import MONEY_TOTAL, mean, money_sum, ratio, sh
 from marketmart.functions.orders import is_canceled, late_flag
 from marketmart.operators.running import sorted_running_sums
 from marketmart.schema import Tables
+from marketmart.scratch import materialize
 from marketmart.views import review_per_order
 
 # A seller is in class A, or else B, while the sellers ranked before it hold less than this share.
@@ -25,17 +26,28 @@ def seller_scorecard(base: Tables) -> DataFrame:
         .groupBy("order_id", "seller_id")
         .agg(F.sum("price").alias("gmv_items"), F.min("shipping_limit_date").alias("deadline"))
     )
-    orders = base["market_orders"].join(review_per_order(base["order_reviews"]), "order_id", "left")
-    missed_deadline = F.col("order_delivered_carrier_date") > F.col("deadline")
+    # Storing this side lets Spark split the join of an order that has very many sellers.
+    orders = materialize(
+        base["market_orders"]
+        .join(review_per_order(base["order_reviews"]), "order_id", "left")
+        .select(
+            "order_id",
+            F.col("order_delivered_carrier_date").alias("shipped_at"),
+            is_canceled().alias("is_canceled"),
+            late_flag().alias("late_flag"),
+            "review_score",
+        ),
+        "order-outcomes",
+    )
     scores = (
         sales.join(orders, "order_id")
         .groupBy("seller_id")
         .agg(
             money_sum("gmv_items").alias("gmv_items"),
             F.count("*").alias("orders"),
-            F.count_if(is_canceled()).alias("canceled_orders"),
-            F.count_if(missed_deadline).alias("missed_deadline_orders"),
-            share_true(late_flag()).alias("late_rate"),
+            F.count_if("is_canceled").alias("canceled_orders"),
+            F.count_if(F.col("shipped_at") > F.col("deadline")).alias("missed_deadline_orders"),
+            share_true("late_flag").alias("late_rate"),
             mean("review_score", 4).alias("avg_review_score"),
         )
     )

@@ -15,6 +15,7 @@ from marketmart.functions.orders import (
     purchase_day,
 )
 from marketmart.models.classifier import with_probability
+from marketmart.operators.frames import broadcast_if_small
 from marketmart.schema import Tables
 from marketmart.scratch import materialize
 
@@ -105,7 +106,7 @@ def _with_delay_of(shipments: DataFrame, factor: str) -> DataFrame:
     others = F.col("group_size") - own.isNotNull().cast("int")
     delay = F.zeroifnull((F.col("group_delay") - F.zeroifnull(own)) / (others + PRIOR_DELIVERIES))
     return (
-        shipments.join(materialize(groups, "delays"), factor, "left")
+        shipments.join(broadcast_if_small(materialize(groups, "delays")), factor, "left")
         .withColumns({f"{factor}_delay": delay, "delay": own - delay})
         .drop("group_delay", "group_size")
     )

@@ -36,13 +36,11 @@ def recommend_products(base: Tables, cutoff: date = CUTOFF, count: int = 10) ->
     entries of their lists. Only those pages are read, which gives the exact result without pairing
     every buyer of a bestseller with everything that it was ever bought with.
     """
+    members = base["order_items"].select("order_id", "product_id").dropna().distinct()
     purchases = materialize(
-        base["order_items"]
-        .join(buyer_orders(base).where(purchase_day() < cutoff), "order_id")
+        members.join(buyer_orders(base).where(purchase_day() < cutoff), "order_id")
         .select("customer_unique_id", "order_id", "product_id")
-        .toDF("buyer", "basket", "item")
-        .dropna()
-        .distinct(),
+        .toDF("buyer", "basket", "item"),
         "purchases",
     )
     owned = materialize(purchases.select("buyer", "item").distinct(), "owned")

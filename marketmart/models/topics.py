@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from marketmart.concurrency import map_concurrently
 from marketmart.functions.reviews import is_bad_review
 from marketmart.functions.text import folded, words
-from marketmart.operators.frames import constant_rows, union_all
+from marketmart.operators.frames import broadcast_if_small, constant_rows, union_all
 from marketmart.scratch import materialize
 from marketmart.views import latest_reviews
 
@@ -58,7 +58,7 @@ def complaint_topics(reviews: DataFrame, topics: int = 6, seed: int = 0) -> Data
         themes = _describe(model, vocabulary)
         assigned = union_all([model.transform(comments), assigned.where(~is_telling)])
     labels = constant_rows(reviews.sparkSession, themes, _THEMES)
-    return assigned.join(labels, "prediction", "left").select(
+    return assigned.join(broadcast_if_small(labels), "prediction", "left").select(
         "review_id", "order_id", "review_score", "topic", "topic_terms"
     )
 

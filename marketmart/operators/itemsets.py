@@ -7,7 +7,7 @@ number of sets. Here sets grow level by level, and only from prefixes that prove
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketmart.operators.frames import union_all
+from marketmart.operators.frames import broadcast_if_small, union_all
 from marketmart.scratch import materialize
 
 
@@ -23,7 +23,7 @@ def frequent_itemsets(members: DataFrame, min_baskets: int, max_size: int) -> Da
     )
     # Only frequent items are gathered, which bounds a basket; equal baskets become one row.
     baskets = (
-        members.join(singles, "item", "semi")
+        members.join(broadcast_if_small(singles), "item", "semi")
         .groupBy("basket")
         .agg(F.sort_array(F.collect_list("item")).alias("items"))
         .where(F.size("items") > 1)
@@ -40,7 +40,7 @@ def frequent_itemsets(members: DataFrame, min_baskets: int, max_size: int) -> Da
         grown = _grow(prefixes)
         counts = grown.groupBy("itemset").agg(F.sum("baskets").alias("baskets"))
         levels.append(materialize(counts.where(is_frequent), "itemsets"))
-        prefixes = grown.join(levels[-1].select("itemset"), "itemset", "semi")
+        prefixes = grown.join(broadcast_if_small(levels[-1]).select("itemset"), "itemset", "semi")
     return union_all(levels)
 
 

@@ -23,8 +23,7 @@ def repeated_pairs(members: DataFrame, ordinary_size: int = ORDINARY_BASKET_SIZE
         members: Distinct, non-null rows of ``basket`` and ``item``. They are read several times.
         ordinary_size: Affects only how the work is done, never the result.
     """
-    sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
-    large = materialize(sizes.where(F.col("size") > ordinary_size), "large-baskets")
+    large = _baskets_above(members, ordinary_size)
     if large.isEmpty():
         return _count_listed_pairs(members.withColumn("chunks", F.lit(1))).where("baskets >= 2")
 
@@ -32,16 +31,18 @@ def repeated_pairs(members: DataFrame, ordinary_size: int = ORDINARY_BASKET_SIZE
     largest = first_per_group(large_members, ["item"], [F.desc("size"), F.desc("basket")])
     set_aside = materialize(largest, "set-aside")
     listed = members.join(set_aside, ["basket", "item"], "anti")
-    chunks = (
-        listed.join(large, "basket", "semi")
-        .groupBy("basket")
-        .agg(F.ceil(F.count("*") / ordinary_size).alias("chunks"))
-    )
-    chunked = listed.join(materialize(chunks, "chunks"), "basket", "left").fillna({"chunks": 1})
+    chunks = F.coalesce(F.ceil(F.col("size") / ordinary_size), F.lit(1))
+    still_large = _baskets_above(listed, ordinary_size)
+    chunked = listed.join(still_large, "basket", "left").withColumn("chunks", chunks)
     pairs = _add_set_aside_basket(_count_listed_pairs(chunked), set_aside, large_members)
     return pairs.where("baskets >= 2")
 
 
+def _baskets_above(members: DataFrame, size: int) -> DataFrame:
+    sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
+    return materialize(sizes.where(F.col("size") > size), "large-baskets")
+
+
 def _count_listed_pairs(members: DataFrame) -> DataFrame:
     """Count pairs tile by tile. A basket is cut into ``chunks``, and a tile pairs two of them.
 
