@@ -1,4 +1,4 @@
-"""What the incremental jobs must arrive at, in DuckDB SQL: the result of starting afresh."""
+"""What the incremental jobs must arrive at, in DuckDB SQL."""
 
 from marketmart.schema.base import MARKET_ORDERS
 from marketmart.star.queries_sql import FACT_ORDER, LINE_FACT_ROWS, ORDER_FACT_ROWS

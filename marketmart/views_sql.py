@@ -51,7 +51,10 @@ NEWEST_REVIEW = """review_answer_timestamp DESC NULLS LAST, review_creation_date
 
 
 def with_views(orders: str = "market_orders") -> str:
-    """A ``WITH`` clause of shared views, over the given relation of orders."""
+    """A ``WITH`` clause of shared views, over the given relation of orders.
+
+    The calendar's ``span`` covers the loaded orders too, since a merge never takes a day away.
+    """
     return f"""
 WITH RECURSIVE
 dated_orders AS (
@@ -93,11 +96,11 @@ order_facts AS (
     FROM kept_orders LEFT JOIN line_sums USING (order_id) LEFT JOIN payment_sums USING (order_id)
     LEFT JOIN order_review USING (order_id)),
 span AS (
-    SELECT min(purchase_day) AS min_date,
+    SELECT CAST(min(order_purchase_timestamp) AS DATE) AS min_date,
         CAST(max(list_max([order_purchase_timestamp, order_approved_at,
             order_delivered_carrier_date, order_delivered_customer_date,
             order_estimated_delivery_date])) AS DATE) AS max_date
-    FROM dated_orders)
+    FROM (FROM market_orders UNION ALL BY NAME FROM {orders}))
 """
 
 

@@ -74,6 +74,13 @@ def test_a_growing_calendar_resolves_the_dates_of_unchanged_orders(spark, tmp_pa
     assert as_text(calendar) == ["728 2018-01-05 2020-01-02"]
 
 
+def test_the_calendar_keeps_days_that_no_order_needs_any_more(spark, tmp_path):
+    feed = [update(1, "03-01", "o3", "c2", "canceled", "01-25 08:00")]
+    warehouse = warehouse_of(spark, write_tables(tmp_path, shop_tables()))
+    apply_order_updates(warehouse, frame(spark, "order_updates", feed))
+    assert as_text(warehouse["d_date"].agg(F.count("*"), F.max("date"))) == ["42 2018-02-15"]
+
+
 def test_new_members_get_the_next_keys(spark, rough):
     customers, star = Warehouse(spark, rough)["customers"], Warehouse(spark)
     add_members(star, D_CUSTOMER, customers.where(F.lit(False)))
