@@ -15,6 +15,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketmart.llm.bloom import CELLS, BloomFilter
 from marketmart.llm.documents import row_key, whole_row
 from marketmart.scratch import materialize
 
@@ -42,7 +43,7 @@ class OverlapRule:
     min_matches: int = 13
     min_item_words: int = 8
     masks: tuple[str, ...] = ("1110111", "110100000111")
-    filter_cells: int = 2**20
+    filter_cells: int = CELLS
 
     @property
     def reach(self) -> int:
@@ -73,9 +74,12 @@ def find_contamination(
 def decontaminate(
     documents: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()
 ) -> DataFrame:
-    """The documents in which :func:`find_contamination` finds nothing."""
+    """The documents in which :func:`find_contamination` finds nothing; only suspects are shuffled."""
     rows = documents.select(row_key("text"), whole_row())
-    return rows.join(_overlaps(documents, benchmark, rule), "key", "left_anti").select("row.*")
+    overlaps = _overlaps(documents, benchmark, rule)
+    suspects = BloomFilter(overlaps, "key", rule.filter_cells)
+    cleared = suspects.possible_members(rows).join(overlaps, "key", "left_anti")
+    return suspects.others(rows).unionByName(cleared).select("row.*")
 
 
 def _overlaps(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
@@ -88,7 +92,8 @@ def _overlaps(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule) ->
     )
     corpus = _seeds(documents.select(row_key("text"), "text"), _CORPUS_PADDING, rule)
     found = (
-        _likely_hits(corpus, items, rule.filter_cells)
+        BloomFilter(items, "seed", rule.filter_cells)
+        .possible_members(corpus)
         .join(items, "seed")
         .withColumn("matched", _best_window(F.col("context"), F.col("item_context"), rule))
         .where(F.col("matched") >= F.col("needed"))
@@ -131,20 +136,6 @@ def _word_hash(word: Column) -> Column:
     return F.xxhash64(word)
 
 
-def _likely_hits(corpus: DataFrame, items: DataFrame, cells: int) -> DataFrame:
-    """The corpus rows whose seed may be an item's: each seed sets three bits of one filter cell."""
-    cell = F.pmod("seed", F.lit(cells))
-    one = F.lit(1).cast("long")
-    places = (F.shiftrightunsigned("seed", shift).bitwiseAND(63) for shift in (46, 52, 58))
-    bits = reduce(
-        lambda left, right: left.bitwiseOR(right),
-        (F.call_function("shiftleft", one, place.cast("int")) for place in places),
-    )
-    bloom = items.groupBy(cell.alias("cell")).agg(F.bit_or(bits).alias("bits"))
-    all_set = (cell == F.col("cell")) & (F.bitwise_not("bits").bitwiseAND(bits) == 0)
-    return corpus.join(F.broadcast(bloom), all_set, "left_semi")
-
-
 def _best_window(context: Column, item_context: Column, rule: OverlapRule) -> Column:
     """The most equal words in any window that begins within reach before the seed."""
 
