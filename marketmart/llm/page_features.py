@@ -34,6 +34,8 @@ _BOILERPLATE_PHRASES = re.compile(
     r"©|copyright|rights reserved|cookie|privacy|advertis|sponsored|subscribe|newsletter|sign up"
     r"|log ?in|read more|share this|\b(?:wrote|says|said):|\brepl(?:y|ies)\b|\bcomments?\b"
 )
+# Classes such as "has-sidebar" or "category-social" do not say what the element itself is.
+_MODIFIERS = re.compile(r"\b(?:has|with|no|tag|category)-\S+")
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _CUE_BITS = {kind: 1 << bit for bit, kind in enumerate(CUE_WORDS)}
 _CUE_OF = {word: _CUE_BITS[kind] for kind, words in CUE_WORDS.items() for word in words.split()}
@@ -83,7 +85,7 @@ def _facts(node: Node, page: Page) -> tuple[int, ...]:
 @lru_cache(maxsize=4096)
 def _cues_and_name(tag: str, names: str) -> tuple[int, int]:
     cues = 0 if tag == "body" else _CUE_OF.get(tag, 0)
-    for word in map(str.lower, _NAME_PARTS.findall(names)):
+    for word in map(str.lower, _NAME_PARTS.findall(_MODIFIERS.sub("", names))):
         cues |= _CUE_OF.get(word, 0) | _CUE_OF.get(word.removesuffix("s"), 0)
     return cues, zlib.crc32(names.encode())
 
@@ -97,7 +99,7 @@ def _describe(facts: np.ndarray, forest: Forest, roots: np.ndarray) -> list[np.n
     share = chars / np.maximum(chars[roots], 1)
     is_h1, is_main, is_article = (tags == _TAG_NUMBERS[tag] for tag in ("h1", "main", "article"))
 
-    # A class such as "has-sidebar", or a form, around the whole page says nothing about its parts.
+    # A class such as "sidebar-left", or a form, around the whole page says nothing about its parts.
     wraps_page = (share > 0.98) | ((share > 0.5) & (forest.subtree_sums(is_h1 | is_main) > 0))
     cues = np.where(wraps_page, facts["cues"] & _CUE_BITS["article"], facts["cues"])
     inherited = forest.inherited(cues)
@@ -106,15 +108,17 @@ def _describe(facts: np.ndarray, forest: Forest, roots: np.ndarray) -> list[np.n
     in_header = inherited & _CUE_BITS["header"] != 0
     prose = forest.subtree_sums((facts["chars"] - facts["links"]) * ~off_topic)
     prose_share = prose / np.maximum(prose[roots], 1)
-    in_core = forest.inherited(_core(forest, prose_share, forest.subtree_sums(is_leaf)))
-    headlines = np.cumsum(is_h1 & ~off_topic & (links < chars / 2))
-    after_headline = np.where(
-        forest.subtree_sums(np.diff(headlines, prepend=0))[roots] > 0, headlines > headlines[roots], 2
-    )
+    has_blocks = forest.subtree_sums(is_leaf & ~off_topic) > 1
+    in_core = _under_innermost(forest, has_blocks & (prose_share > 0.6))
+    is_headline = is_h1 & ~is_leaf & ~off_topic & (links < chars / 2)
+    headlines = forest.subtree_sums(is_headline)
+    beside_headline = _under_innermost(forest, has_blocks & (headlines > 0) & ~in_header)
+    headlines_so_far = np.cumsum(is_headline)
+    after_headline = np.where(headlines[roots] > 0, headlines_so_far > headlines_so_far[roots], 2)
 
     link_level = np.digitize(links / np.maximum(chars, 1), [0.01, 0.2, 0.5, 0.8])
     length_level = np.digitize(chars, [10, 25, 60, 150, 400, 1500])
-    place = in_core + 2 * after_headline
+    place = in_core + 2 * beside_headline + 4 * after_headline
     return [
         tags,
         tags * 2 + in_header,
@@ -124,9 +128,11 @@ def _describe(facts: np.ndarray, forest: Forest, roots: np.ndarray) -> list[np.n
         (cues & _OFF_TOPIC != 0) + off_topic.astype(int),
         off_topic + 2 * in_article + 4 * in_header,
         off_topic + 2 * place,
+        beside_headline,
+        in_article + 2 * (forest.subtree_sums(is_article & ~off_topic)[roots] > 0),
         length_level,
         link_level,
-        link_level * 8 + place,
+        link_level * 16 + place,
         np.digitize(stops / np.maximum(chars, 1), [0.001, 0.01]),
         np.digitize(prose_share, [0.001, 0.05, 0.3, 0.7]),
         np.digitize(prose / np.maximum(chars - links, 1), [0.001, 0.999]),
@@ -135,9 +141,8 @@ def _describe(facts: np.ndarray, forest: Forest, roots: np.ndarray) -> list[np.n
     ]
 
 
-def _core(forest: Forest, prose_share: np.ndarray, leaves: np.ndarray) -> np.ndarray:
-    """Marks the innermost element of each page that has several blocks and most of the prose."""
-    holds_most = (prose_share > 0.6) & (leaves > 1)
-    core = holds_most.copy()
-    core[forest.parents[holds_most & (forest.depths > 0)]] = False
-    return core
+def _under_innermost(forest: Forest, marked: np.ndarray) -> np.ndarray:
+    """Whether each node is within a marked element that has no marked child."""
+    innermost = marked.copy()
+    innermost[forest.parents[marked & (forest.depths > 0)]] = False
+    return forest.inherited(innermost)
