@@ -66,8 +66,8 @@ def document_views(documents: DataFrame) -> DataFrame:
     pages = documents.select(
         F.col("doc_id").cast("long"),
         "text",
-        F.pmod(F.xxhash64("source"), F.lit(_HOST_SLOTS)).alias("host"),
-        F.pmod(F.xxhash64("lang"), F.lit(_LANGUAGE_SLOTS)).alias("language"),
+        F.xxhash64("source").alias("host"),
+        F.xxhash64("lang").alias("language"),
     )
     schema = "doc_id long, content binary, metadata binary"
     return materialize(map_batches(pages, describe, schema), "quality-views")
@@ -122,7 +122,13 @@ def _metadata(pages: pa.RecordBatch, texts: pa.Array, n_words: np.ndarray) -> li
         "compressed_share": compressed / np.maximum(n_bytes, 1),
     }
     return [
-        np.eye(_HOST_SLOTS)[pages["host"].to_numpy()],
-        np.eye(_LANGUAGE_SLOTS)[pages["language"].to_numpy()],
+        _code(pages["host"], _HOST_SLOTS),
+        _code(pages["language"], _LANGUAGE_SLOTS),
         *(measures[name][:, None] > steps for name, steps in _STEPS.items()),
     ]
+
+
+def _code(hashes: pa.Array, n_slots: int) -> np.ndarray:
+    """The bits of each hash as a unit vector; those of different values are nearly orthogonal."""
+    bits = hashes.to_numpy()[:, None] >> np.arange(n_slots) & 1
+    return (2 * bits - 1) / np.sqrt(n_slots)
