@@ -56,11 +56,14 @@ def judge_documents(documents: DataFrame, limits: QualityLimits = QualityLimits(
 
 def apply_quality_rules(documents: DataFrame, limits: QualityLimits = QualityLimits()) -> DataFrame:
     """The documents that :func:`judge_documents` keeps, without their frequent lines."""
-    lines_left = F.filter(
-        F.split("row.text", "\n"), lambda _, number: ~F.array_contains("removed_lines", number)
+    numbers_left = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed_lines")
+    lines_left = F.transform(numbers_left, lambda number: F.get("lines", number))
+    cleaned = (
+        _verdicts(documents, limits)
+        .where("kept")
+        .withColumn("lines", F.split("row.text", "\n"))
+        .select("row", F.array_join(lines_left, "\n").alias("cleaned"))
     )
-    cleaned = _verdicts(documents, limits).where("kept")
-    cleaned = cleaned.select("row", F.array_join(lines_left, "\n").alias("cleaned"))
     return with_text(cleaned, F.col("cleaned"))
 
 
