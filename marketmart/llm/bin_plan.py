@@ -94,7 +94,7 @@ def _dominant_set(size: int, counts: np.ndarray) -> tuple[int, ...] | None:
 def best_fit_decreasing(counts: np.ndarray, first_bin: int = 0) -> Iterator[Run]:
     """Put each item, largest first, into the fullest bin that has room for it."""
     capacity = len(counts) - 1
-    # Consecutive bins with equal contents as (room, first bin, number); at first, enough empty ones.
+    # Consecutive bins with equal contents as (room, first bin, number). At first all are empty.
     groups = [(capacity, first_bin, int(counts.sum()))]
     for size in np.flatnonzero(counts)[::-1].tolist():
         waiting = int(counts[size])

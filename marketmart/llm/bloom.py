@@ -13,7 +13,7 @@ CELLS = 2**20
 
 
 class BloomFilter:
-    """The values of the column ``key`` in ``members``. Each sets three of the 64 bits of one cell."""
+    """The values of the column ``key`` in ``members``. Each sets three of one cell's 64 bits."""
 
     def __init__(self, members: DataFrame, key: str, cells: int = CELLS):
         hashed = F.xxhash64(key)

@@ -55,7 +55,9 @@ class QualityModel:
     labels_given: Mapping[str, int]
 
 
-def co_train(views: DataFrame, labels: DataFrame, settings: CoTraining = CoTraining()) -> QualityModel:
+def co_train(
+    views: DataFrame, labels: DataFrame, settings: CoTraining = CoTraining()
+) -> QualityModel:
     """Fit on stored ``document_views`` and rows of (doc_id, label), where 1 means good.
 
     Without any label, the model scores everything 0.5.
@@ -109,7 +111,10 @@ def _fit_views(examples: Mapping[str, pa.Table], penalty: float) -> dict[str, Lo
 
 
 def _confident(
-    unlabelled: DataFrame, classifiers: Mapping[str, Logistic], good_share: float, settings: CoTraining
+    unlabelled: DataFrame,
+    classifiers: Mapping[str, Logistic],
+    good_share: float,
+    settings: CoTraining,
 ) -> pa.Table:
     """For each ``teacher`` and ``label``, a random few of all the documents that it is sure of."""
     prepare_workers(unlabelled.sparkSession)

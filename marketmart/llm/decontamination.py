@@ -74,7 +74,7 @@ def find_contamination(
 def decontaminate(
     documents: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()
 ) -> DataFrame:
-    """The documents in which :func:`find_contamination` finds nothing; only suspects are shuffled."""
+    """The documents that :func:`find_contamination` clears. Only suspects are shuffled."""
     rows = documents.select(row_key("text"), whole_row())
     overlaps = _overlaps(documents, benchmark, rule)
     suspects = BloomFilter(overlaps, "key", rule.filter_cells)

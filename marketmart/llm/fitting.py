@@ -44,7 +44,9 @@ class Logistic:
     bias: float
 
     @classmethod
-    def fit(cls, features: np.ndarray, labels: np.ndarray, penalty: float, prior: float = 0) -> Self:
+    def fit(
+        cls, features: np.ndarray, labels: np.ndarray, penalty: float, prior: float = 0
+    ) -> Self:
         """Fit by Newton's method, pulling each weight towards ``prior``; no rows give the prior."""
         rows = np.column_stack([features, np.ones(len(features))])
         centre = np.append(np.full(features.shape[1], prior, float), 0)

@@ -44,7 +44,7 @@ def train_content_model(labelled_pages: DataFrame, max_pages: int = 500) -> Tree
 
 
 def score_blocks(pages: DataFrame, model: TreeCrf) -> DataFrame:
-    """Each ``page_id`` and ``url`` with all its ``blocks``: their ``text`` and content ``marginal``."""
+    """Each ``page_id`` and ``url`` with the ``text`` and content ``marginal`` of all ``blocks``."""
     shared = pages.sparkSession.sparkContext.broadcast(model)
 
     def score(htmls: pa.Array) -> pa.Array:
@@ -55,7 +55,7 @@ def score_blocks(pages: DataFrame, model: TreeCrf) -> DataFrame:
 
 
 def extract_main_text(pages: DataFrame, model: TreeCrf, threshold: float = 0.5) -> DataFrame:
-    """Each ``page_id`` and ``url`` with its main ``text``, and the code points there as ``n_chars``.
+    """Each ``page_id`` and ``url`` with its main ``text`` and that text's ``n_chars``.
 
     The text joins the blocks above ``threshold`` in page order. It is empty if there are none, as
     for a null ``html``.
@@ -74,7 +74,8 @@ def _scored_blocks(htmls: pa.Array, model: TreeCrf) -> pa.Array:
     texts = [node.text for node in batch.nodes]
     is_leaf = np.fromiter(map(bool, texts), bool)
     # A block is never mixed.
-    chances = marginals[is_leaf, CONTENT] / marginals[is_leaf][:, [BOILERPLATE, CONTENT]].sum(axis=1)
+    content, other = marginals[is_leaf, CONTENT], marginals[is_leaf, BOILERPLATE]
+    chances = content / np.maximum(content + other, np.finfo(float).tiny)
     leaf_texts = pa.array(compress(texts, texts), pa.string())
     blocks = pa.StructArray.from_arrays([leaf_texts, chances], fields=list(_BLOCK))
     leaves_before = np.append(0, np.cumsum(is_leaf))[batch.offsets]

@@ -21,7 +21,7 @@ from marketmart.llm.workers import map_batches, text_slices
 from marketmart.operators.running import running_sums
 from marketmart.scratch import materialize
 
-# The pieces of one length are ranked in this many hash slices, so a common length fills no one task.
+# The pieces of one length are ranked in this many hash slices, which spreads a common length.
 RANK_SLICES = 1024
 
 

@@ -68,7 +68,7 @@ class PageBatch:
 
 
 _FACTS = np.dtype(
-    [(name, np.int64) for name in "parent depth tag cues name chars links stops phrase title".split()]
+    [(name, int) for name in "parent depth tag cues name chars links stops phrase title".split()]
 )
 
 

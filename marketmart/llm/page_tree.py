@@ -6,9 +6,9 @@ from html.parser import HTMLParser
 
 # Elements that break the flow of text. All others, and their attributes, are mere markup.
 BLOCKS = tuple(
-    """html body main article section div p h1 h2 h3 h4 h5 h6 hgroup header footer nav aside ul ol li
-    dl dt dd table caption thead tbody tfoot tr td th blockquote pre figure figcaption form fieldset
-    legend address center details summary dialog menu""".split()
+    """html body main article section div p h1 h2 h3 h4 h5 h6 hgroup header footer nav aside ul ol
+    li dl dt dd table caption thead tbody tfoot tr td th blockquote pre figure figcaption form
+    fieldset legend address center details summary dialog menu""".split()
 )
 # Elements whose text is no part of what a page says.
 UNREAD = frozenset(
@@ -122,7 +122,8 @@ class _TreeBuilder(HTMLParser):
     def _end_text(self) -> None:
         if text := " ".join("".join(self._pending).split()):
             parent, links = self._open[-1], min(self._link_chars, len(text))
-            self.nodes.append(Node(parent, len(self._open), self.nodes[parent].tag, "", text, links))
+            tag = self.nodes[parent].tag
+            self.nodes.append(Node(parent, len(self._open), tag, text=text, link_chars=links))
         self._pending, self._link_chars = [], 0
 
 

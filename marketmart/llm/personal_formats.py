@@ -37,7 +37,9 @@ def _permuted_digits(digits: str, permutation: KeyedPermutation, tweak: str) ->
     return str(permutation.number(int(digits), 10 ** len(digits), tweak)).zfill(len(digits))
 
 
-def _permuted_choices(values: list, choices: list, permutation: KeyedPermutation, tweak: str) -> list:
+def _permuted_choices(
+    values: list, choices: list, permutation: KeyedPermutation, tweak: str
+) -> list:
     """Permute values jointly, each within its own sequence of choices."""
     places = [options.index(value) for value, options in zip(values, choices)]
     places = permutation.places(places, [len(options) for options in choices], tweak)
@@ -75,7 +77,8 @@ def _phone(value: str, permutation: KeyedPermutation) -> str | None:
     """Changes at most the last ten digits, so a number is the same with and without its +1."""
     digits = _digits(value)
     kept = max(len(digits) - 10, value.startswith("+"))
-    return _with_digits(value, digits[:kept] + _permuted_digits(digits[kept:], permutation, "phone"))
+    changed = _permuted_digits(digits[kept:], permutation, "phone")
+    return _with_digits(value, digits[:kept] + changed)
 
 
 def _social_security(value: str, permutation: KeyedPermutation) -> str | None:

@@ -96,7 +96,7 @@ def _content(texts: pa.Array, words: Words) -> list[np.ndarray]:
     n_words = np.maximum(words.counts, 1)
     stutters = (np.diff(words.codes, prepend=-1) == 0) & (np.diff(words.owners, prepend=-1) == 0)
     return [
-        _root_shares((words.hashes() % np.uint64(_WORD_SLOTS)).astype(int), words.counts, _WORD_SLOTS),
+        _root_shares(words.hashes().view(np.int64) % _WORD_SLOTS, words.counts, _WORD_SLOTS),
         _root_shares(previous[:-1] * _KINDS + kinds, np.diff(offsets), _KINDS**2),
         words.distinct().counts / n_words,
         words.per_text(stutters) / n_words,

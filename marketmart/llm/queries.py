@@ -52,7 +52,7 @@ def training_pieces(documents: DataFrame) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's word statistics, and whether it survives the loss of its host's stock lines."""
+    """Each document's word statistics, and whether it survives losing its host's stock lines."""
     return judge_documents(read_table(spark, folder, "documents"))
 
 

@@ -46,15 +46,17 @@ class SubwordBags:
         numbers[buckets] = np.arange(len(buckets))
         kept = np.flatnonzero((numbers >= 0)[self.subwords])
         words = self.words
-        matters = (np.bincount(self.subword_words[kept], None, len(words.vocabulary)) > 0)[words.codes]
+        has_kept = np.bincount(self.subword_words[kept], minlength=len(words.vocabulary)) > 0
+        matters = has_kept[words.codes]
         counts = words.per_text(matters)
         fewer = Words(words.vocabulary, words.codes[matters], words.owners[matters], counts)
         return type(self)(fewer, self.subword_words[kept], numbers[self.subwords[kept]])
 
     def sums(self, values: np.ndarray) -> np.ndarray:
         """Each text's sum of the ``values`` of its subwords' buckets."""
-        per_word = np.bincount(self.subword_words, values[self.subwords], len(self.words.vocabulary))
-        return np.bincount(self.words.owners, per_word[self.words.codes], len(self.words.counts))
+        words = self.words
+        per_word = np.bincount(self.subword_words, values[self.subwords], len(words.vocabulary))
+        return np.bincount(words.owners, per_word[words.codes], len(words.counts))
 
     def spread(self, values: np.ndarray, buckets: int) -> np.ndarray:
         """The transpose of :meth:`sums`: each bucket's sum of the ``values`` of its texts."""

@@ -1,7 +1,7 @@
 """A corpus as one stream of token ids in order of ``doc_id``, stored in bit-packed shards.
 
-Tasks write their shards (see :mod:`marketmart.llm.token_shard`) straight to the target folder, under
-names that are unique to the attempt. Only the shards of committed tasks enter the folder's
+Tasks write their shards (see :mod:`marketmart.llm.token_shard`) straight to the target folder,
+under names that are unique to the attempt. Only the shards of committed tasks enter the folder's
 manifest, and readers go by the manifest, so what a lost executor left behind is never read.
 """
 

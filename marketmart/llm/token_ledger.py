@@ -20,7 +20,9 @@ GROUP = ("source", "lang", "tokenizer")
 TOTALS_SCHEMA = "source string, lang string, tokenizer string, documents long, tokens long"
 
 
-def count_tokens(documents: DataFrame, tokenizer_path: str, version: str | None = None) -> DataFrame:
+def count_tokens(
+    documents: DataFrame, tokenizer_path: str, version: str | None = None
+) -> DataFrame:
     """Each ``doc_id`` with its group and ``n_tokens``. The version defaults to the file's name."""
     return documents.select(
         "doc_id",
@@ -65,7 +67,7 @@ class _Commit(NamedTuple):
 class TokenLedger:
     """The totals in a folder, for one writer at a time and any number of readers.
 
-    A batch writes new totals beside the old ones, and then commits by creating one empty file, whose
+    A batch writes new totals beside the old ones, and commits by creating one empty file, whose
     name ties the batch id to them. A stop before that leaves the ledger as it was; after that, the
     batch id is known and a repeat is ignored. ``commit`` can serve as a stream's ``foreachBatch``.
     """

@@ -48,7 +48,7 @@ class Training:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The ``vectors`` of the ``buckets`` that have one, and the softmax's ``weights`` and ``bias``."""
+    """The ``vectors`` of the ``buckets`` that have one, and the softmax layer."""
 
     buckets: np.ndarray
     vectors: np.ndarray

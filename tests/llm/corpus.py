@@ -31,7 +31,8 @@ CLASHING_NAMES = (
 
 def prose(seed: int | str, n_words: int = 60) -> str:
     draw = random.Random(seed)
-    words = ("".join(draw.choices("abcdefghiklmnoprstué", k=draw.randint(2, 8))) for _ in range(n_words))
+    letters = (draw.choices("abcdefghiklmnoprstué", k=draw.randint(2, 8)) for _ in range(n_words))
+    words = map("".join, letters)
     return " ".join(words)
 
 

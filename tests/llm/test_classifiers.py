@@ -37,7 +37,7 @@ def test_held_out_accuracy(spark, query, column, rare_label, least_f1):
     scored = query(spark, sample_folder("sf0.1")).collect()
     assert len(scored) == len(sample_rows("documents", "sf0.1"))
     assert all(row.held_out == is_held_out(row.doc_id) for row in scored)
-    tested = [(row.score, truth[row.doc_id]) for row in scored if row.held_out and row.doc_id in truth]
+    tested = [(r.score, truth[r.doc_id]) for r in scored if r.held_out and r.doc_id in truth]
     scores, actual = np.array(tested).T
     flagged, rare = (scores >= 0.5) == rare_label, actual == rare_label
     assert 2 * (flagged & rare).sum() / (flagged.sum() + rare.sum()) > least_f1
@@ -61,7 +61,9 @@ def test_unusable_labels_are_left_out(spark):
     assert_same_rows(rows_of(cleaned), [(1, 0), (2, 1), (5, 1), (6, 0), (99, 1)])
 
 
-@pytest.mark.parametrize(("rows", "known"), [(ODD_ROWS, ODD_LABELS), (ODD_ROWS, []), ([], ODD_LABELS)])
+@pytest.mark.parametrize(
+    ("rows", "known"), [(ODD_ROWS, ODD_LABELS), (ODD_ROWS, []), ([], ODD_LABELS)]
+)
 def test_every_odd_row_gets_a_score(spark, rows, known):
     given, views = documents(spark, rows), document_views(documents(spark, rows))
     toxicity = score_toxicity(given, train_toxicity_model(given, labels(spark, known))).collect()
@@ -82,7 +84,8 @@ def test_a_bag_has_each_word_and_its_ngrams_once():
 def test_unseen_misspellings_are_toxic():
     draw, insults = random.Random(2), ["nincompoop", "dunderhead", "blockhead"]
     toxic = np.arange(600) % 4 == 0
-    texts = [with_words(prose(n), {9: draw.choice(insults)} if toxic[n] else {}) for n in range(600)]
+    changes = [{9: draw.choice(insults)} if is_toxic else {} for is_toxic in toxic]
+    texts = [with_words(prose(n), change) for n, change in enumerate(changes)]
     model = ToxicityModel.fit(pa.array(texts), toxic.astype(int))
     misspelt = ["nincompooop", "dunderheads", "blokhead", "NINKOMPOOP!!", "dund3rhead"]
     new_texts = [with_words(prose(word, 40), {3: word, 30: misspelt[0]}) for word in misspelt]
@@ -104,7 +107,8 @@ def test_one_view_teaches_the_other_what_no_label_shows(spark):
     rows += [document(n, numbers(n), "spam") for n in range(240, 400)]
     views = document_views(documents(spark, rows))
     known = labels(spark, [(n, int(n < 200)) for n in range(160, 240)])
-    elsewhere = document_views(documents(spark, [document(n, numbers(n), "new") for n in range(20)]))
+    new_host = [document(n, numbers(n), "new") for n in range(20)]
+    elsewhere = document_views(documents(spark, new_host))
 
     alone, together = (co_train(views, known, CoTraining(rounds=rounds)) for rounds in (0, 2))
     assert min(row.content_score for row in score_quality(elsewhere, alone).collect()) > 0.5

@@ -76,6 +76,7 @@ def test_the_sample_leaks_are_found_without_python(spark, monkeypatch):
     result = benchmark_overlaps(spark, sample_folder("sf0.01"))
     items = [row["text"] for row in sample_rows("benchmark")]
     assert {row.doc_id: row.contaminated for row in result.collect()} == {
-        row["doc_id"]: any(item in row["text"] for item in items) for row in sample_rows("documents")
+        row["doc_id"]: any(item in row["text"] for item in items)
+        for row in sample_rows("documents")
     }
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", final_plan(result))

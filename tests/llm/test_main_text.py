@@ -1,4 +1,4 @@
-"""Parsing, inference against enumeration, and extraction on pages that are made up for the tests."""
+"""Parsing, inference against enumeration, and extraction. The pages are made up for the tests."""
 
 import random
 from itertools import product
@@ -99,7 +99,8 @@ def test_unseen_pages_are_extracted_exactly(spark, model):
 def test_odd_pages(spark, model):
     html, text = labelled_page(200)
     rows = [(1, None, None), (2, "", ""), (3, "u", "<script>only"), *[(None, None, html)] * 2]
-    expected = [(1, None, "", 0), (2, "", "", 0), (3, "u", "", 0), *[(None, None, text, len(text))] * 2]
+    expected = [(1, None, "", 0), (2, "", "", 0), (3, "u", "", 0)]
+    expected += [(None, None, text, len(text))] * 2
     assert_same_rows(extracted(spark, model, rows), expected)
     assert extracted(spark, model, [(4, "u", "<div>" * 5000 + html)]) == [(4, "u", text, len(text))]
     assert extracted(spark, model, []) == []

@@ -34,7 +34,8 @@ def instances(count: int, most_items: int):
     draw = random.Random(6)
     for _ in range(count):
         least = draw.choice([1, 5, 8])
-        sizes = [draw.randint(least, draw.choice([14, 30])) for _ in range(draw.randint(1, most_items))]
+        n_items = draw.randint(1, most_items)
+        sizes = [draw.randint(least, draw.choice([14, 30])) for _ in range(n_items)]
         yield np.bincount(sizes, minlength=31)
 
 
@@ -108,7 +109,8 @@ def expected_pieces(rows: list[dict], capacity: int) -> list[tuple]:
 def test_the_sample_fills_as_few_sequences_as_its_tokens_allow(spark, many_partitions):
     placed = packed_pieces(spark, sample_folder("sf0.01")).collect()
     expected = expected_pieces(sample_rows("documents"), 4096)
-    assert_same_rows([row[:5] for row in placed], [(*row[:4], zlib.crc32(row[4])) for row in expected])
+    digests = [(*piece, zlib.crc32(ids)) for *piece, ids in expected]
+    assert_same_rows([row[:5] for row in placed], digests)
     filled = fills(((row.sequence_id, row.offset, row.length) for row in placed), 4096)
     assert len(filled) <= sum(filled) // 4096 + 2
 

@@ -38,7 +38,7 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tables):
 
     assert all(result.dtypes == given.dtypes for result in results[:-1])
     final = [*range(100, 112), 200, 203, None, None, 5, 6, 6, 2**63 - 1]
-    for result, others in ((filtered, [5, 201, 202]), (distinct, [202]), (clean, []), (private, [])):
+    for result, others in zip((filtered, distinct, clean, private), ([5, 201, 202], [202], [], [])):
         assert_same_rows(rows_of(result.select("doc_id")), [(n,) for n in final + others])
     texts = dict(rows_of(private.select("doc_id", "text")))
     assert texts[100] == prose(100)

@@ -31,7 +31,8 @@ VALUES = {
 }
 LOOKALIKES = [
     *["4111111111111112", "0.4111111111111111", "x4111111111111111", "DE88 3704 0044 0532 0130 00"],
-    *["666-05-1120", "192.0.2.256", "1.2.3.4.5", "1983-02-29", "version 2.0.", "12345", "a@b", "+12"],
+    *["666-05-1120", "192.0.2.256", "1.2.3.4.5", "1983-02-29", "version 2.0.", "12345"],
+    *["a@b", "+12"],
 ]
 
 

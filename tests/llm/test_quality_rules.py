@@ -28,7 +28,8 @@ def brute_force(rows: list[dict]) -> list[tuple]:
         words, lines = WORD.findall(text), list(filter(WORD.search, text.split("\n")))
         windows = [tuple(words[at : at + 8]) for at in range(len(words) - 7)]
         seen = Counter(windows)
-        repeats = len({at + n for at, each in enumerate(windows) if seen[each] > 1 for n in range(8)})
+        starts = [at for at, each in enumerate(windows) if seen[each] > 1]
+        repeats = len({at + shift for at in starts for shift in range(8)})
         limit = max(10, 0.005 * len(in_host[host]))
         gone = [line for line in lines if len(with_line[host, normal(line)]) > limit]
         lost = len(WORD.findall(" ".join(gone)))

@@ -15,7 +15,7 @@ from tests.llm.corpus import ODD_ROWS, documents, plain_ids, sample_rows
 from tests.support import assert_same_rows, rows_of, sample_folder
 
 
-@pytest.mark.parametrize(("size", "bits"), [(1, 1), (2, 1), (32_000, 15), (65_536, 16), (65_537, 17)])
+@pytest.mark.parametrize(("size", "bits"), [(1, 1), (2, 1), (32000, 15), (65536, 16), (65537, 17)])
 def test_the_width_is_the_least_that_holds_the_vocabulary(size, bits):
     assert bits_per_id(size) == bits
 

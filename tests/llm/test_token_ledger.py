@@ -22,7 +22,8 @@ def ledger(spark, tmp_path):
 
 
 def counts(spark, rows):
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(COUNTS.names, r)) for r in rows], COUNTS))
+    named = [dict(zip(COUNTS.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, COUNTS))
 
 
 def recount(rows) -> list[tuple]:

@@ -13,7 +13,8 @@ from marketmart.llm.queries import BYTE_VOCABULARY, WORD_VOCABULARY
 from marketmart.llm.tokenizer import Encoder, vocabulary_path
 
 PIECES = [*"  \n\t\r\x1c\x85\xa0 aAsZ'.<=1é×ßΣİ̸́中📦\0", "'ll", "<|endoftext|>", "word"]
-TEXTS = st.lists(st.lists(st.sampled_from(PIECES), max_size=25).map("".join) | st.text(), max_size=5)
+TRICKY_TEXT = st.lists(st.sampled_from(PIECES), max_size=25).map("".join)
+TEXTS = st.lists(TRICKY_TEXT | st.text(), max_size=5)
 
 
 def assert_same_ids(path: str, examples: int) -> None:
