@@ -35,7 +35,9 @@ def ratio(dividend: Column, divisor: Column, places: int) -> Column:
     """
     shift = places + 1
     scaled = dividend.cast("decimal(28,2)") * 10**shift
-    digits = whole_quotient(scaled, F.nullif(divisor, F.lit(0)))
+    divisor = F.nullif(divisor, F.lit(0))
+    # This division leaves no remainder to round. Spark's own ``div`` would wrap around at 64 bits.
+    digits = ((scaled - scaled % divisor) / divisor).cast("decimal(30,0)")
     return F.round(digits * F.lit(Decimal(1).scaleb(-shift)), places).cast(f"decimal(22,{places})")
 
 

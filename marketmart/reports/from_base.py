@@ -8,7 +8,7 @@ from marketmart.functions.orders import purchase_month
 from marketmart.reports import measures
 from marketmart.schema import Tables
 from marketmart.star.bridges import order_category_bridge, order_seller_bridge
-from marketmart.star.rollups import MIXED, order_payment_rollup, with_delivery_metrics
+from marketmart.star.rollups import MIXED, paid_per_order, with_delivery_metrics
 from marketmart.views import (
     categorized_lines,
     customer_orders,
@@ -74,7 +74,7 @@ def cancel_rate(base: Tables) -> DataFrame:
 
 def payment_mix(base: Tables) -> DataFrame:
     """Paid orders and their amounts per payment type. Orders of no known type count as mixed."""
-    orders = order_payment_rollup(base["order_payments"])
+    orders = paid_per_order(base["order_payments"])
     return measures.payment_mix(orders.fillna({"payment_type": MIXED}))
 
 

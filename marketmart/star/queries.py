@@ -86,7 +86,7 @@ def order_item_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def order_payment_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    """Payment count, total and type of each order that has payments."""
+    """Payment count and total, and the number and smallest of the types, of each paid order."""
     return rollups.order_payment_rollup(open_base(spark, folder)["order_payments"])
 
 

@@ -61,10 +61,10 @@ SELECT order_id, lines AS item_count, {money("ifnull(gmv, 0)")} AS gmv_items,
     {money("ifnull(freight, 0)")} AS freight_total
 FROM line_sums"""
 
-ORDER_PAYMENT_ROLLUP = f"""{VIEWS}
-SELECT order_id, payments AS payment_count, {money("paid")} AS payment_total,
-    paid_by AS payment_type
-FROM payment_sums"""
+ORDER_PAYMENT_ROLLUP = f"""
+SELECT order_id, count(*) AS payment_count, {total("payment_value")} AS payment_total,
+    count(DISTINCT payment_type) AS payment_type_count, min(payment_type) AS min_payment_type
+FROM order_payments GROUP BY order_id"""
 
 ORDER_PAYMENT_TYPE = f"""{VIEWS}
 SELECT order_id, ifnull(paid_by, 'not_defined') AS payment_type,

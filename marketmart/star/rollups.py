@@ -30,6 +30,20 @@ def order_item_rollup(lines: DataFrame) -> DataFrame:
 
 
 def order_payment_rollup(payments: DataFrame) -> DataFrame:
+    """One row per order that has payments, with their number and total, 0 if none has a value.
+
+    ``payment_type_count`` and ``min_payment_type`` are the number and the least of their distinct
+    types, nulls aside.
+    """
+    return payments.groupBy("order_id").agg(
+        F.count("*").alias("payment_count"),
+        money_total("payment_value").alias("payment_total"),
+        F.count_distinct("payment_type").alias("payment_type_count"),
+        F.min("payment_type").alias("min_payment_type"),
+    )
+
+
+def paid_per_order(payments: DataFrame) -> DataFrame:
     """``payment_count``, ``payment_total`` and ``payment_type`` of each order that has payments.
 
     The type is the order's only one, or ``mixed``. It is null if no payment has a type, as is the
@@ -55,8 +69,8 @@ def with_line_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def with_payment_totals(orders: DataFrame, payments: DataFrame) -> DataFrame:
-    """Add the :func:`order_payment_rollup` to each order, with 0 and ``not_defined`` for nulls."""
-    return orders.join(order_payment_rollup(payments), "order_id", "left").withColumns(
+    """Add the :func:`paid_per_order` to each order, with 0 and ``not_defined`` for nulls."""
+    return orders.join(paid_per_order(payments), "order_id", "left").withColumns(
         {
             "payment_count": F.coalesce("payment_count", F.lit(0)),
             "payment_total": money_or_zero("payment_total"),

@@ -38,6 +38,11 @@ def test_ratio_rounds_exactly_once(spark, places):
     assert quotients == [rounded_half_away(Fraction(a, b), places) for a, b in cents]
 
 
+def test_a_ratio_beyond_64_bits_does_not_wrap_around(spark):
+    quotient = ratio(F.lit(Decimal(10**12)), F.lit(Decimal("0.01")), 4)
+    assert value_of(spark, quotient) == 10**14
+
+
 def test_ratio_over_zero_is_null(spark):
     assert value_of(spark, ratio(F.lit(1), F.lit(0), 2)) is None
 
