@@ -5,17 +5,25 @@ from pyspark.sql import functions as F
 
 
 def folded(text: str) -> Column:
-    """The text in Unicode form NFC and lower case, so that equal words are spelled equally.
+    """The text in Unicode form NFC and lower case, so that equal words are spelled equally."""
+    return F.lower(_normalized(F.col(text), "compose"))
 
-    Spark has no normalising function, but it ships ICU for its collations; calling that keeps the
-    text inside the JVM. Spark allows such calls only in projections and filters.
-    """
-    composed = F.reflect(
-        F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), F.col(text), F.lit(False)
-    )
-    return F.when(F.col(text).isNotNull(), F.lower(composed))
+
+def without_accents(text: Column) -> Column:
+    """The text in Unicode form NFD, without its combining marks."""
+    return F.regexp_replace(_normalized(text, "decompose"), r"\p{M}+", "")
 
 
 def words(text: Column | str, min_letters: int = 1) -> Column:
     """The maximal runs of at least ``min_letters`` Unicode letters, in order."""
     return F.regexp_extract_all(text, F.lit(rf"\p{{L}}{{{min_letters},}}+"), 0)
+
+
+def _normalized(text: Column, method: str) -> Column:
+    """Spark has no normalising function, but it ships ICU for its collations.
+
+    Calling that keeps the text inside the JVM, and ASCII text needs no call at all. Spark allows
+    such calls only in projections and filters.
+    """
+    normal = F.reflect(F.lit("com.ibm.icu.text.Normalizer"), F.lit(method), text, F.lit(False))
+    return F.when(F.octet_length(text) > F.length(text), normal).otherwise(text)

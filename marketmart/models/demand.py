@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketmart.functions.orders import has_purchase_time, purchase_day
@@ -11,16 +11,18 @@ from marketmart.views import categorized_lines
 
 CUTOFF = date(2024, 7, 1)
 
-# The trend is fitted to at most this many past weeks, and is flat with fewer than the minimum.
-MAX_HISTORY_WEEKS = 52
-MIN_TREND_WEEKS = 13
+# A week counts half as much as the one this many weeks after it.
+HALF_LIFE_WEEKS = 26
+# A ridge penalty on the slope. It halves the trend of some 12 weeks, and barely touches a year's.
+SLOPE_PENALTY = 120
 
 
 def category_demand_forecast(base: Tables, cutoff: date = CUTOFF, weeks: int = 8) -> DataFrame:
     """Forecast and actual units of each category in the ``weeks`` weeks that start at ``cutoff``.
 
-    The forecast extends the least-squares line through the category's past weeks, counting a week
-    without sales as 0 once the category has begun to sell. Week 0 is the first one forecast.
+    The forecast extends a weighted least-squares line through all the category's past weeks,
+    counting a week without sales as 0 once the category has begun to sell. Week 0 is the first one
+    forecast.
     """
     week, units = F.col("week"), F.col("units")
     weekly = (
@@ -31,29 +33,40 @@ def category_demand_forecast(base: Tables, cutoff: date = CUTOFF, weeks: int = 8
         .groupBy("category", F.floor(F.datediff(purchase_day(), F.lit(cutoff)) / 7).alias("week"))
         .agg(F.sum(units).alias("units"))
     )
-    past_units = F.when(week.between(-MAX_HISTORY_WEEKS, -1), units).otherwise(0)
+    past_units = F.when(week < 0, units * _weight(week))
     actuals = (F.sum(F.when(week == ahead, units).otherwise(0)) for ahead in range(weeks))
-    categories = weekly.groupBy("category").agg(
-        F.least(-F.min(week), F.lit(MAX_HISTORY_WEEKS)).alias("history"),
-        F.sum(past_units).alias("total"),
-        F.sum(past_units * week).alias("moment"),
-        F.array(*actuals).alias("actuals"),
+    categories = (
+        weekly.groupBy("category")
+        .agg(
+            F.min(week).alias("first_week"),
+            F.sum(past_units).alias("total"),
+            F.sum(past_units * week).alias("moment"),
+            F.array(*actuals).alias("actuals"),
+        )
+        .where(F.col("first_week") < 0)
+        .withColumns({f"weeks_{power}": _sum_over_past_weeks(power) for power in range(3)})
     )
 
-    # The past weeks are -history to -1, so their mean and spread follow from their number alone.
-    history = F.col("history")
-    mid_week = -(history + 1) / 2
-    week_spread = history * (history * history - 1) / 12
-    trend = (F.col("moment") - mid_week * F.col("total")) / week_spread
-    slope = F.when(history >= MIN_TREND_WEEKS, trend).otherwise(0.0)
-    forecast = F.col("total") / history + slope * (week - mid_week)
-    return (
-        categories.where(history > 0)
-        .select("*", F.posexplode("actuals").alias("week", "actual_units"))
-        .select(
-            "category",
-            F.date_add(F.lit(cutoff), week * 7).alias("week_start"),
-            "actual_units",
-            F.greatest(forecast, F.lit(0.0)).alias("forecast_units"),
-        )
+    mid_week = F.col("weeks_1") / F.col("weeks_0")
+    week_spread = F.col("weeks_2") - mid_week * F.col("weeks_1")
+    slope = (F.col("moment") - mid_week * F.col("total")) / (week_spread + SLOPE_PENALTY)
+    forecast = F.col("total") / F.col("weeks_0") + slope * (week - mid_week)
+    return categories.select("*", F.posexplode("actuals").alias("week", "actual_units")).select(
+        "category",
+        F.date_add(F.lit(cutoff), week * 7).alias("week_start"),
+        "actual_units",
+        F.greatest(forecast, F.lit(0.0)).alias("forecast_units"),
+    )
+
+
+def _weight(week: Column) -> Column:
+    return F.pow(2, week / HALF_LIFE_WEEKS)
+
+
+def _sum_over_past_weeks(power: int) -> Column:
+    """The weighted sum of a power of the week's number, over weeks with and without sales."""
+    return F.aggregate(
+        F.sequence("first_week", F.lit(-1)),
+        F.lit(0.0),
+        lambda total, week: total + _weight(week) * F.pow(week, power),
     )

@@ -1,30 +1,28 @@
 """The themes of complaints in review comments.
 
 A comment is short and mostly about one thing, so comments are clustered by the words that they
-share (k-means on cosine similarity) rather than modelled as mixtures of themes.
+share (k-means on the cosine similarity of TF-IDF vectors) rather than modelled as mixtures of
+themes. No word is too rare or too common to count.
 """
 
-import numpy as np
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF, StopWordsRemover
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketmart.concurrency import map_concurrently
 from marketmart.functions.reviews import is_bad_review
 from marketmart.functions.text import folded, words
 from marketmart.operators.frames import broadcast_if_small, constant_rows, union_all
+from marketmart.operators.ranking import top_per_group
 from marketmart.scratch import materialize
 from marketmart.views import latest_reviews
 
-# The model holds one weight per theme and word; this bounds its size.
-VOCABULARY_SIZE = 20_000
-# A word in more of the comments than this share is filler, not a theme.
-MAX_WORD_SHARE = 0.25
-MIN_WORD_COMMENTS = 2
+# Words are hashed into this many weights, so the model's size does not grow with the vocabulary.
+HASHED_WORDS = 2**16
 WORDS_PER_LABEL = 5
 # k-means can settle on a poor split, so it starts this many times and the best result is kept.
-STARTS = 4
+STARTS = 6
 
 _THEMES = "prediction int, topic int, topic_terms string"
 
@@ -33,41 +31,44 @@ def complaint_topics(reviews: DataFrame, topics: int = 6, seed: int = 0) -> Data
     """Tag every bad review with the theme of its comment.
 
     Columns: ``review_id``, ``order_id``, ``review_score``, ``topic`` (1 is the most common) and
-    ``topic_terms`` (the theme's most typical words). The last two are null for a review whose
-    comment is missing or has no telling word.
+    ``topic_terms`` (the theme's most typical words). The last two are null only for a review whose
+    comment is missing or has no word.
     """
-    filler = F.lit(StopWordsRemover.loadDefaultStopWords("portuguese"))
     complaints = materialize(
         latest_reviews(reviews)
         .where(is_bad_review())
         .withColumn("text", folded("review_comment_message"))
-        .select(
-            "review_id",
-            "order_id",
-            "review_score",
-            F.coalesce(F.array_except(words("text", 3), filler), F.array()).alias("words"),
-        ),
+        .select("review_id", "order_id", "review_score", _telling_words("text").alias("words")),
         "complaints",
     )
+    has_words = F.size("words") > 0
     themes, assigned = [], complaints.withColumn("prediction", F.lit(None).cast("int"))
-    if vocabulary := _vocabulary(complaints):
-        is_telling = F.exists("words", lambda word: word.isin(vocabulary))
-        vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-        comments = vectorizer.transform(complaints.where(is_telling))
+    if not complaints.where(has_words).isEmpty():
+        comments = _with_features(complaints.where(has_words))
         model = _best_clustering(comments, topics, seed)
-        themes = _describe(model, vocabulary)
-        assigned = union_all([model.transform(comments), assigned.where(~is_telling)])
+        clustered = model.transform(comments).drop("counts", "features")
+        themes = _describe(clustered, model.summary.clusterSizes)
+        assigned = union_all([clustered, assigned.where(~has_words)])
     labels = constant_rows(reviews.sparkSession, themes, _THEMES)
     return assigned.join(broadcast_if_small(labels), "prediction", "left").select(
         "review_id", "order_id", "review_score", "topic", "topic_terms"
     )
 
 
-def _vocabulary(complaints: DataFrame) -> list[str]:
-    comments = complaints.where(F.size("words") > 0).agg(F.count("*")).scalar()
-    usage = complaints.select(F.explode("words").alias("word")).groupBy("word").count()
-    telling = usage.where(F.col("count").between(MIN_WORD_COMMENTS, comments * MAX_WORD_SHARE))
-    return [row["word"] for row in telling.orderBy(F.desc("count"), "word").take(VOCABULARY_SIZE)]
+def _telling_words(text: str) -> Column:
+    """The distinct words but for articles, pronouns and the like, unless there are no others."""
+    every = F.coalesce(F.array_distinct(words(text)), F.array())
+    telling = F.array_except(every, F.lit(StopWordsRemover.loadDefaultStopWords("portuguese")))
+    return F.when(F.size(telling) > 0, telling).otherwise(every)
+
+
+def _with_features(comments: DataFrame) -> DataFrame:
+    hasher = HashingTF(numFeatures=HASHED_WORDS, inputCol="words", outputCol="counts")
+    counted = hasher.transform(comments)
+    # Adding 1 leaves some weight to a word that all comments have.
+    weights = IDF(inputCol="counts", outputCol="features").fit(counted).idf + 1
+    weigher = ElementwiseProduct(scalingVec=weights, inputCol="counts", outputCol="features")
+    return weigher.transform(counted)
 
 
 def _best_clustering(comments: DataFrame, topics: int, seed: int) -> KMeansModel:
@@ -76,16 +77,22 @@ def _best_clustering(comments: DataFrame, topics: int, seed: int) -> KMeansModel
     return min(models, key=lambda model: model.summary.trainingCost)
 
 
-def _describe(model: KMeansModel, vocabulary: list[str]) -> list[dict]:
-    """Number the clusters from the largest, and label each with the words that weigh most."""
-    centres, sizes = model.clusterCenters(), model.summary.clusterSizes
-
-    def label(centre: np.ndarray) -> str:
-        heaviest = np.argsort(-centre, kind="stable")[:WORDS_PER_LABEL]
-        return ", ".join(vocabulary[word] for word in heaviest if centre[word] > 0)
-
-    largest_first = sorted(range(len(centres)), key=lambda cluster: -sizes[cluster])
+def _describe(clustered: DataFrame, sizes: list[int]) -> list[dict]:
+    """Number the clusters from the largest, and label each with words common there alone."""
+    uses = clustered.select("prediction", F.explode("words").alias("word"))
+    uses = uses.groupBy("prediction", "word").count()
+    overall = uses.groupBy("word").agg(F.sum("count").alias("overall"))
+    typical_first = [F.desc(F.col("count") * (F.col("count") / F.col("overall"))), "word"]
+    best = top_per_group(
+        uses.join(overall, "word"), ["prediction"], typical_first, WORDS_PER_LABEL, "place"
+    )
+    terms = sorted(best.select("place", "prediction", "word").collect())
+    largest_first = sorted(range(len(sizes)), key=lambda cluster: -sizes[cluster])
     return [
-        {"prediction": cluster, "topic": number, "topic_terms": label(centres[cluster])}
+        {
+            "prediction": cluster,
+            "topic": number,
+            "topic_terms": ", ".join(word for _, owner, word in terms if owner == cluster),
+        }
         for number, cluster in enumerate(largest_first, 1)
     ]

@@ -2,7 +2,7 @@
 
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
-from itertools import permutations
+from itertools import islice, permutations
 
 import numpy as np
 import pandas as pd
@@ -112,7 +112,12 @@ def test_sentiment_rests_on_the_message_alone(spark, earlier_scores):
     assert 0 <= first == second <= 1
 
 
-def test_topics_separate_planted_themes(spark):
+@pytest.mark.parametrize(
+    ("sizes", "rare_words"),
+    [([40] * 5, 0), ([120, 20, 20, 20, 20], 0), ([40] * 3, 0), ([3600] * 3, 2)],
+    ids=["even", "dominant", "three", "large vocabulary"],
+)
+def test_topics_separate_planted_themes(spark, sizes, rare_words):
     # These comments are made up for the test.
     themes = [
         "entrega atrasada demorada",
@@ -121,23 +126,45 @@ def test_topics_separate_planted_themes(spark):
         "suporte grosseiro ausente",
         "material frágil quebrado",
     ]
+    rare = map("".join, permutations("bcdfghjklmnpqrst", 4))
     rows = [
-        review(f"{theme}/{n}", None, 1, None, None, f"a {words} foi")
-        for theme, words in enumerate(themes)
-        for n in range(40)
+        review(f"{theme}/{n}", None, 1, None, None, " a ".join([words, *islice(rare, rare_words)]))
+        for theme, (words, size) in enumerate(zip(themes, sizes))
+        for n in range(size)
     ]
     rows += [review("silent", None, 2, None, None), review("glad", None, 5, None, None, themes[0])]
-    tagged = topics.complaint_topics(frame(spark, "order_reviews", rows), topics=5).collect()
+    tagged = topics.complaint_topics(frame(spark, "order_reviews", rows), len(sizes)).collect()
 
     tags = defaultdict(set)
     for row in tagged:
         tags[row["review_id"].partition("/")[0]].add((row["topic"], row["topic_terms"]))
     assert tags.pop("silent") == {(None, None)}
-    assert len(tagged) == 201 and len(set.union(*tags.values())) == len(themes)
+    assert len(tagged) == sum(sizes) + 1 and len(set.union(*tags.values())) == len(sizes)
     for theme, ((_, terms),) in tags.items():
         assert set(terms.split(", ")[:3]) == set(themes[int(theme)].split())
 
 
+def test_any_word_is_enough_for_a_topic(spark):
+    rows = [review(text, None, 1, None, None, text) for text in ["a", "não foi", "único", "?! 12"]]
+    tagged = topics.complaint_topics(frame(spark, "order_reviews", rows)).collect()
+    assert [row["review_id"] for row in tagged if row["topic"] is None] == ["?! 12"]
+
+
+def test_the_sample_themes_tell_delays_from_packaging_prices_and_service(spark):
+    folder = sample_folder("sf0.1")
+    topic_of = dict(rows_of(queries.review_topics(spark, folder).select("review_id", "topic")))
+    main_topics = set()
+    for word in ("atrasada", "amassada", "abusivo", "grosseiro"):
+        short_complaints = f"""{VIEWS} SELECT review_id FROM latest_reviews
+            WHERE review_score IN (1, 2)
+            AND review_comment_message SIMILAR TO '.{{0,25}}{word}.?'"""
+        found = Counter(topic_of[key] for (key,) in sql_rows(folder, short_complaints))
+        ((topic, count),) = found.most_common(1)
+        assert count > 0.8 * found.total()
+        main_topics.add(topic)
+    assert len(main_topics) == 4
+
+
 def test_every_bad_review_gets_a_row(spark, folder):
     wanted = f"""{VIEWS} SELECT review_id, order_id, review_score FROM latest_reviews
         WHERE review_score IN (1, 2)"""
@@ -172,9 +199,9 @@ def test_forecast_beats_repeating_the_last_week(spark):
     assert error < sum(abs(units[category, last_week] - actual) for category, _, actual, _ in rows)
 
 
-def test_forecast_extends_the_past_and_ignores_the_future(spark):
+@pytest.mark.parametrize("past", [[2], [3, 0, 4, 1, 0, 5, 2, 6], [60, *[0, 4] * 40]])
+def test_forecast_extends_the_whole_past_and_ignores_the_future(spark, past):
     cutoff = date(2018, 7, 2)
-    past = [3, 0, 4, 1, 0, 5, 2, 6, 0, 7, 5, 9, 4, 8]
     sales = dict(enumerate([*past, 500], start=-len(past)))
     tables = shop_tables() | {
         "market_orders": [
@@ -187,7 +214,10 @@ def test_forecast_extends_the_past_and_ignores_the_future(spark):
         ],
     }
     forecast = demand.category_demand_forecast(frames(spark, tables), cutoff, weeks=2)
-    trend = np.polynomial.Polynomial.fit(range(-len(past), 0), past, 1)
+    weeks = np.arange(-len(past), 0)
+    roots = np.sqrt(2 ** (weeks / demand.HALF_LIFE_WEEKS))
+    design = [*np.column_stack([roots, roots * weeks]), [0, np.sqrt(demand.SLOPE_PENALTY)]]
+    trend = np.polynomial.Polynomial(np.linalg.lstsq(design, [*roots * past, 0])[0])
     assert [row[3] for row in sorted(rows_of(forecast))] == pytest.approx([trend(0), trend(1)])
 
 
