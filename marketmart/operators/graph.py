@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketmart.operators.frames import one_row_each, record
-from marketmart.scratch import materialize
+from marketmart.scratch import Staging, materialize
 
 # A node's arcs are joined in shards of about this size, so that a hub is spread over many tasks.
 ARCS_PER_SHARD = 1000
@@ -30,9 +30,10 @@ def connected_components(arcs: DataFrame) -> DataFrame:
     factor per step, so long chains need only logarithmically many steps.
     """
     merges = []
-    while not merges or not arcs.isEmpty():
-        merges.append(materialize(_lowest_neighbours(arcs, salt=len(merges)), "merges"))
-        arcs = materialize(_merged_arcs(arcs, merges[-1]), "arcs")
+    with Staging(arcs.sparkSession, "arcs") as steps:
+        while not merges or not arcs.isEmpty():
+            merges.append(materialize(_lowest_neighbours(arcs, salt=len(merges)), "merges"))
+            arcs = steps.store(_merged_arcs(arcs, merges[-1]))
     labels = merges.pop()
     for merge in reversed(merges):
         later = labels.toDF("component", "merged_into")
@@ -71,6 +72,7 @@ def pagerank(
     next_score = (1 - damping) * even_share + damping * F.sum(F.col("score") * F.col("share"))
     each_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
     scores = nodes.select("node", "shards", F.lit(even_share).alias("score"))
+    steps = Staging(arcs.sparkSession, "scores")
     for iteration in range(1, iterations + 1):
         scores = (
             scores.select("node", each_shard, "score")
@@ -80,7 +82,7 @@ def pagerank(
             .toDF("node", "shards", "score")
         )
         if iteration % _ITERATIONS_PER_STORE == 0:
-            scores = materialize(scores, "scores")
+            scores = steps.store(scores)
     return nodes.join(scores, "node").select("node", "links", "strength", "score")
 
 

@@ -10,6 +10,7 @@ import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,12 +53,37 @@ def materialize(rows: DataFrame, label: str, partition_by: str | None = None) ->
     return _write_and_read(rows, scratch_path(rows.sparkSession, label), partition_by)
 
 
+class Staging:
+    """Stores one result after another, as the steps of an iteration, and keeps only the latest.
+
+    As a context manager it removes that one too at the end.
+    """
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._spark, self._label = spark, label
+        self._paths: list[str] = []
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._remove_all_but(0)
+
+    def store(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """The stored copy of ``rows``, which may be computed from the copy that it replaces."""
+        self._paths.append(scratch_path(self._spark, self._label))
+        stored = _write_and_read(rows, self._paths[-1], partition_by)
+        self._remove_all_but(1)
+        return stored
+
+    def _remove_all_but(self, latest: int) -> None:
+        while len(self._paths) > latest:
+            files, location = locate(self._spark, self._paths.pop(0))
+            files.delete(location, True)
+
+
 @contextmanager
 def staged(rows: DataFrame, label: str, partition_by: str | None = None) -> Iterator[DataFrame]:
     """Like :func:`materialize`, but the copy is removed when the block ends."""
-    path = scratch_path(rows.sparkSession, label)
-    try:
-        yield _write_and_read(rows, path, partition_by)
-    finally:
-        files, location = locate(rows.sparkSession, path)
-        files.delete(location, True)
+    with Staging(rows.sparkSession, label) as staging:
+        yield staging.store(rows, partition_by)
