@@ -34,11 +34,6 @@ EXPORT_FORMATS = UPLOAD_FORMATS | {
 }
 
 
-def has_fields(record: Column, count: int) -> Column:
-    """Whether the record is exactly ``count`` correctly quoted fields."""
-    return record.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{count - 1}}}\z")
-
-
 def split_fields(record: Column) -> Column:
     """The record's fields, still in their quotes; null if its quoting is broken."""
     is_plain = ~(record.contains('"') | record.contains("\n") | record.contains("\r"))

@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_BYTES = 4 * 2**20
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
+def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Mark a stored lookup table for broadcast if its files are small; if not, it is shuffled.
 
     This is for tables with few keys, such as a calendar, whose shuffle join would crowd all rows
     into a few tasks on a cluster that has automatic broadcasts turned off.
     """
     size = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return F.broadcast(table) if size <= MAX_BROADCAST_BYTES else table
+    return F.broadcast(table) if size <= max_bytes else table
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -6,23 +6,23 @@ from contextlib import contextmanager
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketmart.errors import MalformedRecordError
-from marketmart.functions.csv_fields import (
-    EXPORT_FORMATS,
-    has_fields,
-    split_fields,
-    typed_value,
-    unquote,
-)
+from marketmart.functions.csv_fields import EXPORT_FORMATS, split_fields, typed_value, unquote
 from marketmart.functions.numbers import whole_quotient
-from marketmart.operators.running import running_sums
+from marketmart.operators.frames import broadcast_if_small
 from marketmart.schema import TableSpec
 from marketmart.scratch import materialize
 
 _MALFORMED = "Malformed CSV record"
+# An error message shows this much of the faulty text.
+_QUOTED_CHARACTERS = 200
+_RECORD = ("file", "line_no", "value")
+_SPLIT_SETTING = "spark.sql.files.minPartitionNum"
+# The counts of a million blocks, which hold over 100 TB, take less than this.
+_MAX_BLOCKS_BYTES = 64 * 2**20
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -40,18 +40,25 @@ def write_csv(rows: DataFrame, path: str) -> None:
 def read_csv(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
     """Read a CSV file, or a folder of them, binding fields to the declared columns by position.
 
-    The job that consumes the rows fails on the first malformed record; run it under
-    :func:`reporting_malformed_records`. Large files are split over many tasks, even if their
-    quoted fields hold line breaks.
+    A record ends at a line feed outside quotes, with or without a carriage return before it. The
+    job that consumes the rows fails on the first malformed record; run it under
+    :func:`reporting_malformed_records`.
+
+    Spark's ``multiLine`` mode would read each file in a single task. Here its blocks are read in
+    parallel, and a line that is a whole record is parsed where it lies. Only the lines of records
+    with a line break in a field are shuffled.
     """
-    line = F.col("value")
-    # Spark's own reader is faster, but it would lose a NUL character beside a quote.
-    is_simple = has_fields(line, len(spec.columns)) & ~line.contains("\0")
-    if spark.read.text(path).where(~is_simple).isEmpty():
-        texts = _fields_of_lines(spark, path, spec)
-    else:
-        texts = _fields_of_records(_stitch_records(spark, path), spec)
-    return texts.select(*(_strictly_typed(spec, name) for name in spec.columns))
+    lines, has_fragments = _numbered_lines(spark, path)
+    records = lines.select(*_RECORD)
+    if has_fragments:
+        is_fragment = F.col("starts_quoted") | F.col("ends_quoted")
+        stitched = _stitched(lines.where(is_fragment), spec)
+        records = lines.where(~is_fragment).select(*_RECORD).unionByName(stitched)
+    fields = records.where(F.col("line_no") > 1).withColumn("record", _without_return("value"))
+    fields = fields.withColumn("fields", split_fields(F.col("record")))
+    complete = F.when(F.size("fields") == len(spec.columns), F.col("fields"))
+    checked = fields.withColumn("fields", complete.otherwise(_refuse_fields(spec, F.col("record"))))
+    return checked.select(*(_strictly_typed(spec, place) for place in range(len(spec.columns))))
 
 
 @contextmanager
@@ -67,74 +74,109 @@ def reporting_malformed_records() -> Iterator[None]:
 
 
 def _refuse(spec: TableSpec, problem: str, text: Column) -> Column:
-    return F.raise_error(F.concat(F.lit(f"{_MALFORMED} in {spec.name}, {problem}: "), text))
+    message = f"{_MALFORMED} in {spec.name}, {problem}: %s (line %d of %s)"
+    excerpt = F.left(text, F.lit(_QUOTED_CHARACTERS))
+    return F.raise_error(F.format_string(message, excerpt, "line_no", "file"))
+
+
+def _refuse_fields(spec: TableSpec, text: Column) -> Column:
+    return _refuse(spec, f"expected {len(spec.columns)} fields", text)
 
 
-def _strictly_typed(spec: TableSpec, name: str) -> Column:
-    text, kind = F.col(name), spec.columns[name]
+def _strictly_typed(spec: TableSpec, place: int) -> Column:
+    name, kind = list(spec.columns.items())[place]
+    text = unquote(F.col("fields")[place])
     if kind == "string":
-        return text
+        return text.alias(name)
     misfit = F.when(text.isNotNull(), _refuse(spec, f"{name} is no {kind}", text))
     return F.coalesce(typed_value(text, kind, EXPORT_FORMATS), misfit).alias(name)
 
 
-def _fields_of_lines(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
-    """Read files in which every line is one whole record."""
-    as_text = ", ".join(f"{name} string" for name in spec.columns)
-    # No field holds a line break here, so with it as the null marker "" stays the empty string.
-    return spark.read.csv(path, as_text, header=True, escape='"', nullValue="\n", mode="FAILFAST")
+def _without_return(line: str) -> Column:
+    shortened = F.left(line, F.length(line) - 1)
+    return F.when(F.col(line).endswith("\r"), shortened).otherwise(F.col(line))
 
 
-def _fields_of_records(records: DataFrame, spec: TableSpec) -> DataFrame:
-    record, count = F.col("record"), len(spec.columns)
-    fields = F.when(has_fields(record, count), split_fields(record)).otherwise(
-        _refuse(spec, f"expected {count} fields", record)
+def _numbered_lines(spark: SparkSession, path: str) -> tuple[DataFrame, bool]:
+    """Each line with its ``file``, ``line_no`` and quoting state, and whether any ends in quotes.
+
+    An *edge* is a line with an odd number of quotes; edges alternately open and close a record of
+    several lines. A first pass counts the lines and edges in each block of each file. That tells
+    the second pass what came before a block, so that it needs no shuffle.
+    """
+    lines = _counted_lines(spark, path)
+    per_block = lines.groupBy("file", "block", "task").agg(
+        F.min("position").alias("first_position"),
+        F.min("earlier_edges").alias("first_edges"),
+        F.count("*").alias("lines"),
+        F.sum("is_edge").alias("edges"),
     )
-    return records.select(fields.alias("fields")).select(
-        *(unquote(F.col("fields")[place]).alias(name) for place, name in enumerate(spec.columns))
+    in_file = Window.partitionBy("file")
+    so_far = in_file.orderBy("block")
+    blocks = materialize(
+        per_block.select(
+            "file",
+            "block",
+            "task",
+            (F.sum("lines").over(so_far) - F.col("lines") - F.col("first_position")).alias("lines"),
+            (F.sum("edges").over(so_far) - F.col("edges") - F.col("first_edges")).alias("edges"),
+            F.sum("edges").over(in_file).alias("edges_in_file"),
+        ),
+        "csv-blocks",
     )
+    line_shift = F.coalesce("lines", F.raise_error(F.lit(f"{path} changed while it was read")))
+    edges_before = F.col("earlier_edges") + F.col("edges")
+    placed = lines.join(broadcast_if_small(blocks, _MAX_BLOCKS_BYTES), blocks.columns[:3], "left")
+    numbered = placed.select(
+        "file",
+        (F.col("position") + line_shift + 1).alias("line_no"),
+        "value",
+        (edges_before % 2 == 1).alias("starts_quoted"),
+        ((edges_before + F.col("is_edge")) % 2 == 1).alias("ends_quoted"),
+        whole_quotient(edges_before, 2).alias("span"),
+        whole_quotient(F.col("edges_in_file"), 2).alias("closed_spans"),
+    )
+    return numbered, not blocks.where(F.col("edges_in_file") > 0).isEmpty()
 
 
-def _stitch_records(spark: SparkSession, path: str) -> DataFrame:
-    """The data records of files in which a record may span lines, in the column ``record``.
-
-    Spark's ``multiLine`` mode reads each file in a single task. Here the blocks of a file are read
-    in parallel. Lines with an odd number of quotes alternately open and close a record, so a
-    running count of them tells which record each line belongs to.
-    """
+def _counted_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines, each with a ``position`` and the ``earlier_edges`` that count up within a task."""
+    # Both passes must cut the files alike, even if the cluster grows or shrinks between them.
+    if spark.conf.get(_SPLIT_SETTING, None) is None:
+        spark.conf.set(_SPLIT_SETTING, spark.sparkContext.defaultParallelism)
     line = F.col("value")
     quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
     lines = spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
+        F.spark_partition_id().alias("task"),
         F.monotonically_increasing_id().alias("position"),
         (quotes % 2).alias("is_edge"),
         line,
     )
-    counted = running_sums(
-        materialize(lines, "csv-lines"),
-        {"line_no": F.lit(1), "edges": F.col("is_edge")},
-        group_by=["file"],
-        slice_by="block",
-        order_by=["position"],
+    # A window would shuffle. With every edge doubled, a second numbering runs ahead by their count.
+    return (
+        lines.withColumn("copy", F.explode(F.sequence(F.lit(0), "is_edge")))
+        .withColumn("earlier_edges", F.monotonically_increasing_id() - F.col("position"))
+        .where(F.col("copy") == 0)
     )
-    edges = F.col("edges")
-    # Lines after a quote that is never closed stay apart, and the first of them is refused.
-    is_closed = edges + edges % 2 <= F.col("edges_total")
-    is_fragment = ((F.col("is_edge") == 1) | (edges % 2 == 1)) & is_closed
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "value")))
-    stitched = (
-        counted.where(is_fragment)
-        .groupBy("file", whole_quotient(edges + 1, 2))
+
+
+def _stitched(fragments: DataFrame, spec: TableSpec) -> DataFrame:
+    """The records that span lines. Each line is checked first, so stray quotes gather nothing."""
+    opening, closing = (F.when(F.col(end), '"') for end in ("starts_quoted", "ends_quoted"))
+    completed = F.concat_ws("", opening, _without_return("value"), closing)
+    is_closed = F.col("span") < F.col("closed_spans")
+    fits = is_closed & F.size(split_fields(completed)).between(1, len(spec.columns))
+    line = F.when(fits, F.col("value")).otherwise(_refuse_fields(spec, F.col("value")))
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", line.alias("value"))))
+    return (
+        # A quote that is never closed is blamed on the line that opens it.
+        fragments.where(is_closed | ~F.col("starts_quoted"))
+        .groupBy("file", "span")
         .agg(
             F.min("line_no").alias("line_no"),
             F.array_join(in_order["value"], "\n").alias("value"),
         )
-    )
-    return (
-        counted.where(~is_fragment)
-        .select("line_no", "value")
-        .unionByName(stitched.select("line_no", "value"))
-        .where(F.col("line_no") > 1)
-        .select(F.regexp_replace(line, r"\r\z", "").alias("record"))
+        .select(*_RECORD)
     )

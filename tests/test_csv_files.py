@@ -2,6 +2,7 @@
 
 import gzip
 import random
+import re
 from decimal import Decimal
 
 import pytest
@@ -12,7 +13,7 @@ from marketmart.schema.base import EXPORT_FILES
 from marketmart.sources.csv_files import read_csv, reporting_malformed_records, write_csv
 from marketmart.sources.warehouse import Warehouse
 from tests.rough_data import csv_field
-from tests.support import assert_same_rows, rows_of, settings
+from tests.support import assert_same_rows, final_plan, rows_of, settings
 
 NOTES = TableSpec("notes", {"id": "int", "text": "string", "price": "decimal(10,2)"})
 
@@ -90,3 +91,25 @@ def test_compressed_files_are_read(spark, tmp_path):
 def test_a_malformed_record_stops_the_read(spark, tmp_path, record, complaint):
     with pytest.raises(MalformedRecordError, match=f"in notes, {complaint}"):
         read_text(spark, tmp_path, f"id,text,price\n1,a,2\n{record}\n3,c,4\n")
+
+
+def test_distant_stray_quotes_give_a_short_error_with_the_place(spark, tmp_path):
+    records = [f"{number},pipe,1" for number in range(50_000)]
+    records[3], records[-2] = '3,12" pipe,1', '4,5" pipe,1'
+    with pytest.raises(MalformedRecordError, match=r"line (5|50000) of .*notes.csv") as refusal:
+        read_text(spark, tmp_path, "\n".join(["id,text,price", *records]))
+    assert len(str(refusal.value)) < 300
+
+
+@pytest.mark.parametrize("other_record", ["3,c,4", '3,"c\nd",4'])
+def test_a_lone_carriage_return_ends_no_record(spark, tmp_path, other_record):
+    with pytest.raises(MalformedRecordError, match="line 2 of"):
+        read_text(spark, tmp_path, f"id,text,price\n1,a,2\r2,b,3\n{other_record}\n")
+
+
+def test_only_the_fragments_of_records_are_shuffled(spark, tmp_path):
+    for content, shuffles in (("1,a,2", 0), ('1,a,2\n2,"b\nc",3', 1)):
+        path = tmp_path / f"{shuffles}.csv"
+        path.write_text(f"id,text,price\n{content}\n")
+        plan = final_plan(read_csv(spark, str(path), NOTES))
+        assert re.findall(r"hashpartitioning\(file\S+ (span)?", plan) == ["span"] * shuffles
