@@ -24,3 +24,8 @@ def map_concurrently(
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
+
+
+def run_concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Return the result of each action, in order; see :func:`map_concurrently`."""
+    return map_concurrently(spark, lambda action: action(), actions)

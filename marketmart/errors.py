@@ -28,3 +28,7 @@ class EmptyCalendarError(WarehouseError):
 
 class IncompleteLayerError(WarehouseError):
     """A rebuild or merge is running or was stopped, so the tables may not fit together."""
+
+
+class StaleStarError(WarehouseError):
+    """Base tables have changed since the star was built from them."""

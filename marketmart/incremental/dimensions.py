@@ -1,22 +1,41 @@
 """Growing stored dimensions without changing a key that facts already use."""
 
-from pyspark.sql import DataFrame
+import json
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketmart.functions.dates import date_key
+from marketmart.functions.numbers import checked_cast
 from marketmart.operators.keys import surrogate_keys
 from marketmart.schema import Tables, TableSpec
-from marketmart.schema.star import D_CUSTOMER, D_DATE, D_PRODUCT, D_SELLER
+from marketmart.schema.star import D_DATE, DIMENSIONS
+from marketmart.scratch import staged
 from marketmart.sources.warehouse import Warehouse
-from marketmart.star.dimensions import calendar_days, order_span
+from marketmart.star.dimensions import calendar_days, order_span, payment_types
 from marketmart.views import translated_products
 
+_MEMBERS = {
+    "d_customer": lambda base: base["customers"],
+    "d_seller": lambda base: base["sellers"],
+    "d_product": translated_products,
+    "d_payment_type": payment_types,
+}
+
 
 def extend_dimensions(base: Tables, star: Warehouse) -> None:
-    """Add the customers, sellers, products and days that the base tables have gained."""
-    add_members(star, D_CUSTOMER, base["customers"])
-    add_members(star, D_SELLER, base["sellers"])
-    add_members(star, D_PRODUCT, translated_products(base))
-    extend_calendar(star, base["market_orders"])
+    """Add the members and days that the base tables have gained to all five dimensions."""
+    for dimension in DIMENSIONS:
+        extend_dimension(base, star, dimension)
+
+
+def extend_dimension(base: Tables, star: Warehouse, dimension: TableSpec) -> None:
+    if dimension is D_DATE:
+        extend_calendar(star, base["market_orders"])
+    else:
+        add_members(star, dimension, _MEMBERS[dimension.name](base))
 
 
 def add_members(star: Warehouse, dimension: TableSpec, members: DataFrame) -> DataFrame:
@@ -25,12 +44,16 @@ def add_members(star: Warehouse, dimension: TableSpec, members: DataFrame) -> Da
     Known members are left as they are, so repeating a load adds no row and changes no key.
     """
     (natural_key,), (key,) = dimension.unique, dimension.primary_key
+
+    def numbered(rows: DataFrame, after: int) -> DataFrame:
+        keyed = surrogate_keys(rows, natural_key, key, after)
+        return keyed.withColumn(key, checked_cast(key, dimension.columns[key]))
+
     if dimension.name not in star:
-        return star.replace(dimension, surrogate_keys(members, natural_key, key))
+        return star.replace(dimension, numbered(members, after=0))
     stored = star.read(dimension)
     highest = stored.agg(F.max(key)).first()[0] or 0
-    newcomers = members.join(stored, natural_key, "anti")
-    star.append(dimension, surrogate_keys(newcomers, natural_key, key, after=highest))
+    star.append(dimension, numbered(members.join(stored, natural_key, "anti"), after=highest))
     return star.read(dimension)
 
 
@@ -42,4 +65,36 @@ def extend_calendar(star: Warehouse, orders: DataFrame) -> None:
     bounds = stored_days.unionByName(order_span(orders)).agg(
         F.min("min_date").alias("min_date"), F.max("max_date").alias("max_date")
     )
-    star.append(D_DATE, calendar_days(bounds).join(stored, "date_key", "anti"))
+    is_later = F.col("date_key") > F.lit(stored.agg(F.max("date_key")).first()[0])
+    with staged(calendar_days(bounds).join(stored, "date_key", "anti"), "new-days") as days:
+        ends = days.groupBy(is_later).agg(F.array(F.min("date_key"), F.max("date_key")))
+        if ranges := [first_and_last for _, first_and_last in ends.collect()]:
+            NewDays(star).add(ranges)
+            star.append(D_DATE, days)
+
+
+class NewDays:
+    """The days that the calendar has gained since the facts last looked their date keys up.
+
+    They are noted as ``ranges`` of date keys, so that a stop between the two steps forgets none.
+    """
+
+    _NOTE = "new_days"
+
+    def __init__(self, star: Warehouse):
+        self._star = star
+        self.ranges: list[list[int]] = json.loads(star.read_note(self._NOTE) or "[]")
+
+    def add(self, ranges: list[list[int]]) -> None:
+        self._save(self.ranges + ranges)
+
+    def clear(self) -> None:
+        if self.ranges:
+            self._save([])
+
+    def include(self, day: Column) -> Column:
+        return reduce(or_, (date_key(day).between(*ends) for ends in self.ranges))
+
+    def _save(self, ranges: list[list[int]]) -> None:
+        self.ranges = ranges
+        self._star.write_note(self._NOTE, json.dumps(ranges))

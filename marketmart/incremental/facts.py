@@ -5,60 +5,39 @@ from pyspark.sql import functions as F
 
 from marketmart.concurrency import map_concurrently
 from marketmart.functions.dates import date_key, day_of
-from marketmart.functions.orders import has_purchase_time, purchase_day
-from marketmart.incremental.dimensions import extend_calendar
-from marketmart.incremental.orders import upsert_orders
-from marketmart.operators.frames import union_all
+from marketmart.functions.orders import delivery_day, estimated_day, has_purchase_time, purchase_day
+from marketmart.incremental.dimensions import NewDays, extend_calendar
 from marketmart.schema import Tables, TableSpec
-from marketmart.schema.star import F_ORDER, F_ORDER_ITEM, FACTS
-from marketmart.scratch import staged
+from marketmart.schema.star import F_ORDER, FACTS
+from marketmart.scratch import Staging
 from marketmart.sources.warehouse import Warehouse
 from marketmart.star.facts import FACT_BUILDERS
 from marketmart.star.rollups import with_delivery_metrics
-from marketmart.views import customer_orders, latest_review_scores
+from marketmart.views import customer_orders
 
 # The fact columns that come from the order itself, and so go stale when it changes.
 WATCHED_COLUMNS = ("customer_id", "delivery_days", "late_flag", "order_status", "purchase_date_key")
 
-# Each date key that is null for a day outside the calendar, with its source table and column.
-_OPTIONAL_DATE_KEYS = (
-    (F_ORDER, "delivered_date_key", "market_orders", "order_delivered_customer_date"),
-    (F_ORDER, "estimated_delivery_date_key", "market_orders", "order_estimated_delivery_date"),
-    (F_ORDER_ITEM, "shipping_limit_date_key", "order_items", "shipping_limit_date"),
-)
-
-
-def apply_order_updates(warehouse: Warehouse, updates: DataFrame) -> None:
-    """Merge order versions into the stored orders, and into the facts if a star has been built.
-
-    Feeds may overlap and come in any order. After a stop, apply the same feed again.
-    """
-    warehouse.require_readable("base", "star")
-    upsert_orders(warehouse, updates)
-    if warehouse.is_complete("star"):
-        refresh_facts(warehouse, warehouse, updates)
-
 
 def refresh_facts(base: Tables, star: Warehouse, changed: DataFrame) -> None:
     """Recompute the stored fact rows of the orders named in ``changed`` from the base tables.
 
-    An order may enter a fact, leave it or move to another month. Only the months concerned are
-    rewritten. The calendar grows to cover new days and never shrinks, and all other dimension keys
-    stay as they are.
+    An order may enter a fact, leave it or move to another month. Only the months in which a row
+    differs are rewritten. The calendar grows to cover new days and never shrinks, and all other
+    dimension keys stay as they are.
     """
     facts = [fact for fact in FACTS if fact.name in star]
     for fact in facts:
         star.finish_merge(fact)
-    order_ids = changed.select("order_id").distinct()
-    extend_calendar(star, base["market_orders"].join(order_ids, "order_id", "semi"))
-    affected = union_all([order_ids, *_orders_with_newly_covered_days(base, star)]).distinct()
-    with staged(affected, "changed-orders") as order_ids:
-        sources = _rows_of_orders(base, order_ids)
-
-        def merge(fact: TableSpec) -> None:
-            star.merge(fact, order_ids, FACT_BUILDERS[fact.name](sources, star))
-
-        map_concurrently(star.spark, merge, facts)
+    # The ids are stored because Spark cannot split a giant order in a join with an aggregate.
+    with Staging(star.spark, "changed-orders") as staging:
+        order_ids = staging.store(changed.select("order_id").distinct())
+        extend_calendar(star, base["market_orders"].join(order_ids, "order_id", "semi"))
+        new_days = NewDays(star)
+        if new_days.ranges:
+            order_ids = staging.store(order_ids.union(_orders_on(new_days, base)).distinct())
+        map_concurrently(star.spark, lambda fact: _merge_fact(base, star, fact, order_ids), facts)
+    new_days.clear()
 
 
 def stale_order_facts(base: Tables, star: Tables) -> DataFrame:
@@ -85,22 +64,22 @@ def stale_order_facts(base: Tables, star: Tables) -> DataFrame:
     )
 
 
-def _orders_with_newly_covered_days(base: Tables, star: Warehouse) -> list[DataFrame]:
-    """Orders with a null date key that the calendar, having grown, can now resolve."""
-    days = star["d_date"].select("date")
-    return [
-        base[table]
-        .join(star[fact.name].where(F.col(key).isNull()), list(fact.primary_key), "semi")
-        .join(days, day_of(column) == F.col("date"), "semi")
-        .select("order_id")
-        for fact, key, table, column in _OPTIONAL_DATE_KEYS
-        if fact.name in star
-    ]
-
-
-def _rows_of_orders(base: Tables, order_ids: DataFrame) -> dict[str, DataFrame]:
-    """The base rows from which the facts of these orders are computed."""
-    sources = {table: base[table] for table in ("market_orders", "order_items", "order_payments")}
-    # One of their review ids may have a newer row under another order, which then takes it away.
-    sources["order_reviews"] = latest_review_scores(base["order_reviews"])
-    return {table: rows.join(order_ids, "order_id", "semi") for table, rows in sources.items()}
+def _orders_on(new_days: NewDays, base: Tables) -> DataFrame:
+    """The orders with a date key that was null until the calendar grew."""
+    orders = base["market_orders"].where(
+        new_days.include(delivery_day()) | new_days.include(estimated_day())
+    )
+    lines = base["order_items"].where(new_days.include(day_of("shipping_limit_date")))
+    return orders.select("order_id").union(lines.select("order_id"))
+
+
+def _merge_fact(base: Tables, star: Warehouse, fact: TableSpec, order_ids: DataFrame) -> None:
+    """Build the fact from the base rows of these orders alone, and merge that in."""
+    tables = ("market_orders", "order_items", "order_payments", "order_reviews")
+    rows = {table: base[table].join(order_ids, "order_id", "semi") for table in tables}
+    with Staging(star.spark, "review-ids") as staging:
+        if fact is F_ORDER:
+            # A review id may have a newer row under another order, which then takes it away.
+            review_ids = staging.store(rows["order_reviews"].select("review_id").distinct())
+            rows["order_reviews"] = base["order_reviews"].join(review_ids, "review_id", "semi")
+        star.merge(fact, order_ids, FACT_BUILDERS[fact.name](rows, star))

@@ -1,4 +1,4 @@
-"""What the update feed in a folder does to the orders and the star.
+"""What the update feeds in a folder do to the orders and the star.
 
 The folder itself is not changed: its orders and star are stored in scratch space and the feed is
 applied there. The command ``apply-updates`` does the same to a warehouse in place.
@@ -8,15 +8,16 @@ from collections import ChainMap
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketmart.incremental import history
+from marketmart.incremental import history, restatement
 from marketmart.incremental.facts import refresh_facts, stale_order_facts
+from marketmart.incremental.lines import current_lines
 from marketmart.incremental.orders import current_orders, upsert_orders, with_change
 from marketmart.schema import Tables
 from marketmart.schema.base import MARKET_ORDERS
 from marketmart.schema.star import F_ORDER, F_ORDER_ITEM
 from marketmart.sources.warehouse import Warehouse, open_base
 from marketmart.star.facts import with_natural_keys
-from marketmart.star.storage import open_star, partial_star
+from marketmart.star.storage import open_star_for_audit, partial_star
 
 
 def orders_upsert(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,18 +46,26 @@ def fact_order_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fact_order_item_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """The line fact after merging in only the lines of the orders that the feed changed."""
+    """The line fact after merging in only the orders that the order and line feeds changed."""
     base, star = open_base(spark, folder), partial_star(spark, folder, F_ORDER_ITEM)
-    refresh_facts(_after_updates(base), star, base["order_updates"])
+    line_updates = base["order_item_updates"]
+    lines = {"order_items": current_lines(base["order_items"], line_updates)}
+    changed = base["order_updates"].select("order_id").union(line_updates.select("order_id"))
+    refresh_facts(ChainMap(lines, _after_updates(base)), star, changed)
     return with_natural_keys(star, F_ORDER_ITEM)
 
 
 def stale_star_detection(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of the order fact that the feed makes missing, obsolete or wrong."""
-    star = open_star(spark, folder, F_ORDER)
+    star = open_star_for_audit(spark, folder, F_ORDER)
     return stale_order_facts(_after_updates(open_base(spark, folder)), star)
 
 
+def gmv_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    """How the feeds restate each month's GMV, by added, dropped, moved and repriced lines."""
+    return restatement.gmv_restatement(open_base(spark, folder))
+
+
 def buyer_address_history(spark: SparkSession, folder: str) -> DataFrame:
     """Each buyer's addresses, with the period in which each was valid."""
     return history.buyer_address_history(open_base(spark, folder))

@@ -1,16 +1,47 @@
 """What the incremental jobs must arrive at, in DuckDB SQL."""
 
-from marketmart.schema.base import MARKET_ORDERS
+from marketmart.schema.base import MARKET_ORDERS, ORDER_ITEMS
 from marketmart.star.queries_sql import FACT_ORDER, LINE_FACT_ROWS, ORDER_FACT_ROWS
-from marketmart.views_sql import VIEWS, with_views
+from marketmart.views_sql import VIEWS, count_of, total, with_views
 
-CURRENT_ORDERS = f"""
+_NEWEST_VERSION = "ORDER BY updated_at DESC NULLS LAST, update_id DESC"
+
+
+def orders_after(applied: str = "true") -> str:
+    """The orders after the updates that meet the condition ``applied``."""
+    return f"""
 SELECT {", ".join(MARKET_ORDERS.columns)}, update_id
-FROM (FROM market_orders UNION ALL BY NAME FROM order_updates)
-QUALIFY row_number()
-    OVER (PARTITION BY order_id ORDER BY updated_at DESC NULLS LAST, update_id DESC) = 1"""
+FROM (FROM market_orders UNION ALL BY NAME FROM order_updates WHERE {applied})
+QUALIFY row_number() OVER (PARTITION BY order_id {_NEWEST_VERSION}) = 1"""
+
+
+def lines_after(applied: str = "true") -> str:
+    return f"""
+SELECT {", ".join(ORDER_ITEMS.columns)}
+FROM (FROM order_items UNION ALL BY NAME FROM order_item_updates WHERE {applied})
+QUALIFY row_number() OVER (PARTITION BY order_id, order_item_id {_NEWEST_VERSION}) = 1
+    AND removed IS NOT TRUE"""
+
 
+def control_totals_after(applied: str = "true") -> str:
+    orders, lines = f"({orders_after(applied)})", f"({lines_after(applied)})"
+    return f"""{with_views(orders, lines)}
+SELECT 'market_orders' AS table_name, count(*) AS row_count, NULL AS gmv, NULL AS freight,
+    NULL AS late_rows FROM {orders}
+UNION ALL SELECT 'order_items', count(*), {total("price")}, {total("freight_value")}, NULL
+    FROM {lines}
+UNION ALL SELECT 'f_order', count(*), {total("gmv_items")}, {total("freight_total")},
+    {count_of("late_flag")} FROM ({ORDER_FACT_ROWS})
+UNION ALL SELECT 'f_order_item', count(*), {total("item_price")}, {total("freight_value")},
+    {count_of("late_flag")} FROM ({LINE_FACT_ROWS})"""
+
+
+CURRENT_ORDERS = orders_after()
+CURRENT_LINES = lines_after()
+
+# The shared views after the order feed alone, and after both feeds.
 CURRENT_VIEWS = with_views(f"({CURRENT_ORDERS})")
+FULLY_CURRENT_VIEWS = with_views(f"({CURRENT_ORDERS})", f"({CURRENT_LINES})")
 
 ORDERS_UPSERT = f"""WITH merged AS ({CURRENT_ORDERS})
 SELECT *,
@@ -25,7 +56,23 @@ SELECT order_id, customer_id, purchase_date_key, order_status, item_count, gmv_i
     payment_total, delivery_days, late_flag
 FROM ({ORDER_FACT_ROWS})"""
 
-FACT_ORDER_ITEM_INCREMENTAL_MERGE = CURRENT_VIEWS + LINE_FACT_ROWS
+FACT_ORDER_ITEM_INCREMENTAL_MERGE = FULLY_CURRENT_VIEWS + LINE_FACT_ROWS
+
+_COUNTING_LINES = """SELECT order_id, order_item_id, ifnull(price, 0) AS price,
+    date_trunc('month', order_purchase_timestamp)::DATE AS "month"
+FROM {} JOIN {} USING (order_id) WHERE order_purchase_timestamp IS NOT NULL"""
+
+GMV_RESTATEMENT = f"""
+WITH pairs AS (
+    SELECT was.month AS m0, now.month AS m1, was.price AS p0, now.price AS p1
+    FROM ({_COUNTING_LINES.format("order_items", "market_orders")}) AS was
+    FULL JOIN ({_COUNTING_LINES.format(f"({CURRENT_LINES})", f"({CURRENT_ORDERS})")}) AS now
+    USING (order_id, order_item_id))
+SELECT m AS purchase_month, {total("if(m0 = m, p0, 0)")} AS gmv_before,
+    {total("if(m0 IS NULL, p1, 0)")} AS added, {total("if(m1 IS NULL, p0, 0)")} AS dropped,
+    {total("if(m0 <> m, p0, 0)")} AS moved_in, {total("if(m1 <> m, p0, 0)")} AS moved_out,
+    {total("if(m1 = m, p1 - p0, 0)")} AS repriced, {total("if(m1 = m, p1, 0)")} AS gmv_after
+FROM (SELECT *, unnest(list_distinct([m0, m1])) AS m FROM pairs) GROUP BY m"""
 
 _DIFFERING = ", ".join(
     f"if(was.{column} IS DISTINCT FROM now.{column}, '{column}', NULL)"

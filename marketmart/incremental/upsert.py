@@ -14,10 +14,11 @@ def upsert(
 ) -> None:
     """Leave the newest of the stored and the arriving versions of each primary key in the table.
 
-    The stored version competes too, so repeats, late arrivals and replays change nothing.
+    The stored version competes too, so repeats, late arrivals and replays rewrite no file.
     """
-    warehouse.finish_merge(spec)
-    keys = arrivals.select(*spec.primary_key).distinct()
-    stored = warehouse.read(spec).join(keys, keys.columns, "semi")
-    versions = stored.unionByName(arrivals.select(*spec.columns))
-    warehouse.merge(spec, keys, first_per_group(versions, spec.primary_key, newest_first))
+
+    def newest(stored: DataFrame) -> DataFrame:
+        versions = stored.unionByName(arrivals.select(*spec.columns))
+        return first_per_group(versions, spec.primary_key, newest_first)
+
+    warehouse.revise(spec, arrivals.select(*spec.primary_key), newest)

@@ -1,40 +1,17 @@
 """The physical layout of the facts, which does the work of a database's indexes.
 
 Both facts are always stored in one folder per purchase month, sorted by ``order_id``, so a read of
-some months opens no others. Bucketing them by ``order_id`` as well removes the shuffle from joins
-between them and from every aggregation per order.
+some months opens no others. On request they are bucketed by ``order_id`` as well, which removes the
+shuffle from joins between them and from every aggregation per order.
 """
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketmart import filesystem
 from marketmart.functions.numbers import money_total
 from marketmart.schema import Tables
-from marketmart.sources.warehouse import Warehouse
 from marketmart.views import with_purchase_month
 
-MIN_BUCKET_BYTES = 2**20
-MAX_BUCKET_BYTES = 2**31
-# Spark's default for spark.sql.sources.bucketing.maxBuckets.
-MAX_BUCKETS = 100_000
-
-
-def suggest_buckets(base: Warehouse) -> int | None:
-    """One bucket per core, but fewer for few lines and more where a bucket would outgrow a task.
-
-    A bucket is read by a single task. So if one order would fill two, the answer is None: without
-    buckets, Spark can spread that order's lines.
-    """
-    size = filesystem.size_in_bytes(base.spark, base.path("order_items"))
-    per_core = min(base.spark.sparkContext.defaultParallelism, size // MIN_BUCKET_BYTES)
-    buckets = min(max(1, per_core, math.ceil(size / MAX_BUCKET_BYTES)), MAX_BUCKETS)
-    orders = base["order_items"].groupBy("order_id").count()
-    largest_share = orders.agg(F.max("count") / F.sum("count")).first()[0] or 0
-    return None if largest_share * buckets > 2 else buckets
-
 
 def monthly_fact_totals(star: Tables) -> DataFrame:
     """Orders and their matched lines per month: the join that the layout is meant to serve."""

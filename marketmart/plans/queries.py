@@ -5,15 +5,17 @@ They write to ``target``, or to scratch space if none is given.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketmart.errors import StaleStarError, WarehouseError
+from marketmart.plans import lookups
 from marketmart.plans.extract import extract_coverage, extract_sample
-from marketmart.plans.layout import monthly_fact_totals, suggest_buckets
+from marketmart.plans.layout import monthly_fact_totals
 from marketmart.plans.publish import publish_reports
-from marketmart.plans.star_build import build_star_layer, refresh_statistics
+from marketmart.plans.star_build import build_star_layer, refresh_statistics, replace_star
 from marketmart.quality.profile import column_statistics
-from marketmart.schema.star import STAR_TABLES
+from marketmart.schema.star import F_ORDER, F_ORDER_ITEM, STAR_TABLES
 from marketmart.sources.catalog import CatalogWarehouse
 from marketmart.sources.warehouse import Warehouse, open_base
-from marketmart.star.storage import open_star, store_star_tables
+from marketmart.star.storage import open_star, open_star_for_audit
 
 
 def star_layer_build(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -21,18 +23,32 @@ def star_layer_build(spark: SparkSession, folder: str, target: str | None = None
     return build_star_layer(open_base(spark, folder), CatalogWarehouse(spark, target)).row_counts
 
 
-def fact_table_layout(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Store the facts by month and in buckets by order; returns monthly totals read back."""
-    base = open_base(spark, folder)
-    star = CatalogWarehouse(spark, target, buckets=suggest_buckets(base))
-    with star.rebuilding("star"):
-        store_star_tables(base, star)
+def fact_table_layout(
+    spark: SparkSession, folder: str, target: str | None = None, buckets: int | None = None
+) -> DataFrame:
+    """Store the facts by month, sorted by order; returns monthly totals read back."""
+    star = CatalogWarehouse(spark, target, buckets=buckets)
+    replace_star(open_base(spark, folder), star)
     return monthly_fact_totals(star)
 
 
+def base_table_layout(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Store five base tables arranged for their search keys; returns trial lookups on each key."""
+    base, arranged = open_base(spark, folder), Warehouse(spark, target)
+    if arranged.root == base.root:
+        raise WarehouseError("The tables cannot be stored in the folder that they are read from")
+    lookups.store_searched_tables(base, arranged)
+    return lookups.try_key_lookups(arranged)
+
+
+def star_member_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """The sales lines of the first, last and busiest seller, product and customer."""
+    return lookups.try_member_lookups(open_star(spark, folder, F_ORDER_ITEM))
+
+
 def star_table_statistics(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh the optimizer's statistics of the star; returns exact ones for every column."""
-    star = CatalogWarehouse(spark, open_star(spark, folder, *STAR_TABLES).root)
+    star = CatalogWarehouse(spark, open_star_for_audit(spark, folder, *STAR_TABLES).root)
     refresh_statistics(star)
     return column_statistics(star, STAR_TABLES)
 
@@ -40,9 +56,18 @@ def star_table_statistics(spark: SparkSession, folder: str) -> DataFrame:
 def business_reports_publish(
     spark: SparkSession, folder: str, target: str | None = None
 ) -> DataFrame:
-    """Store the ten reports of both layers; returns where the layers disagree."""
-    star = open_star(spark, folder, *STAR_TABLES)
-    return publish_reports(open_base(spark, folder), star, Warehouse(spark, target))
+    """Store the ten reports of both layers; returns where the layers disagree.
+
+    A star in ``folder`` is used if it is current, and rebuilt first if it is stale.
+    """
+    base = open_base(spark, folder)
+    try:
+        star = open_star(spark, folder, *STAR_TABLES)
+    except StaleStarError:
+        buckets = CatalogWarehouse(spark, folder).stored_buckets(F_ORDER)
+        star = CatalogWarehouse(spark, folder, buckets=buckets)
+        build_star_layer(base, star)
+    return publish_reports(base, star, Warehouse(spark, target))
 
 
 def order_sample_extract(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

@@ -97,3 +97,36 @@ SELECT layer, table_name, row_count,
 FROM (SELECT 'base' AS layer, table_name, row_count FROM loaded
     UNION ALL SELECT 'star', * FROM ({STAR_LAYER_BUILD}))
 WHERE (SELECT bool_and(published) FROM loaded)"""
+
+
+def _probes(rows: str, key: str) -> str:
+    orders = {"first": key, "last": f"{key} DESC", "busiest": f"count(*) DESC, {key}"}
+    return " UNION ALL ".join(
+        f"""(SELECT '{probe}' AS probe, {key} FROM {rows} WHERE {key} IS NOT NULL
+        GROUP BY {key} ORDER BY {order} LIMIT 1)"""
+        for probe, order in orders.items()
+    )
+
+
+BASE_TABLE_LAYOUT = VIEWS + " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, '{key}' AS key_column, probe, {key} AS key_value,
+        count(*) AS found_rows, {total(amount) if amount else "NULL"} AS found_amount,
+        (SELECT count(*) FROM {rows}) AS table_rows
+    FROM {rows} JOIN ({_probes(rows, key)}) USING ({key}) GROUP BY probe, {key}"""
+    for table, rows, key, amount in (
+        ("market_orders", "market_orders", "customer_id", None),
+        ("order_items", "order_items", "order_id", "price"),
+        ("order_items", "order_items", "product_id", "price"),
+        ("order_items", "order_items", "seller_id", "price"),
+        ("order_payments", "order_payments", "order_id", "payment_value"),
+        ("order_reviews", "latest_reviews", "order_id", None),
+        ("products", "products", "product_category_name", None),
+    )
+)
+
+STAR_MEMBER_LOOKUP = _STAR + " UNION ALL ".join(
+    f"""SELECT '{kind}' AS member_kind, probe, order_id, order_item_id, customer_id, seller_id,
+        product_id, purchase_date_key, order_status, late_flag, item_price, freight_value
+    FROM f_order_item JOIN ({_probes("f_order_item", f"{kind}_id")}) USING ({kind}_id)"""
+    for kind in ("seller", "product", "customer")
+)

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from marketmart.concurrency import map_concurrently
+from marketmart.concurrency import map_concurrently, run_concurrently
 from marketmart.errors import ConstraintError
 from marketmart.quality.audits import null_keys
 from marketmart.quality.constraints import broken_constraints
@@ -14,7 +14,9 @@ from marketmart.quality.reconcile import reconcile
 from marketmart.schema import Tables
 from marketmart.schema.star import STAR_TABLES
 from marketmart.sources.catalog import CatalogWarehouse
+from marketmart.sources.warehouse import Warehouse
 from marketmart.star.dimensions import require_purchase_times
+from marketmart.star.freshness import record_sources
 from marketmart.star.storage import store_star_tables
 
 log = logging.getLogger(__name__)
@@ -40,15 +42,26 @@ def build_star_layer(base: Tables, target: CatalogWarehouse) -> StarResult:
         ConstraintError: If a stored key is null, repeated or matches no dimension member.
     """
     require_purchase_times(base["market_orders"])
+    replace_star(base, target)
+    reconciliation, nulls, _ = run_concurrently(
+        target.spark,
+        lambda: reconcile(base, target),
+        lambda: null_keys(target).collect(),
+        lambda: refresh_statistics(target),
+    )
+    for key in nulls:
+        log.info("%s.%s is null in %s rows", key["fact_table"], key["key_column"], key["null_keys"])
+    return StarResult(row_counts(target, STAR_TABLES), reconciliation)
+
+
+def replace_star(base: Tables, target: Warehouse) -> None:
+    """Store all seven tables, and mark the layer as complete only if its keys are sound."""
     with target.rebuilding("star"):
+        record_sources(target, base)
         store_star_tables(base, target)
         broken = broken_constraints(target, STAR_TABLES)
         if broken:
             raise ConstraintError("star", broken)
-    refresh_statistics(target)
-    for key in null_keys(target).collect():
-        log.info("%s.%s is null in %s rows", key["fact_table"], key["key_column"], key["null_keys"])
-    return StarResult(row_counts(target, STAR_TABLES), reconcile(base, target))
 
 
 def refresh_statistics(star: CatalogWarehouse) -> None:

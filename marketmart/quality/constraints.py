@@ -19,6 +19,8 @@ from marketmart.scratch import materialize
 TABLE = "table_name"
 FOREIGN_KEY = "foreign_key"
 
+_INTEGERS = ("smallint", "int", "bigint")
+
 
 def stack_tables(tables: Tables, specs: Sequence[TableSpec]) -> DataFrame:
     return union_all(tables[spec.name].withColumn(TABLE, F.lit(spec.name)) for spec in specs)
@@ -30,11 +32,11 @@ def repeated_keys(
     """One row per primary or unique key value that occurs twice or more; nulls are skipped.
 
     Columns: the scope, ``table_name``, ``constraint_name``, ``key`` (an array with the text of each
-    key column) and ``copies``.
+    key column, integers last) and ``copies``.
     """
     keys = {
         spec.name: [
-            record(constraint_name=name, key=_key_text(columns))
+            record(constraint_name=name, key=_typed_key(spec, columns))
             for name, columns in spec.unique_keys.items()
         ]
         for spec in specs
@@ -45,6 +47,7 @@ def repeated_keys(
         .groupBy(*scope, TABLE, "constraint_name", "key")
         .agg(F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
+        .withColumn("key", _key_text(F.col("key")))
     )
 
 
@@ -86,9 +89,11 @@ def foreign_key_values(
     """
     links = [(spec, key) for spec in specs for key in spec.foreign_keys]
     as_parent = -1
+    all_integers = all(spec.columns[key.column] in _INTEGERS for spec, key in links)
 
     def mention(parent: str, column: str, link: int) -> Column:
-        return record(parent=parent, value=F.col(column).cast("string"), link=link)
+        value = F.col(column).cast("long" if all_integers else "string")
+        return record(parent=parent, value=value, link=link)
 
     parents = {key.parent for _, key in links}
     mentions = {
@@ -180,7 +185,7 @@ def flag_bad_rows(tables: Tables, specs: Sequence[TableSpec]) -> dict[str, DataF
     offenders = materialize(
         repeated_keys(stacked, specs)
         .select("constraint_name", "key")
-        .union(orphans.select("constraint_name", F.array("value"))),
+        .union(orphans.select("constraint_name", F.array(F.col("value").cast("string")))),
         "offending-keys",
     )
 
@@ -191,7 +196,7 @@ def flag_bad_rows(tables: Tables, specs: Sequence[TableSpec]) -> dict[str, DataF
         for name, columns in keys.items():
             bad_keys = offenders.where(F.col("constraint_name") == name).select("key")
             rows = (
-                rows.join(bad_keys, _key_text(columns) == F.col("key"), "left")
+                rows.join(bad_keys, _key_text(_typed_key(spec, columns)) == F.col("key"), "left")
                 .withColumn("is_bad", F.col("is_bad") | F.col("key").isNotNull())
                 .drop("key")
             )
@@ -204,10 +209,18 @@ def _any(conditions: Sequence[Column]) -> Column:
     return reduce(lambda left, right: left | right, conditions, F.lit(False))
 
 
-def _key_text(columns: Sequence[str]) -> Column:
-    """A key of any types as an array of text; null if one of its columns is null."""
-    has_null = _any([F.col(column).isNull() for column in columns])
-    return F.when(~has_null, F.array(*(F.col(column).cast("string") for column in columns)))
+def _typed_key(spec: TableSpec, columns: Sequence[str]) -> Column:
+    """Any key as the same type of struct, with integers left as such; null if a column is null."""
+    numbers = [name for name in columns if spec.columns[name] in _INTEGERS]
+    texts = [F.col(name).cast("string") for name in columns if name not in numbers]
+    key = record(
+        texts=F.array(*texts).cast("array<string>"), numbers=F.array(*numbers).cast("array<long>")
+    )
+    return F.when(~_any([F.col(name).isNull() for name in columns]), key)
+
+
+def _key_text(typed_key: Column) -> Column:
+    return F.concat(typed_key["texts"], typed_key["numbers"].cast("array<string>"))
 
 
 def _column_rules(spec: TableSpec) -> Iterator[tuple[str, str, Column]]:

@@ -6,27 +6,31 @@ from marketmart.quality import audits, profile, reconcile
 from marketmart.schema.base import BASE_TABLES
 from marketmart.schema.star import F_ORDER, FACTS
 from marketmart.sources.warehouse import open_base
-from marketmart.star.storage import open_star
+from marketmart.star.storage import open_star_for_audit
 
 
 def reconcile_report(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts and money totals of the facts against the base layer; warns on a mismatch."""
-    return reconcile.reconcile(open_base(spark, folder), open_star(spark, folder, *FACTS))
+    star = open_star_for_audit(spark, folder, *FACTS)
+    return reconcile.reconcile(open_base(spark, folder), star)
 
 
 def reconcile_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts of the facts against the base layer."""
-    return reconcile.reconcile_counts(open_base(spark, folder), open_star(spark, folder, *FACTS))
+    star = open_star_for_audit(spark, folder, *FACTS)
+    return reconcile.reconcile_counts(open_base(spark, folder), star)
 
 
 def reconcile_sums(spark: SparkSession, folder: str) -> DataFrame:
     """Money totals of the order fact against the base layer."""
-    return reconcile.reconcile_sums(open_base(spark, folder), open_star(spark, folder, F_ORDER))
+    star = open_star_for_audit(spark, folder, F_ORDER)
+    return reconcile.reconcile_sums(open_base(spark, folder), star)
 
 
 def reconcile_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Lines, item value and freight per month, in the base layer and in both facts."""
-    return reconcile.reconcile_by_month(open_base(spark, folder), open_star(spark, folder, *FACTS))
+    star = open_star_for_audit(spark, folder, *FACTS)
+    return reconcile.reconcile_by_month(open_base(spark, folder), star)
 
 
 def fact_dropped_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,12 +40,12 @@ def fact_dropped_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def audit_null_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Null counts of the facts' dimension keys, from one scan and no shuffle."""
-    return audits.null_keys(open_star(spark, folder, *FACTS))
+    return audits.null_keys(open_star_for_audit(spark, folder, *FACTS))
 
 
 def star_key_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Nulls, distinct values and orphans of the facts' dimension keys."""
-    return audits.star_key_audit(open_star(spark, folder, *FACTS))
+    return audits.star_key_audit(open_star_for_audit(spark, folder, *FACTS))
 
 
 def order_payment_mismatch(spark: SparkSession, folder: str) -> DataFrame:

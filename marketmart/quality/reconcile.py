@@ -5,6 +5,7 @@ A mismatch is therefore reported and explained, never raised.
 """
 
 import logging
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -20,36 +21,30 @@ from marketmart.views import with_purchase_month
 
 log = logging.getLogger(__name__)
 
-_ORDERS_CHECK = "orders_vs_f_order"
-_LINES_CHECK = "order_items_vs_f_order_item"
-_GMV_CHECK = "gmv_compare"
-_PAYMENT_CHECK = "payment_compare"
+# Each check with the base table and the fact that it compares, and the columns that it sums there.
+_COUNT_CHECKS = {
+    "orders_vs_f_order": {"market_orders": None, "f_order": None},
+    "order_items_vs_f_order_item": {"order_items": None, "f_order_item": None},
+}
+_SUM_CHECKS = {
+    "gmv_compare": {"order_items": "price", "f_order": "gmv_items"},
+    "payment_compare": {"order_payments": "payment_value", "f_order": "payment_total"},
+}
 
 
 def reconcile_counts(base: Tables, star: Tables) -> DataFrame:
     """The number of orders and of lines against the rows of their facts."""
-    rows = F.count("*")
-    return _compare(
-        _measure(base["market_orders"], "source_value", {_ORDERS_CHECK: rows}),
-        _measure(base["order_items"], "source_value", {_LINES_CHECK: rows}),
-        _measure(star["f_order"], "target_value", {_ORDERS_CHECK: rows}),
-        _measure(star["f_order_item"], "target_value", {_LINES_CHECK: rows}),
-    )
+    return _compare(base, star, _COUNT_CHECKS)
 
 
 def reconcile_sums(base: Tables, star: Tables) -> DataFrame:
     """The value of all lines and of all payments against the totals of the order fact."""
-    fact_totals = {_GMV_CHECK: F.sum("gmv_items"), _PAYMENT_CHECK: F.sum("payment_total")}
-    return _compare(
-        _measure(base["order_items"], "source_value", {_GMV_CHECK: F.sum("price")}),
-        _measure(base["order_payments"], "source_value", {_PAYMENT_CHECK: F.sum("payment_value")}),
-        _measure(star["f_order"], "target_value", fact_totals),
-    )
+    return _compare(base, star, _SUM_CHECKS)
 
 
 def reconcile(base: Tables, star: Tables) -> DataFrame:
     """Run the count and sum checks now, log a warning for each that fails, and return all four."""
-    checks = materialize(reconcile_counts(base, star).union(reconcile_sums(base, star)), "checks")
+    checks = materialize(_compare(base, star, _COUNT_CHECKS | _SUM_CHECKS), "checks")
     for check in checks.where(~F.col("passed")).collect():
         log.warning("Reconciliation check %s is off by %s", check["check_name"], check["delta"])
     return checks
@@ -125,7 +120,16 @@ def _measure(
     return totals.select(*group_by, one_row_each(records))
 
 
-def _compare(*sides: DataFrame) -> DataFrame:
+def _compare(base: Tables, star: Tables, checks: Mapping[str, Mapping]) -> DataFrame:
+    """Run the checks with one aggregate over each table."""
+    measures = defaultdict(dict)
+    for check, tables in checks.items():
+        for side, (table, column) in zip(("source_value", "target_value"), tables.items()):
+            measures[side, table][check] = F.sum(column) if column else F.count("*")
+    sides = (
+        _measure((base if side == "source_value" else star)[table], side, own)
+        for (side, table), own in measures.items()
+    )
     delta = (F.col("target_value") - F.col("source_value")).cast(MONEY_TOTAL)
     return (
         union_all(sides)

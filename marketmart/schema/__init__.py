@@ -1,12 +1,9 @@
 """Declarations of every table in the warehouse. No schema is ever inferred."""
 
-from marketmart.schema.base import BASE_TABLES, CSV_RECORDS, ORDER_UPDATES
+from marketmart.schema.base import BASE_TABLES, FEEDS
 from marketmart.schema.spec import ForeignKey, Tables, TableSpec
 from marketmart.schema.star import F_ORDER_SELLER, STAR_TABLES
 
-SPECS = {
-    spec.name: spec
-    for spec in (*BASE_TABLES, *STAR_TABLES, F_ORDER_SELLER, ORDER_UPDATES, CSV_RECORDS)
-}
+SPECS = {spec.name: spec for spec in (*BASE_TABLES, *STAR_TABLES, F_ORDER_SELLER, *FEEDS)}
 
 __all__ = ["SPECS", "ForeignKey", "TableSpec", "Tables"]

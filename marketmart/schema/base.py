@@ -48,6 +48,7 @@ PRODUCTS = TableSpec(
     "products",
     {"product_id": "string", "product_category_name": "string", **PRODUCT_MEASURES},
     primary_key=("product_id",),
+    lookup_by=("product_category_name",),
 )
 
 CATEGORY_TRANSLATION = TableSpec(
@@ -76,6 +77,7 @@ MARKET_ORDERS = TableSpec(
     primary_key=("order_id",),
     foreign_keys=(ForeignKey("fk_orders_customer_id", "customer_id", "customers"),),
     partition_by="order_purchase_timestamp",
+    lookup_by=("customer_id",),
 )
 
 ORDER_ITEMS = TableSpec(
@@ -95,6 +97,8 @@ ORDER_ITEMS = TableSpec(
         ForeignKey("fk_order_items_product_id", "product_id", "products"),
         ForeignKey("fk_order_items_seller_id", "seller_id", "sellers"),
     ),
+    partition_by="shipping_limit_date",
+    lookup_by=("order_id", "product_id", "seller_id"),
 )
 
 ORDER_PAYMENTS = TableSpec(
@@ -108,6 +112,7 @@ ORDER_PAYMENTS = TableSpec(
     },
     primary_key=("order_id", "payment_sequential"),
     foreign_keys=(ForeignKey("fk_order_payments_order_id", "order_id", "market_orders"),),
+    lookup_by=("order_id",),
 )
 
 ORDER_REVIEWS = TableSpec(
@@ -124,6 +129,7 @@ ORDER_REVIEWS = TableSpec(
     primary_key=("review_id",),
     foreign_keys=(ForeignKey("fk_order_reviews_order_id", "order_id", "market_orders"),),
     partition_by="review_creation_date",
+    lookup_by=("order_id",),
 )
 
 # A review id may repeat in an export; it becomes a key when the load keeps its newest row.
@@ -160,14 +166,26 @@ _STORED_AS_EXPORTED = (
 EXPORT_FILES = (*_STORED_AS_EXPORTED, REVIEW_EXPORT, GEOLOCATION_EXPORT)
 BASE_TABLES = (*_STORED_AS_EXPORTED, ORDER_REVIEWS, GEOLOCATION)
 
-# Whole new versions of orders.
-ORDER_UPDATES = TableSpec(
-    "order_updates", {"update_id": "bigint", "updated_at": TIMESTAMP, **MARKET_ORDERS.columns}
+_VERSION = {"update_id": "bigint", "updated_at": TIMESTAMP}
+
+# Whole new versions of orders and of lines. A version of a line may say that it is removed.
+ORDER_UPDATES = TableSpec("order_updates", {**_VERSION, **MARKET_ORDERS.columns})
+ORDER_ITEM_UPDATES = TableSpec(
+    "order_item_updates", {**_VERSION, "removed": "boolean", **ORDER_ITEMS.columns}
 )
 
-# The stored orders with the update that each came from. Files written by a load lack the two
-# version columns, which therefore read as null.
+# The stored orders and lines with the update that each came from. Files written by a load lack the
+# two version columns, which therefore read as null.
 VERSIONED_ORDERS = replace(MARKET_ORDERS, columns=ORDER_UPDATES.columns)
+VERSIONED_LINES = replace(ORDER_ITEMS, columns={**_VERSION, **ORDER_ITEMS.columns})
+
+# The last removal of each line, which keeps a late, older version from bringing the line back.
+LINE_REMOVALS = TableSpec(
+    "order_item_removals",
+    {**_VERSION, "order_id": "string", "order_item_id": "int"},
+    primary_key=ORDER_ITEMS.primary_key,
+    partition_by="updated_at",
+)
 
 # Unchecked uploads from other shops, one row per CSV record.
 CSV_RECORDS = TableSpec(
@@ -181,3 +199,5 @@ CSV_RECORDS = TableSpec(
     },
     primary_key=("record_id",),
 )
+
+FEEDS = (ORDER_UPDATES, ORDER_ITEM_UPDATES, CSV_RECORDS)

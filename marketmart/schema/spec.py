@@ -35,6 +35,8 @@ class TableSpec:
         max_length: The most characters a column may hold, trailing spaces aside.
         partition_by: A timestamp or yyyymmdd column; each of its months gets a folder.
         cluster_by: The join key by which rows are sorted, and optionally bucketed, in the files.
+        lookup_by: Keys that rows are searched by. Each gets Bloom filters, and without
+            ``cluster_by`` the files are sorted by the first.
     """
 
     name: str
@@ -46,6 +48,7 @@ class TableSpec:
     foreign_keys: tuple[ForeignKey, ...] = ()
     partition_by: str | None = None
     cluster_by: str | None = None
+    lookup_by: tuple[str, ...] = ()
 
     @classmethod
     def of(cls, name: str, rows: DataFrame) -> TableSpec:

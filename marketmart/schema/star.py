@@ -39,6 +39,7 @@ D_CUSTOMER = TableSpec(
     primary_key=("customer_key",),
     unique=("customer_id",),
     not_null=("customer_id",),
+    lookup_by=("customer_id",),
 )
 
 D_SELLER = TableSpec(
@@ -47,6 +48,7 @@ D_SELLER = TableSpec(
     primary_key=("seller_key",),
     unique=("seller_id",),
     not_null=("seller_id",),
+    lookup_by=("seller_id",),
 )
 
 D_PRODUCT = TableSpec(
@@ -60,6 +62,7 @@ D_PRODUCT = TableSpec(
     primary_key=("product_key",),
     unique=("product_id",),
     not_null=("product_id",),
+    lookup_by=("product_id",),
 )
 
 D_PAYMENT_TYPE = TableSpec(
@@ -131,6 +134,7 @@ F_ORDER_ITEM = TableSpec(
     ),
     partition_by="purchase_date_key",
     cluster_by="order_id",
+    lookup_by=("seller_key", "product_key", "customer_key"),
 )
 
 F_ORDER_SELLER = TableSpec(

@@ -50,6 +50,9 @@ class CatalogWarehouse(Warehouse):
     def table_name(self, spec: TableSpec) -> str:
         return f"`{self.database}`.`{spec.name}`"
 
+    def stored_buckets(self, spec: TableSpec) -> int | None:
+        return self._registration(spec).get("num_buckets")
+
     def register(self, spec: TableSpec) -> None:
         """Make a stored table known to a catalog that has not seen it being written."""
         if self._registration(spec):
@@ -110,10 +113,8 @@ class CatalogWarehouse(Warehouse):
         return self._scan_files(spec)
 
     def _overwrite(self, spec: TableSpec, rows: DataFrame, whole_table: bool) -> None:
-        registered = self._registration(spec)
-        if not whole_table:
-            buckets = registered.get("num_buckets")
-        else:
+        buckets = self.stored_buckets(spec)
+        if whole_table:
             buckets = self.buckets if spec.cluster_by else None
         self._create_database()
         writer = self._writer(spec, rows, whole_table, buckets)

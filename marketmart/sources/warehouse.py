@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+import uuid
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,9 @@ from marketmart.scratch import scratch_path, staged
 # The folder column of partitioned tables: yyyymm, or 0 for rows without a date.
 MONTH = "month_key"
 
+# In sorted files, a lookup reads only the pages whose range holds its value.
+_LOOKUP_PAGE_ROWS = 1000
+
 _BUILDING = "building"
 _COMPLETE = "complete"
 
@@ -51,27 +55,46 @@ class Warehouse:
             rows = rows.where(month.isin(list(months)))
         return rows.select(*spec.columns)
 
+    def find(self, spec: TableSpec, key: str, value: object) -> DataFrame:
+        """The rows whose ``key`` is ``value``; a key in ``lookup_by`` skips most other data."""
+        return self.read(spec).where(F.col(key) == F.lit(value))
+
     def replace(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's whole content and return it as stored."""
         if self._is_merging(spec):
             self._forget_merge(spec)
+        self._begin_version(spec)
         self._overwrite(spec, rows, whole_table=True)
         return self.read(spec)
 
+    def clear(self, spec: TableSpec) -> None:
+        self.replace(spec, constant_rows(self.spark, [], spec.ddl))
+
+    def version(self, name: str) -> str:
+        """A token that differs after every change that this library makes to the table."""
+        return self.read_note(f"{name}_version") or ""
+
     def create_if_absent(self, spec: TableSpec) -> None:
         if spec.name not in self:
-            self.replace(spec, constant_rows(self.spark, [], spec.ddl))
+            self.clear(spec)
 
     def append(self, spec: TableSpec, rows: DataFrame) -> None:
         """Add rows to a table that is not bucketed."""
+        self._begin_version(spec)
         self._writer(spec, rows).save(self.path(spec.name), mode="append")
 
     def merge(self, spec: TableSpec, keys: DataFrame, rows: DataFrame) -> None:
-        """Delete the stored rows that match ``keys`` and insert ``rows``.
+        """Replace the stored rows that match ``keys`` by ``rows``, which must match them too."""
+        self.revise(spec, keys, lambda _: rows)
 
-        Only the months that lose or gain a row are rewritten. Their new content is saved beside the
-        table before any is replaced, so a stop loses nothing: see :meth:`finish_merge`. Repeating a
-        merge changes nothing as long as every inserted row matches one of the keys.
+    def revise(
+        self, spec: TableSpec, keys: DataFrame, revised: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Replace the stored rows that match ``keys`` by what ``revised`` makes of them.
+
+        The whole table is read only for its key columns, and only the months in which a row really
+        differs are rewritten; a repeat rewrites nothing. Their new content is saved beside the
+        table before any is replaced, so a stop loses nothing: see :meth:`finish_merge`.
         """
         self.finish_merge(spec)
         stored = self._scan_files(spec)
@@ -79,13 +102,21 @@ class Warehouse:
             if not stored.isEmpty():
                 raise WarehouseError(f"{spec.name} is not stored by month; load it before merging")
             stored = stored.withColumn(MONTH, _month_of(spec))
-        with staged(keys.distinct(), "deleted") as deleted, staged(rows, "inserted") as inserted:
-            sizes = _month_sizes_after_merge(spec, stored, deleted, inserted)
-            kept = stored.where(F.col(MONTH).isin(list(sizes))).join(deleted, keys.columns, "anti")
-            merged = kept.drop(MONTH).unionByName(inserted)
-            merged.write.parquet(self._merge_path(spec), mode="overwrite")
-        emptied = [month for month, size in sizes.items() if size == 0]
-        self.write_note(_merge_note(spec), json.dumps(emptied))
+
+        def in_months(months: list[int]) -> DataFrame:
+            return stored.where(F.col(MONTH).isin(months)).drop(MONTH)
+
+        with ExitStack() as scratch:
+            keys = scratch.enter_context(staged(keys.distinct(), "keys"))
+            holding = _months(stored.join(keys, keys.columns, "semi"), F.col(MONTH))
+            matches = in_months(holding).join(keys, keys.columns, "semi").select(*spec.columns)
+            old = scratch.enter_context(staged(matches, "old-rows"))
+            new = scratch.enter_context(staged(revised(old).select(*spec.columns), "new-rows"))
+            changed = _months(_differences(old, new), _month_of(spec))
+            if changed:
+                kept = in_months(changed).join(keys, keys.columns, "anti")
+                merged = kept.unionByName(new.where(_month_of(spec).isin(changed)))
+                self._save_merge(spec, merged, changed)
         self.finish_merge(spec)
 
     def finish_merge(self, spec: TableSpec) -> None:
@@ -131,9 +162,19 @@ class Warehouse:
     def write_note(self, name: str, text: str) -> None:
         filesystem.write_note(self.spark, f"{self.root}/_state/{name}", text)
 
+    def _begin_version(self, spec: TableSpec) -> None:
+        self.write_note(f"{spec.name}_version", uuid.uuid4().hex)
+
     def _merge_path(self, spec: TableSpec) -> str:
         return f"{self.root}/_merges/{spec.name}"
 
+    def _save_merge(self, spec: TableSpec, rows: DataFrame, months: list[int]) -> None:
+        rows.write.parquet(self._merge_path(spec), mode="overwrite")
+        saved = self.spark.read.schema(spec.ddl).parquet(self._merge_path(spec))
+        emptied = set(months) - set(_months(saved, _month_of(spec)))
+        self._begin_version(spec)
+        self.write_note(_merge_note(spec), json.dumps(sorted(emptied)))
+
     def _is_merging(self, spec: TableSpec) -> bool:
         return bool(spec.partition_by and self.read_note(_merge_note(spec)))
 
@@ -175,9 +216,9 @@ class Warehouse:
             rows = rows.hint("rebalance", buckets, spec.cluster_by)
         elif folders:
             rows = rows.hint("rebalance", MONTH)
-        if spec.cluster_by and not buckets:
-            rows = rows.sortWithinPartitions(*folders, spec.cluster_by)
-        writer = rows.write.format("parquet").partitionBy(folders)
+        if (spec.cluster_by or spec.lookup_by) and not buckets:
+            rows = rows.sortWithinPartitions(*folders, spec.cluster_by or spec.lookup_by[0])
+        writer = rows.write.format("parquet").partitionBy(folders).options(**_lookup_options(spec))
         if buckets:
             writer = writer.bucketBy(buckets, spec.cluster_by).sortBy(spec.cluster_by)
         return writer.option("partitionOverwriteMode", "static" if whole_table else "dynamic")
@@ -202,21 +243,27 @@ def _month_of(spec: TableSpec) -> Column:
     return F.coalesce(month.cast("int"), F.lit(0))
 
 
-def _month_sizes_after_merge(
-    spec: TableSpec, stored: DataFrame, deleted: DataFrame, inserted: DataFrame
-) -> dict[int, int]:
-    """How many rows each month that a merge touches will hold. The calendar bounds the result."""
-    marks = deleted.withColumn("touched", F.lit(True))
-    before = stored.join(marks, deleted.columns, "left").select(
-        MONTH, "touched", F.col("touched").isNull().alias("stays")
-    )
-    arriving = inserted.select(
-        _month_of(spec).alias(MONTH), F.lit(True).alias("touched"), F.lit(True).alias("stays")
-    )
-    months = (
-        before.unionByName(arriving)
-        .groupBy(MONTH)
-        .agg(F.bool_or("touched").alias("touched"), F.count_if("stays").alias("size"))
-        .where("touched")
-    )
-    return {month[MONTH]: month["size"] for month in months.collect()}
+def _months(rows: DataFrame, month: Column) -> list[int]:
+    """The months that the rows lie in. The calendar bounds their number."""
+    return [found for (found,) in rows.select(month).distinct().collect()]
+
+
+def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The rows that one side has more often than the other."""
+    signed = old.withColumn("_sign", F.lit(-1)).unionByName(new.withColumn("_sign", F.lit(1)))
+    return signed.groupBy(*old.columns).agg(F.sum("_sign").alias("_sign")).where("_sign != 0")
+
+
+def _lookup_options(spec: TableSpec) -> dict[str, object]:
+    """Parquet settings under which a search for one value skips row groups and pages.
+
+    A column with few distinct values gets a dictionary instead of a Bloom filter, to the same end.
+    """
+    options = {}
+    for key in spec.lookup_by:
+        options[f"parquet.bloom.filter.enabled#{key}"] = True
+        options[f"parquet.bloom.filter.candidates.number#{key}"] = 10
+    if options:
+        options["parquet.bloom.filter.adaptive.enabled"] = True
+        options["parquet.page.row.count.limit"] = _LOOKUP_PAGE_ROWS
+    return options

@@ -84,7 +84,7 @@ def dim_product(base: Tables) -> DataFrame:
     return surrogate_keys(translated_products(base), "product_id", "product_key")
 
 
-def dim_payment_type(base: Tables) -> DataFrame:
+def payment_types(base: Tables) -> DataFrame:
     """The payment types in use, and the two that the order fact derives."""
     in_use = base["order_payments"].select("payment_type").dropna()
     derived = constant_rows(
@@ -92,7 +92,12 @@ def dim_payment_type(base: Tables) -> DataFrame:
         [{"payment_type": MIXED}, {"payment_type": NOT_DEFINED}],
         "payment_type string",
     )
-    keyed = surrogate_keys(in_use.union(derived).distinct(), "payment_type", "payment_type_key")
+    return in_use.union(derived).distinct()
+
+
+def dim_payment_type(base: Tables) -> DataFrame:
+    """One row for each of the :func:`payment_types`."""
+    keyed = surrogate_keys(payment_types(base), "payment_type", "payment_type_key")
     return keyed.select(checked_cast("payment_type_key", "smallint"), "payment_type")
 
 

@@ -78,9 +78,10 @@ def fact_order_seller(base: Tables) -> DataFrame:
 FACT_BUILDERS = {"f_order": fact_order, "f_order_item": fact_order_item}
 
 
-def with_natural_keys(star: Tables, fact: TableSpec) -> DataFrame:
-    """The stored fact with each surrogate key exchanged for the id that it stands for."""
-    rows, shown_as = star[fact.name], {}
+def with_natural_keys(star: Tables, fact: TableSpec, rows: DataFrame | None = None) -> DataFrame:
+    """The stored fact, or some ``rows`` of it, with each surrogate key exchanged for its id."""
+    rows = star[fact.name] if rows is None else rows
+    columns, shown_as = rows.columns, {}
     for key in fact.foreign_keys:
         dimension = SPECS[key.parent]
         if dimension is D_DATE:
@@ -88,7 +89,7 @@ def with_natural_keys(star: Tables, fact: TableSpec) -> DataFrame:
         shown_as[key.column] = natural_key = dimension.unique[0]
         members = _members(star, dimension).select(*dimension.primary_key, natural_key)
         rows = rows.join(members.toDF(key.column, natural_key), key.column)
-    return rows.select(*(shown_as.get(name, name) for name in fact.columns))
+    return rows.select(*(shown_as.get(name, name) for name in columns))
 
 
 def _with_dimension_keys(

@@ -1,17 +1,19 @@
 """Writing star tables in dependency order, and opening a star for reading."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import SparkSession
 
 from marketmart.concurrency import map_concurrently
 from marketmart.errors import WarehouseError
+from marketmart.incremental.dimensions import extend_dimension
 from marketmart.schema import Tables, TableSpec
-from marketmart.schema.star import DIMENSIONS, STAR_TABLES
+from marketmart.schema.star import DIMENSIONS, FACTS, STAR_TABLES
 from marketmart.sources.catalog import CatalogWarehouse
 from marketmart.sources.warehouse import Warehouse, open_base
 from marketmart.star.dimensions import DIMENSION_BUILDERS
 from marketmart.star.facts import FACT_BUILDERS
+from marketmart.star.freshness import require_current
 
 
 def store_star_tables(
@@ -19,13 +21,17 @@ def store_star_tables(
 ) -> None:
     """Replace the wanted tables and the dimensions that they point to.
 
-    Dimensions are written first, and facts look their keys up in what was stored.
+    Dimensions are written first, and facts look their keys up in what was stored. A dimension that
+    another stored fact points to is only extended, since new keys would corrupt that fact.
     """
-    names = {spec.name for spec in wanted}
-    names |= {key.parent for spec in wanted for key in spec.foreign_keys}
+    names = {spec.name for spec in wanted} | _dimensions_of(wanted)
+    in_use = _dimensions_of(fact for fact in FACTS if fact not in wanted and fact.name in star)
 
     def store_dimension(spec: TableSpec) -> None:
-        star.replace(spec, DIMENSION_BUILDERS[spec.name](base))
+        if spec.name in in_use:
+            extend_dimension(base, star, spec)
+        else:
+            star.replace(spec, DIMENSION_BUILDERS[spec.name](base))
 
     def store_fact(spec: TableSpec) -> None:
         star.replace(spec, FACT_BUILDERS[spec.name](base, star))
@@ -39,7 +45,7 @@ def partial_star(
 ) -> Warehouse:
     """Store just the wanted star tables of ``folder``, in ``target`` or else in scratch space.
 
-    A target that holds a whole star is refused: its other facts would not fit the new keys.
+    A target that holds a whole star is refused, as its tables are checked and replaced together.
     """
     star = Warehouse(spark, target)
     if star.is_complete("star"):
@@ -49,7 +55,23 @@ def partial_star(
 
 
 def open_star(spark: SparkSession, folder: str, *wanted: TableSpec) -> Warehouse:
-    """The star layer stored in ``folder``; if it has none, a :func:`partial_star`."""
+    """The star layer stored in ``folder``; if it has none, a :func:`partial_star`.
+
+    Raises:
+        StaleStarError: If base tables have changed since the stored star last took them in.
+    """
+    star = open_star_for_audit(spark, folder, *wanted)
+    if star.is_complete("star"):
+        require_current(star)
+    return star
+
+
+def open_star_for_audit(spark: SparkSession, folder: str, *wanted: TableSpec) -> Warehouse:
+    """Like :func:`open_star`, but a stale star is opened too, so that checks can examine it."""
     warehouse = CatalogWarehouse(spark, folder)
     warehouse.require_readable("star")
     return warehouse if warehouse.is_complete("star") else partial_star(spark, folder, *wanted)
+
+
+def _dimensions_of(tables: Iterable[TableSpec]) -> set[str]:
+    return {key.parent for spec in tables for key in spec.foreign_keys}

@@ -50,8 +50,8 @@ NEWEST_REVIEW = """review_answer_timestamp DESC NULLS LAST, review_creation_date
     review_comment_title NULLS LAST, review_comment_message NULLS LAST"""
 
 
-def with_views(orders: str = "market_orders") -> str:
-    """A ``WITH`` clause of shared views, over the given relation of orders.
+def with_views(orders: str = "market_orders", lines: str = "order_items") -> str:
+    """A ``WITH`` clause of shared views, over the given relations of orders and lines.
 
     The calendar's ``span`` covers the loaded orders too, since a merge never takes a day away.
     """
@@ -75,9 +75,9 @@ labelled_products AS (
     SELECT *, ifnull(product_category_name_english, product_category_name) AS category
     FROM products LEFT JOIN category_translation USING (product_category_name)),
 category_lines AS (
-    FROM order_items JOIN labelled_products USING (product_id) WHERE category IS NOT NULL),
+    FROM {lines} JOIN labelled_products USING (product_id) WHERE category IS NOT NULL),
 kept_lines AS (
-    FROM order_items JOIN kept_orders USING (order_id) JOIN sellers USING (seller_id)
+    FROM {lines} JOIN kept_orders USING (order_id) JOIN sellers USING (seller_id)
     JOIN labelled_products USING (product_id)),
 latest_reviews AS (
     FROM order_reviews
@@ -87,7 +87,7 @@ order_review AS (
     QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY {NEWEST_REVIEW}) = 1),
 line_sums AS (
     SELECT order_id, count(*) AS lines, sum(price) AS gmv, sum(freight_value) AS freight
-    FROM order_items GROUP BY ALL),
+    FROM {lines} GROUP BY ALL),
 payment_sums AS (
     SELECT order_id, count(*) AS payments, sum(payment_value) AS paid,
         if(count(DISTINCT payment_type) > 1, 'mixed', any_value(payment_type)) AS paid_by

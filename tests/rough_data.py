@@ -199,6 +199,18 @@ class _Maker:
 
         return self.with_repeats([version(number) for number in range(len(orders) // 2)])
 
+    def line_updates(self, lines: list[dict]) -> list[dict]:
+        def version(update_id: int) -> dict:
+            known, other = self.random.choice(lines[: len(lines) // 4]), self.random.choice(lines)
+            key = {name: known[name] for name in ("order_id", "order_item_id")}
+            added = [key | {"order_item_id": 99}, {"order_id": f"new{update_id % 11}"}]
+            content = self.random.choice([known, *(other | each for each in (key, key, *added))])
+            updated_at = datetime(2024, 9, 1) + timedelta(days=self.random.choice([0, 15, 29, 30]))
+            removed = self.random.random() < 0.3
+            return {"update_id": update_id, "updated_at": updated_at, "removed": removed} | content
+
+        return self.with_repeats([version(number) for number in range(len(lines) // 2)])
+
 
 def csv_field(value, always_quote: bool = False) -> str:
     if value is None:
@@ -238,5 +250,6 @@ def rough_tables(seed: int = 7, orphans: bool = True) -> dict[str, list[dict]]:
     names = ("record_id", "upload_id", "file_name", "record_no", "record_text")
     return tables | {
         "order_updates": maker.order_updates(tables["market_orders"]),
+        "order_item_updates": maker.line_updates(tables["order_items"]),
         "csv_records": [dict(zip(names, (key, *record))) for key, record in enumerate(records)],
     }

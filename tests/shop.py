@@ -38,6 +38,11 @@ def line(order_id, number, product_id, seller_id, limit, price, freight) -> dict
     }
 
 
+def line_update(update_id, updated_at, *content, removed=False) -> dict:
+    version = {"update_id": update_id, "updated_at": at(updated_at), "removed": removed}
+    return version | line(*content)
+
+
 def payment(order_id, number, payment_type, value) -> dict:
     return {
         "order_id": order_id,

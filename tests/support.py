@@ -13,15 +13,16 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from marketmart.schema import TableSpec
-from marketmart.schema.base import CSV_RECORDS, EXPORT_FILES, MONEY, ORDER_UPDATES, TIMESTAMP
+from marketmart.schema.base import EXPORT_FILES, FEEDS, MONEY, TIMESTAMP
 from marketmart.sources.csv_files import write_csv
 from marketmart.sources.warehouse import Warehouse
 from tests.rough_data import csv_field
 
-INPUT_TABLES = {spec.name: spec for spec in (*EXPORT_FILES, ORDER_UPDATES, CSV_RECORDS)}
+INPUT_TABLES = {spec.name: spec for spec in (*EXPORT_FILES, *FEEDS)}
 
 _ARROW_TYPES = {
     "string": pa.string(),
+    "boolean": pa.bool_(),
     "int": pa.int32(),
     "bigint": pa.int64(),
     "double": pa.float64(),
@@ -142,3 +143,21 @@ def frames(spark: SparkSession, tables: Mapping[str, Iterable[Mapping]]) -> dict
 def as_text(result: DataFrame) -> list[str]:
     """Each row as its values joined by blanks, which also shows the scale of decimals."""
     return [" ".join(map(str, row)) for row in result.collect()]
+
+
+def data_files(warehouse: Warehouse) -> set[Path]:
+    """The files of all tables. Spark never uses a name twice, so a rewrite changes the set."""
+    return set(Path(warehouse.root.removeprefix("file:")).glob("*.parquet/**/part-*"))
+
+
+def rows_scanned(result: DataFrame, table: str) -> int:
+    """Run the query and return how many rows of the table Parquet did not skip."""
+    with settings(result.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        result.collect()
+    leaves = result._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaves.apply(number) for number in range(leaves.size()))
+    return sum(
+        scan.metrics().apply("numOutputRows").value()
+        for scan in scans
+        if scan.relation().location().rootPaths().head().getName() == f"{table}.parquet"
+    )

@@ -3,26 +3,33 @@
 import random
 from datetime import timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from marketmart.concurrency import map_concurrently
+from marketmart.errors import StaleStarError
 from marketmart.incremental import queries_sql
 from marketmart.incremental.dimensions import add_members
-from marketmart.incremental.facts import apply_order_updates, stale_order_facts
+from marketmart.incremental.facts import stale_order_facts
 from marketmart.incremental.queries import buyer_address_history
+from marketmart.incremental.refresh import apply_updates
+from marketmart.plans.lookups import member_lines
+from marketmart.reports.queries import monthly_gmv_star
 from marketmart.schema.base import BASE_TABLES, MARKET_ORDERS, VERSIONED_ORDERS
 from marketmart.schema.star import D_CUSTOMER, F_ORDER, F_ORDER_ITEM
 from marketmart.sources.catalog import CatalogWarehouse
 from marketmart.sources.warehouse import Warehouse
 from marketmart.star.facts import with_natural_keys
+from marketmart.star.freshness import record_sources
 from marketmart.star.queries_sql import LINE_FACT_ROWS, ORDER_FACT_ROWS
 from marketmart.star.storage import store_star_tables
 from tests.rough_data import rough_tables
-from tests.shop import at, shop_tables, update
+from tests.shop import at, line_update, shop_tables, update
 from tests.support import (
     as_text,
     assert_matches_sql,
     assert_numbered_from_one,
+    data_files,
     frame,
     rows_of,
     write_tables,
@@ -33,14 +40,20 @@ def warehouse_of(spark, folder: str, buckets: int | None = None) -> CatalogWareh
     source, warehouse = Warehouse(spark, folder), CatalogWarehouse(spark, buckets=buckets)
     map_concurrently(spark, lambda spec: warehouse.replace(spec, source.read(spec)), BASE_TABLES)
     with warehouse.rebuilding("star"):
+        record_sources(warehouse, warehouse)
         store_star_tables(warehouse, warehouse)
     return warehouse
 
 
+def apply(warehouse, orders=(), lines=()):
+    feeds = {"order_updates": orders, "order_item_updates": lines}
+    return apply_updates(warehouse, *(frame(warehouse.spark, *feed) for feed in feeds.items()))
+
+
 def assert_facts_are_current(warehouse, folder):
     for fact, rows in ((F_ORDER, ORDER_FACT_ROWS), (F_ORDER_ITEM, LINE_FACT_ROWS)):
         stored = with_natural_keys(warehouse, fact)
-        assert_matches_sql(stored, folder, queries_sql.CURRENT_VIEWS + rows)
+        assert_matches_sql(stored, folder, queries_sql.FULLY_CURRENT_VIEWS + rows)
     assert stale_order_facts(warehouse, warehouse).collect() == []
 
 
@@ -48,27 +61,48 @@ def test_overlapping_feeds_in_any_order_equal_a_rebuild(spark, rough):
     warehouse = warehouse_of(spark, rough, buckets=2)
     keys = rows_of(warehouse["d_customer"])
 
-    feed = sorted(rough_tables()["order_updates"], key=lambda row: row["updated_at"])
-    newer, older = feed[len(feed) // 3 :], feed[: len(feed) // 2]
-    for batch in (newer, older):
-        apply_order_updates(warehouse, frame(spark, "order_updates", batch))
+    feeds = [
+        sorted(rough_tables()[name], key=lambda row: row["updated_at"])
+        for name in ("order_updates", "order_item_updates")
+    ]
+    apply(warehouse, *(feed[len(feed) // 3 :] for feed in feeds))
+    apply(warehouse, *(feed[: len(feed) // 2] for feed in feeds))
+    files = data_files(warehouse)
+    apply(warehouse, *(feed[::2] for feed in feeds))
+    assert data_files(warehouse) == files
 
     orders = warehouse.read(VERSIONED_ORDERS).select(*MARKET_ORDERS.columns, "update_id")
     assert_matches_sql(orders, rough, queries_sql.CURRENT_ORDERS)
+    assert_matches_sql(warehouse["order_items"], rough, queries_sql.CURRENT_LINES)
     assert_facts_are_current(warehouse, rough)
     assert rows_of(warehouse["d_customer"]) == keys
 
 
-def test_a_growing_calendar_resolves_the_dates_of_unchanged_orders(spark, tmp_path):
+def test_a_stopped_batch_blocks_the_reports_until_the_facts_catch_up(spark, tmp_path, monkeypatch):
     """The new order takes the calendar past the shipping limit of o2; o4 leaves the fact."""
     feed = [
         update(1, "03-01", "o5", "c1", "created", "2020-01-02"),
         update(2, "03-01", "o4", None, "created", "02-02"),
     ]
-    folder = write_tables(tmp_path, shop_tables() | {"order_updates": feed})
+    lines = [line_update(1, "03-01", "o1", 3, "p2", "s2", None, 0, 0, removed=True)]
+    feeds = {"order_updates": feed, "order_item_updates": lines}
+    folder = write_tables(tmp_path, shop_tables() | feeds)
     warehouse = warehouse_of(spark, folder)
-    apply_order_updates(warehouse, frame(spark, "order_updates", feed))
 
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(warehouse, "merge", stop)
+        apply(warehouse, feed, lines)
+    with pytest.raises(StaleStarError, match="market_orders, order_items"):
+        monthly_gmv_star(spark, warehouse.root)
+    checks = apply(warehouse)
+
+    assert as_text(checks.where("NOT passed").select("check_name")) == ["orders_vs_f_order"]
+    monthly = as_text(monthly_gmv_star(spark, warehouse.root))
+    assert monthly == ["2018-01-01 3 270.00", "2020-01-01 1 0.00"]
+    assert as_text(member_lines(warehouse, "seller", "s2").select("order_id")) == ["o3"]
     assert_facts_are_current(warehouse, folder)
     calendar = warehouse["d_date"].agg(F.count("*"), F.min("date"), F.max("date"))
     assert as_text(calendar) == ["728 2018-01-05 2020-01-02"]
@@ -77,7 +111,7 @@ def test_a_growing_calendar_resolves_the_dates_of_unchanged_orders(spark, tmp_pa
 def test_the_calendar_keeps_days_that_no_order_needs_any_more(spark, tmp_path):
     feed = [update(1, "03-01", "o3", "c2", "canceled", "01-25 08:00")]
     warehouse = warehouse_of(spark, write_tables(tmp_path, shop_tables()))
-    apply_order_updates(warehouse, frame(spark, "order_updates", feed))
+    apply(warehouse, feed)
     assert as_text(warehouse["d_date"].agg(F.count("*"), F.max("date"))) == ["42 2018-02-15"]
 
 

@@ -13,11 +13,14 @@ from marketmart.errors import (
     IncompleteLayerError,
     MalformedRecordError,
     MissingInputError,
+    StaleStarError,
 )
 from marketmart.plans import queries_sql
 from marketmart.plans.base_load import load_base_layer
+from marketmart.plans.queries import business_reports_publish
 from marketmart.plans.refresh import inventory, refresh_warehouse
 from marketmart.plans.star_build import build_star_layer
+from marketmart.quality.queries import reconcile_sums
 from marketmart.reports.queries import monthly_gmv_base, monthly_gmv_star
 from marketmart.schema.star import F_ORDER, F_ORDER_ITEM
 from marketmart.sources.catalog import CatalogWarehouse
@@ -160,6 +163,23 @@ def test_a_restart_loads_exports_that_changed_meanwhile(spark, tmp_path):
         assert as_text(report(spark, folder)) == ["2018-01-01 3 300.00", "2018-02-01 1 7.00"]
 
 
+def test_a_reload_makes_the_star_stale_until_publishing_rebuilds_it(spark, tmp_path):
+    tables, folder = shop_tables(), str(tmp_path / "warehouse")
+    refresh_warehouse(write_exports(tmp_path, tables), CatalogWarehouse(spark, folder))
+    for row in tables["order_items"]:
+        row["price"] *= 2
+    load_base_layer(write_exports(tmp_path, tables), Warehouse(spark, folder))
+
+    with pytest.raises(StaleStarError, match="order_items"):
+        monthly_gmv_star(spark, folder)
+    assert as_text(reconcile_sums(spark, folder).where("NOT passed").select("delta")) == ["-300.00"]
+    business_reports_publish(spark, folder, str(tmp_path / "reports"))
+    for layer in ("base", "star"):
+        published = spark.read.parquet(str(tmp_path / "reports" / f"monthly_gmv_{layer}.parquet"))
+        assert "2018-01-01 3 600.00" in as_text(published)
+    assert "2018-01-01 3 600.00" in as_text(monthly_gmv_star(spark, folder))
+
+
 @pytest.mark.parametrize(
     ("table", "row", "column", "deltas"),
     [

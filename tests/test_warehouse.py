@@ -11,18 +11,22 @@ from marketmart import filesystem
 from marketmart.errors import IncompleteLayerError, WarehouseError
 from marketmart.incremental.upsert import upsert
 from marketmart.plans import layout
+from marketmart.plans.queries import fact_table_layout
 from marketmart.plans.star_build import refresh_statistics
 from marketmart.quality.audits import star_key_audit
 from marketmart.schema import TableSpec
-from marketmart.schema.star import STAR_TABLES
-from marketmart.scratch import scratch_path, staged
+from marketmart.schema.star import F_ORDER, STAR_TABLES
+from marketmart.scratch import Staging, scratch_path, staged
 from marketmart.sources.catalog import CatalogWarehouse
 from marketmart.sources.warehouse import Warehouse
+from marketmart.star.facts import with_natural_keys
+from marketmart.star.queries import dim_customer, fact_order
 from marketmart.star.storage import store_star_tables
 from tests.shop import shop_tables
 from tests.support import (
     as_text,
     assert_same_rows,
+    data_files,
     final_plan,
     frames,
     rows_of,
@@ -78,13 +82,15 @@ def test_reading_one_month_opens_no_other(warehouse, tmp_path):
 
 
 def test_merge_rewrites_only_the_months_concerned(spark, warehouse, tmp_path):
-    """It updates a, deletes c and so empties February, moves e, and inserts f."""
+    """It updates a, deletes c and so empties February, repeats d, moves e, and inserts f."""
     march = month_files(tmp_path, 202403)
-    changed = [("a", 20240106), ("e", 20240401), ("f", None)]
+    changed = [("a", 20240106), ("e", 20240401), ("f", None), STORED[3]]
+    files = []
     for _ in range(2):
-        warehouse.merge(EVENTS, ids(spark, "aacef"), events(spark, changed))
-        assert_same_rows(rows_of(warehouse.read(EVENTS)), [STORED[1], STORED[3], *changed])
-    assert month_files(tmp_path, 202403) == march
+        warehouse.merge(EVENTS, ids(spark, "aacdef"), events(spark, changed))
+        assert_same_rows(rows_of(warehouse.read(EVENTS)), [STORED[1], *changed])
+        files.append(data_files(warehouse))
+    assert month_files(tmp_path, 202403) == march and march < files[0] == files[1]
 
 
 def test_a_table_emptied_by_a_merge_can_be_filled_again(spark, warehouse):
@@ -151,12 +157,19 @@ def test_another_folder_cannot_take_over_a_registered_table(spark, tmp_path):
     assert_same_rows(rows_of(first.read(EVENTS)), STORED)
 
 
-@pytest.mark.parametrize(("orders", "is_bucketed"), [(3, False), (300, True)])
-def test_a_giant_order_rules_out_buckets(spark, tmp_path, monkeypatch, orders, is_bucketed):
-    monkeypatch.setattr(layout, "MAX_BUCKET_BYTES", 200)
-    lines = [{"order_id": f"o{number % orders}", "order_item_id": number} for number in range(900)]
-    base = Warehouse(spark, write_tables(tmp_path, {"order_items": lines}))
-    assert (layout.suggest_buckets(base) is not None) == is_bucketed
+def test_facts_are_bucketed_only_on_request(spark, tmp_path):
+    folder, target = write_tables(tmp_path / "shop", shop_tables()), str(tmp_path / "star")
+    for buckets in (None, 2):
+        fact_table_layout(spark, folder, target, buckets)
+        assert CatalogWarehouse(spark, target).stored_buckets(F_ORDER) == buckets
+
+
+def test_rebuilding_a_dimension_keeps_the_keys_of_stored_facts(spark, tmp_path):
+    tables, target = shop_tables(), str(tmp_path / "star")
+    orders = rows_of(fact_order(spark, write_tables(tmp_path / "before", tables), target))
+    tables["customers"] += [{"customer_id": f"new{number}"} for number in range(20)]
+    assert dim_customer(spark, write_tables(tmp_path / "after", tables), target).count() == 23
+    assert_same_rows(rows_of(with_natural_keys(Warehouse(spark, target), F_ORDER)), orders)
 
 
 def test_bucketed_facts_join_without_a_shuffle(spark, bucketed_star):
@@ -192,6 +205,13 @@ def test_staged_rows_live_in_the_checkpoint_folder_for_one_block(spark):
     assert not filesystem.exists(spark, path)
 
 
+def test_each_stored_step_frees_the_one_before(spark):
+    with Staging(spark, "test") as steps:
+        first = steps.store(spark.range(3))
+        second = steps.store(first.where("id > 0"))
+        assert second.count() == 2 and not filesystem.exists(spark, first.inputFiles()[0])
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(WarehouseError, match="spark.checkpoint.dir"):
