@@ -10,24 +10,29 @@ from types import ModuleType
 from pyspark.sql import DataFrame, SparkSession
 
 from marketmart.analytics import queries as analytics
-from marketmart.errors import ConstraintError, WarehouseError
+from marketmart.errors import ConstraintError, MissingInputError, WarehouseError
 from marketmart.incremental import queries as incremental
 from marketmart.incremental.dimensions import extend_dimensions
-from marketmart.incremental.facts import apply_order_updates
+from marketmart.incremental.refresh import apply_updates
 from marketmart.models import queries as models
+from marketmart.operators.frames import constant_rows
 from marketmart.plans import queries as plans
 from marketmart.plans.base_load import LoadResult, load_base_layer
 from marketmart.plans.extract import extract_sample
+from marketmart.plans.lookups import MEMBER_KINDS, member_lines
 from marketmart.plans.refresh import inventory, refresh_warehouse
 from marketmart.plans.star_build import StarResult, build_star_layer
 from marketmart.quality import queries as quality
 from marketmart.reports import queries as reports
 from marketmart.schema import SPECS
 from marketmart.schema.base import BASE_TABLES, CATEGORY_TRANSLATION
+from marketmart.schema.star import F_ORDER_ITEM
 from marketmart.session import create_session
 from marketmart.sources.catalog import CatalogWarehouse
 from marketmart.sources.warehouse import Warehouse, open_base
 from marketmart.star import queries as star
+from marketmart.star.freshness import changed_sources
+from marketmart.star.storage import open_star
 from marketmart.streaming import alerts, ingest, sales, status_board
 from marketmart.streaming.runner import StreamOptions, read_arrivals
 from marketmart.uploads import queries as uploads
@@ -94,13 +99,21 @@ def _refresh(args: argparse.Namespace) -> None:
 
 
 def _apply_updates(args: argparse.Namespace) -> None:
-    """Merge new order versions into the stored orders and facts."""
+    """Merge new versions of orders and lines into the stored tables, and reconcile them."""
     warehouse = _warehouse(args)
-    apply_order_updates(warehouse, Warehouse(warehouse.spark, args.folder)["order_updates"])
+    batch, names = Warehouse(warehouse.spark, args.folder), ("order_updates", "order_item_updates")
+    if not any(name in batch for name in names):
+        raise MissingInputError(f"{args.folder} holds neither {' nor '.join(names)}")
+    feeds = (
+        batch[name] if name in batch else constant_rows(batch.spark, [], SPECS[name].ddl)
+        for name in names
+    )
+    if (checks := apply_updates(warehouse, *feeds)) is not None:
+        _show(checks)
 
 
 def _extend_dimensions(args: argparse.Namespace) -> None:
-    """Add new customers, sellers, products and days to the dimensions, keeping all keys."""
+    """Add new members and days to the dimensions, keeping all keys."""
     warehouse = _warehouse(args)
     warehouse.require_readable("star")
     extend_dimensions(_base(args), warehouse)
@@ -118,6 +131,11 @@ def _stream(args: argparse.Namespace) -> None:
     start(*inputs, warehouse, options).awaitTermination()
 
 
+def _fold_reviews(args: argparse.Namespace) -> None:
+    """Merge the review stream's recent changes into the review table now."""
+    ingest.fold_review_changes(_warehouse(args))
+
+
 def _gate_uploads(args: argparse.Namespace) -> None:
     """Store the sound uploads among a folder's CSV records, and refuse the others."""
     verdicts = uploads.csv_upload_gate(create_session(), args.folder, args.output)
@@ -152,12 +170,28 @@ def _sql(args: argparse.Namespace) -> None:
     """Show or save the result of a Spark SQL query over the base and star tables of a folder."""
     warehouse = CatalogWarehouse(create_session(), args.folder)
     warehouse.require_readable("base", "star")
+    if warehouse.is_complete("star") and (changed := changed_sources(warehouse)):
+        log.warning("The star tables lag behind %s", ", ".join(changed))
     for table in SPECS:
         if table in warehouse:
             warehouse[table].createOrReplaceTempView(table)
     _deliver(warehouse.spark.sql(args.statement), args.save)
 
 
+def _find(args: argparse.Namespace) -> None:
+    """Show or save the rows of a base table that have one value of a search key."""
+    spec = SPECS[args.table]
+    if args.key not in spec.lookup_by:
+        raise WarehouseError(f"{spec.name} is searched by {', '.join(spec.lookup_by)}")
+    _deliver(open_base(create_session(), args.folder).find(spec, args.key, args.value), args.save)
+
+
+def _sales_of(args: argparse.Namespace) -> None:
+    """Show or save the sales lines of one seller, product or customer."""
+    stored = open_star(create_session(), args.folder, F_ORDER_ITEM)
+    _deliver(member_lines(stored, args.kind, args.value), args.save)
+
+
 def _list(_: argparse.Namespace) -> None:
     """List the named queries."""
     for name, query in QUERIES.items():
@@ -210,6 +244,10 @@ _ARGUMENTS = {
     "inbox": dict(help="folder with one subfolder of arriving files per table"),
     "job": dict(choices=STREAMS),
     "name": dict(choices=QUERIES, metavar="name", help="see the command 'list'"),
+    "table": dict(choices=[spec.name for spec in BASE_TABLES if spec.lookup_by]),
+    "key": dict(help="the column to search"),
+    "kind": dict(choices=MEMBER_KINDS),
+    "value": dict(help="the id or name to look for"),
     "statement": dict(help="a query, in which tables go by their plain names"),
     "--file": dict(
         type=_file_name,
@@ -222,7 +260,9 @@ _ARGUMENTS = {
     "--database": dict(help="the warehouse's name in Spark's catalog"),
     "--buckets": dict(type=int, help="bucket both facts by order id, into this many buckets"),
     "--every": dict(help="keep running, with a batch at this interval, such as '1 minute'"),
-    "--key-shards": dict(type=int, default=1, help="tasks per key in a join of two streams"),
+    "--key-shards": dict(
+        type=int, default=StreamOptions.key_shards, help="tasks per key in a join of two streams"
+    ),
     "--percent": dict(type=int, default=10, help="share of the orders to draw"),
     "--seed": dict(type=int, default=0, help="the same seed draws the same orders"),
     "--target": dict(help="folder in which to keep the tables that the query stores"),
@@ -239,11 +279,14 @@ _COMMANDS = {
         _stream,
         ["job", "inbox", "warehouse", "--base", "--every", "--key-shards", "--database"],
     ),
+    "fold-reviews": (_fold_reviews, ["warehouse", "--database"]),
     "gate-uploads": (_gate_uploads, ["folder", "output"]),
     "publish": (_publish, ["folder", "output"]),
     "extract": (_extract, ["folder", "output", "--percent", "--seed"]),
     "query": (_query, ["name", "folder", "--save", "--target"]),
     "sql": (_sql, ["statement", "folder", "--save"]),
+    "find": (_find, ["table", "key", "value", "folder", "--save"]),
+    "sales-of": (_sales_of, ["kind", "value", "folder", "--save"]),
     "list": (_list, []),
 }
 

@@ -31,7 +31,9 @@ REVIEW_ALERTS = TableSpec(
 )
 
 
-def review_alerts(orders: DataFrame, reviews: DataFrame, shards: int = 1) -> DataFrame:
+def review_alerts(
+    orders: DataFrame, reviews: DataFrame, shards: int = CATCH_UP.key_shards
+) -> DataFrame:
     """The bad reviews answered within a week after their order's delivery, each once.
 
     Either input may be a stream. Both are filtered and narrowed, and repeated reviews are dropped,
@@ -46,7 +48,11 @@ def review_alerts(orders: DataFrame, reviews: DataFrame, shards: int = 1) -> Dat
     every_shard = F.explode(F.lit(list(range(shards))))
     deadline = F.col(delivered_at) + F.make_dt_interval(hours=F.lit(ALERT_WITHIN_HOURS))
     return (
-        complaints.distinct()
+        # A stream has no partial aggregate for this, so each task's copies are thinned out first.
+        complaints.withColumn("origin", F.spark_partition_id())
+        .distinct()
+        .drop("origin")
+        .distinct()
         .withColumn("shard", F.pmod(F.hash(*REVIEW_ALERTS.primary_key), F.lit(shards)))
         .join(deliveries.withColumn("shard", every_shard), ["order_id", "shard"])
         .where(F.col(answered_at).between(F.col(delivered_at), deadline))

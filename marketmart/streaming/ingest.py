@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketmart.concurrency import map_concurrently
+from marketmart.filesystem import size_in_bytes
 from marketmart.incremental.upsert import upsert
 from marketmart.operators.frames import union_all
+from marketmart.schema import TableSpec
 from marketmart.schema.base import EXPORT_FILES, ORDER_REVIEWS
 from marketmart.scratch import staged
 from marketmart.sources.warehouse import Warehouse
@@ -22,11 +24,15 @@ from marketmart.uploads.records import (
     upload_table,
     well_formed,
 )
-from marketmart.views import newest_review_first
+from marketmart.views import latest_reviews, newest_review_first
 
 STAGING_TABLES = {file.name: upload_table("staging", file) for file in EXPORT_FILES}
 STAGING_QUARANTINE = replace(QUARANTINE, name="staging_quarantine")
 
+# Review rows that have arrived and are not merged yet. A repeated batch may leave copies here.
+REVIEW_CHANGES = TableSpec("order_review_changes", ORDER_REVIEWS.columns)
+FOLD_SHARE = 0.1
+
 
 def start_csv_ingest(
     records: DataFrame, target: Warehouse, options: StreamOptions = CATCH_UP
@@ -71,10 +77,35 @@ def ingest_summary(warehouse: Warehouse) -> DataFrame:
 def start_reviews_upsert(
     reviews: DataFrame, target: Warehouse, options: StreamOptions = CATCH_UP
 ) -> StreamingQuery:
-    """Keep the stored review table at the newest row of each review id."""
-    target.create_if_absent(ORDER_REVIEWS)
+    """Keep :func:`current_reviews` at the newest row of each review id.
+
+    Merging a few rows can rewrite many months. So a batch only appends to the recent changes, and
+    these are merged once they are ``FOLD_SHARE`` of the table. However long the history, a row thus
+    costs a constant amount of rewriting, and a small table takes in every batch at once.
+    """
+    for spec in (ORDER_REVIEWS, REVIEW_CHANGES):
+        target.create_if_absent(spec)
+
+    def size(spec: TableSpec) -> int:
+        return size_in_bytes(target.spark, target.path(spec.name))
+
+    def add(batch: DataFrame, _: int) -> None:
+        target.finish_merge(ORDER_REVIEWS)
+        target.append(REVIEW_CHANGES, latest_reviews(batch))
+        if size(REVIEW_CHANGES) >= FOLD_SHARE * size(ORDER_REVIEWS):
+            fold_review_changes(target)
+
+    return start(reviews.writeStream.foreachBatch(add), target, "reviews_upsert", options)
+
+
+def fold_review_changes(warehouse: Warehouse) -> None:
+    """Merge the recent changes into the review table. After a stop, nothing is lost or doubled."""
+    upsert(warehouse, ORDER_REVIEWS, warehouse.read(REVIEW_CHANGES), newest_review_first())
+    warehouse.clear(REVIEW_CHANGES)
 
-    def merge(batch: DataFrame, _: int) -> None:
-        upsert(target, ORDER_REVIEWS, batch, newest_review_first())
 
-    return start(reviews.writeStream.foreachBatch(merge), target, "reviews_upsert", options)
+def current_reviews(warehouse: Warehouse) -> DataFrame:
+    """The review table as it will be once the recent changes are folded in."""
+    stored, changes = warehouse.read(ORDER_REVIEWS), warehouse.read(REVIEW_CHANGES)
+    contested = stored.join(changes, "review_id", "semi").unionByName(changes)
+    return stored.join(changes, "review_id", "anti").unionByName(latest_reviews(contested))

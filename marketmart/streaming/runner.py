@@ -36,7 +36,7 @@ class StreamOptions:
 
     every: str | None = None
     state_partitions: int | None = None
-    key_shards: int = 1
+    key_shards: int = 4
 
 
 CATCH_UP = StreamOptions()

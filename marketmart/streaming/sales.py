@@ -6,11 +6,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketmart.functions.numbers import MONEY_TOTAL, money_sum
 from marketmart.functions.orders import is_canceled, purchase_month
+from marketmart.operators.frames import union_all
 from marketmart.schema import Tables, TableSpec
 from marketmart.schema.base import TIMESTAMP
+from marketmart.scratch import staged
 from marketmart.sources.warehouse import Warehouse
 from marketmart.streaming.runner import CATCH_UP, StreamOptions, start
-from marketmart.streaming.sinks import BatchTable, RunningTotals
+from marketmart.streaming.sinks import RunningTotals
 from marketmart.views import customer_orders
 
 LIVE_MONTHLY_GMV = TableSpec(
@@ -19,9 +21,6 @@ LIVE_MONTHLY_GMV = TableSpec(
     primary_key=("purchase_month",),
 )
 
-# What each batch added for each order; "orders" is 1 in the batch that brought its first line.
-_ORDER_SALES = TableSpec("live_order_sales", {"order_id": "string", **LIVE_MONTHLY_GMV.columns})
-
 PURCHASE_WINDOWS = TableSpec(
     "purchase_windows",
     {
@@ -40,29 +39,30 @@ def start_monthly_gmv(
 ) -> StreamingQuery:
     """Keep the lines, exact order count and GMV of each purchase month current as lines arrive.
 
-    An order counts once however far apart its lines arrive: each batch is reduced to one row per
-    order and looked up among the orders of earlier batches.
+    An order counts once however far apart its lines arrive. Spark's state store counts each order's
+    lines, and an order is new in the batch that brings all its lines so far. A batch thus touches
+    the state of its own orders and no earlier batch.
     """
-    order_sales = BatchTable(target, _ORDER_SALES)
     totals = RunningTotals(target, LIVE_MONTHLY_GMV, counter="lines")
-    order_sales.open()
     totals.open()
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        counted = order_sales.before(batch_id).where(F.col("orders") == 1)
-        sales = (
-            batch.groupBy("order_id")
-            .agg(F.count("*").alias("lines"), money_sum("price").alias("gmv_items"))
-            .join(base["market_orders"], "order_id")
-            .join(counted.select("order_id", F.lit(0).alias("orders")), "order_id", "left")
-            .withColumn("purchase_month", purchase_month())
-            .fillna({"orders": 1})
+        arrived = F.count_if(F.isnull("lines_so_far"))
+        sales = batch.groupBy("order_id").agg(
+            arrived.alias("lines"),
+            (arrived == F.max("lines_so_far")).cast("int").alias("orders"),
+            money_sum("price").alias("gmv_items"),
         )
-        totals.add(batch_id, order_sales.write(batch_id, sales))
+        months = base["market_orders"].select("order_id", purchase_month().alias("purchase_month"))
+        # Stored, so that Spark knows the batch's size and need not shuffle the orders for a few.
+        with staged(sales, "sales") as stored:
+            totals.add(batch_id, months.join(stored, "order_id"))
 
     # Spark does not prune a stream's columns by what its batches go on to use.
     prices = lines.select("order_id", "price")
-    return start(prices.writeStream.foreachBatch(add), target, "monthly_gmv", options)
+    counts = prices.groupBy("order_id").agg(F.count("*").alias("lines_so_far"))
+    writer = union_all([prices, counts]).writeStream.outputMode("update").foreachBatch(add)
+    return start(writer, target, "monthly_gmv", options)
 
 
 def start_purchase_windows(

@@ -20,28 +20,14 @@ class BatchTable:
         self.warehouse = warehouse
         self.spec = spec
 
-    def open(self, opening_rows: DataFrame | None = None) -> None:
-        """Create the table with its opening rows, unless an earlier run has done so."""
-        if self.warehouse.is_complete(self.spec.name):
-            return
-        if opening_rows is None:
-            opening_rows = constant_rows(self.warehouse.spark, [], self.spec.ddl)
-        with self.warehouse.rebuilding(self.spec.name):
-            self.write(OPENING_BATCH, opening_rows)
+    def open(self) -> None:
+        """Create the table, unless an earlier run has done so."""
+        if not self.warehouse.is_complete(self.spec.name):
+            with self.warehouse.rebuilding(self.spec.name):
+                self.write(OPENING_BATCH, constant_rows(self.warehouse.spark, [], self.spec.ddl))
 
-    def write(self, batch_id: int, rows: DataFrame) -> DataFrame:
-        """Store the rows of a batch and return them as stored."""
+    def write(self, batch_id: int, rows: DataFrame) -> None:
         rows.select(*self.spec.columns).write.parquet(self._folder(batch_id), mode="overwrite")
-        return self.batch(batch_id)
-
-    def batch(self, batch_id: int) -> DataFrame:
-        return self.warehouse.spark.read.schema(self.spec.ddl).parquet(self._folder(batch_id))
-
-    def before(self, batch_id: int) -> DataFrame:
-        """The rows of all earlier batches, without what a failed attempt at this one left."""
-        reader = self.warehouse.spark.read.schema(f"{self.spec.ddl}, batch_id bigint")
-        rows = reader.parquet(self.warehouse.path(self.spec.name))
-        return rows.where(F.col("batch_id") < batch_id).drop("batch_id")
 
     def _folder(self, batch_id: int) -> str:
         return f"{self.warehouse.path(self.spec.name)}/batch_id={batch_id}"

@@ -5,14 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketmart.functions.orders import late_flag
-from marketmart.incremental.orders import newest_version_first
-from marketmart.operators.ranking import first_per_group
+from marketmart.operators.frames import union_all
 from marketmart.schema import Tables, TableSpec
-from marketmart.schema.base import TIMESTAMP
 from marketmart.scratch import staged
 from marketmart.sources.warehouse import Warehouse
 from marketmart.streaming.runner import CATCH_UP, StreamOptions, start
-from marketmart.streaming.sinks import OPENING_BATCH, BatchTable, RunningTotals
+from marketmart.streaming.sinks import RunningTotals
+from marketmart.streaming.versions import replacements
 
 STATUS_BOARD = TableSpec(
     "status_board",
@@ -25,17 +24,10 @@ STATUS_BOARD = TableSpec(
     primary_key=("customer_uf", "order_status"),
 )
 
-# Where on the board each order stood after each batch that concerned it.
-_PLACES = TableSpec(
-    "status_board_places",
-    {
-        "order_id": "string",
-        "updated_at": TIMESTAMP,
-        "update_id": "bigint",
-        "customer_uf": "string",
-        "order_status": "string",
-        "late_flag": "boolean",
-    },
+# What places each order on the board, as it was when the board was opened.
+_OPENING_ORDERS = TableSpec(
+    "status_board_opening",
+    {"order_id": "string", "customer_id": "string", "order_status": "string", "late": "boolean"},
 )
 
 
@@ -44,39 +36,32 @@ def start_status_board(
 ) -> StreamingQuery:
     """Open the board with the base orders, then move orders on it as newer versions arrive.
 
-    A batch takes each order that it names off its old place and puts it on its current one. Other
-    orders are not recounted, and a stale or repeated version leaves the order where it is.
+    A batch takes each order with a newer version off its old place and puts it on its new one.
+    Other orders are not recounted, and no earlier batch is read again. The customers' states must
+    stay as they are for as long as the board is kept.
     """
-    places = BatchTable(target, _PLACES)
+    standing = F.struct("customer_id", "order_status", late_flag().alias("late"))
     board = RunningTotals(target, STATUS_BOARD, counter="orders")
-    unversioned = {
-        name: F.lit(None).cast(_PLACES.columns[name]) for name in ("updated_at", "update_id")
-    }
-    places.open(_placed(base["market_orders"].withColumns(unversioned), base))
-    board.open(_changes(places.batch(OPENING_BATCH), +1))
+    if not target.is_complete(STATUS_BOARD.name):
+        orders = base["market_orders"].withColumn("late", late_flag())
+        stored = target.replace(_OPENING_ORDERS, orders)
+        board.open(_changes(stored.withColumn("orders", F.lit(1)), base))
+    opening = target.read(_OPENING_ORDERS)
 
     def move(batch: DataFrame, batch_id: int) -> None:
-        named = batch.select("order_id").distinct()
-        history = places.before(batch_id).join(named, "order_id", "semi")
-        with staged(_newest(history), "old-places") as old:
-            new = places.write(batch_id, _newest(old.unionByName(_placed(_newest(batch), base))))
-            board.add(batch_id, _changes(old, -1).unionByName(_changes(new, +1)))
-
-    return start(updates.writeStream.foreachBatch(move), target, "status_board", options)
-
-
-def _newest(versions: DataFrame) -> DataFrame:
-    return first_per_group(versions, ["order_id"], newest_version_first())
-
+        with staged(batch, "moves") as moves:
+            first_moves = opening.join(moves.where(F.isnull("old")), "order_id", "semi")
+            left = union_all([first_moves, moves.dropna(subset="old").select("old.*")])
+            entered = moves.select("new.*", F.lit(1).alias("orders"))
+            signed = union_all([left.withColumn("orders", F.lit(-1)), entered])
+            board.add(batch_id, _changes(signed, base))
 
-def _placed(versions: DataFrame, base: Tables) -> DataFrame:
-    return (
-        versions.join(base["customers"], "customer_id", "left")
-        .withColumns({"customer_uf": F.col("customer_state"), "late_flag": late_flag()})
-        .select(*_PLACES.columns)
-    )
+    writer = replacements(updates, "order_id", standing).writeStream.outputMode("update")
+    return start(writer.foreachBatch(move), target, "status_board", options)
 
 
-def _changes(places: DataFrame, sign: int) -> DataFrame:
-    late = F.when(F.col("late_flag"), sign).otherwise(0)
-    return places.withColumns({"orders": F.lit(sign), "late_orders": late})
+def _changes(signed: DataFrame, base: Tables) -> DataFrame:
+    """The board's changes for orders that enter a place (``orders`` is 1) or leave it (-1)."""
+    late = F.when(F.col("late"), F.col("orders")).otherwise(0)
+    placed = signed.join(base["customers"], "customer_id", "left")
+    return placed.withColumns({"customer_uf": F.col("customer_state"), "late_orders": late})

@@ -15,8 +15,18 @@ from marketmart.sources.warehouse import Warehouse
 from marketmart.streaming import alerts, ingest, results_sql, sales, status_board
 from marketmart.streaming.runner import STATE_STORE_DEFAULTS, StreamOptions, read_arrivals
 from marketmart.uploads import queries_sql as uploads_sql
+from marketmart.views import latest_reviews
 from tests.rough_data import rough_tables
-from tests.support import INPUT_TABLES, arrow_table, assert_matches_sql
+from tests.shop import line, order, review, update
+from tests.support import (
+    INPUT_TABLES,
+    arrow_table,
+    as_text,
+    assert_matches_sql,
+    data_files,
+    frames,
+    sample_folder,
+)
 
 
 class Inbox:
@@ -72,6 +82,8 @@ def test_csv_ingest(spark, rough, tmp_path, target, run):
 def test_reviews_upsert(spark, rough, tmp_path, target, run):
     reviews = Inbox(spark, tmp_path, "order_reviews")
     run(lambda: ingest.start_reviews_upsert(reviews.stream, target), reviews)
+    assert_matches_sql(ingest.current_reviews(target), rough, views_sql.LATEST_REVIEWS)
+    ingest.fold_review_changes(target)
     assert_matches_sql(target.read(ORDER_REVIEWS), rough, views_sql.LATEST_REVIEWS)
 
 
@@ -96,7 +108,7 @@ def test_status_board(spark, rough, tmp_path, target, run):
 def test_review_alerts(spark, rough, tmp_path, target, run):
     orders = Inbox(spark, tmp_path, "market_orders")
     reviews = Inbox(spark, tmp_path, "order_reviews")
-    options = StreamOptions(state_partitions=3, key_shards=4)
+    options = StreamOptions(state_partitions=3)
 
     def start() -> StreamingQuery:
         return alerts.start_review_alerts(orders.stream, reviews.stream, target, options)
@@ -118,3 +130,56 @@ def test_a_job_that_keeps_running_picks_up_new_files(spark, rough, tmp_path, tar
     finally:
         query.stop()
     assert_matches_sql(target.read(sales.LIVE_MONTHLY_GMV), rough, results_sql.LIVE_MONTHLY_GMV)
+
+
+def ten_batches(spark, folder: Path, table: str, batch: Callable[[int], list[dict]]) -> Inbox:
+    inbox = Inbox(spark, folder, table)
+    inbox.waiting = [batch(number) for number in range(10)]
+    while inbox.waiting:
+        inbox.deliver()
+    return inbox
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "row", "result", "expected"),
+    [
+        (
+            sales.start_monthly_gmv,
+            "order_items",
+            lambda n: line(f"o{n}", 1, None, None, None, 1, 0),
+            sales.LIVE_MONTHLY_GMV,
+            "2018-01-01 50 50 50.00",
+        ),
+        (
+            status_board.start_status_board,
+            "order_updates",
+            lambda n: update(-n, "1960-01-01", f"o{n}", None, "shipped", "01-01"),
+            status_board.STATUS_BOARD,
+            "None shipped 50 0",
+        ),
+    ],
+    ids=["monthly gmv", "status board"],
+)
+def test_a_batch_touches_only_its_own_state(spark, tmp_path, job, table, row, result, expected):
+    inbox = ten_batches(spark, tmp_path, table, lambda b: [row(5 * b + n) for n in range(5)])
+    orders = [order(f"o{number}", None, "created", "01-01") for number in range(50)]
+    base, target = frames(spark, {"market_orders": orders, "customers": []}), Warehouse(spark)
+    query = job(inbox.stream, base, target, StreamOptions(state_partitions=1))
+    query.awaitTermination()
+    assert [batch.stateOperators[0].numRowsUpdated for batch in query.recentProgress] == [5] * 10
+    assert as_text(target.read(result)) == [expected]
+    assert not any("batch_id" in str(path) for path in data_files(target))
+
+
+def test_small_batches_of_reviews_rewrite_nothing_of_a_large_table(spark, tmp_path):
+    reviews = latest_reviews(Warehouse(spark, sample_folder("sf0.1"))["order_reviews"])
+    target = Warehouse(spark)
+    edited, count = target.replace(ORDER_REVIEWS, reviews).first()["review_id"], reviews.count()
+    files = data_files(target)
+    inbox = ten_batches(
+        spark, tmp_path, "order_reviews", lambda b: [review(edited, "o", b, None, f"203{b}-01-01")]
+    )
+    ingest.start_reviews_upsert(inbox.stream, target).awaitTermination()
+    current = ingest.current_reviews(target)
+    assert files < data_files(target) and current.count() == count
+    assert as_text(current.where(current.review_id == edited).select("review_score")) == ["9"]
