@@ -5,8 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from marketmart.analytics import (
     baskets,
     buyers,
+    cities,
     fulfilment,
     geography,
+    payments,
     reviews,
     sales,
     sellers,
@@ -35,6 +37,11 @@ def installment_schedule(spark: SparkSession, folder: str) -> DataFrame:
     return sales.installment_schedule(open_base(spark, folder))
 
 
+def payment_allocation(spark: SparkSession, folder: str) -> DataFrame:
+    """Every payment split over its order's lines, to the cent."""
+    return payments.payment_allocation(open_base(spark, folder))
+
+
 def seller_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """Sales, cancellations, missed deadlines, lateness and reviews of every seller."""
     return sellers.seller_scorecard(open_base(spark, folder))
@@ -85,6 +92,11 @@ def open_order_backlog(spark: SparkSession, folder: str) -> DataFrame:
     return fulfilment.open_order_backlog(open_base(spark, folder)["market_orders"])
 
 
+def city_name_standardization(spark: SparkSession, folder: str) -> DataFrame:
+    """Every spelling of a city with the standard name of its place."""
+    return cities.standard_city_names(open_base(spark, folder))
+
+
 def zip_centroids(spark: SparkSession, folder: str) -> DataFrame:
     """One location, city and state per zip prefix."""
     return geography.zip_centroids(open_base(spark, folder)["geolocation"])

@@ -246,3 +246,34 @@ FROM (
         unnest(regexp_extract_all(lower(nfc_normalize(review_comment_message)), '\pL+')) AS term
     FROM latest_reviews WHERE review_score BETWEEN 1 AND 5)
 WHERE length(term) >= 3 GROUP BY term HAVING count(*) >= 5"""
+
+PAYMENT_ALLOCATION = """
+WITH weighed AS (
+    SELECT *, (abs(payment_value)::DECIMAL(20, 2) * 100)::HUGEINT AS cents,
+        (greatest(ifnull(price, 0) + ifnull(freight_value, 0), 0) * 100)::HUGEINT AS raw,
+        if(max(raw) OVER (PARTITION BY order_id) = 0, 1, raw) AS weight
+    FROM order_payments LEFT JOIN order_items USING (order_id) WHERE payment_value IS NOT NULL),
+shares AS (
+    SELECT *, sum(weight) OVER (PARTITION BY order_id, payment_sequential) AS total,
+        cents * weight // total AS part, cents * weight % total AS remainder
+    FROM weighed)
+SELECT order_id, payment_sequential, order_item_id, payment_type, seller_id, product_id,
+    ((sign(payment_value) * (part + (row_number() OVER (payment ORDER BY remainder DESC,
+        order_item_id) <= cents - sum(part) OVER payment)::INT))::BIGINT * 0.01)::DECIMAL(10, 2)
+        AS allocated_value
+FROM shares WINDOW payment AS (PARTITION BY order_id, payment_sequential)"""
+
+CITY_NAME_STANDARDIZATION = r"""
+WITH mentions AS (
+    SELECT customer_state AS state, customer_city AS city FROM customers
+    UNION ALL SELECT seller_state, seller_city FROM sellers
+    UNION ALL SELECT geolocation_state, geolocation_city FROM geolocation),
+spellings AS (
+    SELECT state, city, count(*) AS source_rows,
+        nullif(trim(regexp_replace(lower(strip_accents(split_part(city, ',', 1))),
+            '[^\p{L}\p{Nd}]+', ' ', 'g')), '') AS city_key,
+        sum(count(*)) OVER (PARTITION BY upper(state), city) AS uses
+    FROM mentions WHERE city IS NOT NULL GROUP BY state, city)
+SELECT * EXCLUDE (uses), if(city_key IS NULL, NULL, first_value(city)
+    OVER (PARTITION BY upper(state), city_key ORDER BY uses DESC, city)) AS standard_city
+FROM spellings"""

@@ -5,13 +5,17 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from marketmart import scratch
+from marketmart.analytics.payments import payment_allocation
+from marketmart.incremental.facts import refresh_facts
+from marketmart.models.recommendations import recommend_products
 from marketmart.operators.frames import broadcast_if_small
 from marketmart.reports import from_base
-from marketmart.schema.star import DIMENSIONS
+from marketmart.schema.star import DIMENSIONS, F_ORDER_ITEM
 from marketmart.scratch import materialize
 from marketmart.sources.warehouse import Warehouse
 from marketmart.star.facts import fact_order, fact_order_item
-from marketmart.star.storage import partial_star
+from marketmart.star.storage import partial_star, store_star_tables
 from tests.support import INPUT_TABLES, final_plan, sample_folder, settings
 
 AS_IF_LARGE = {
@@ -55,6 +59,54 @@ def test_the_join_of_a_hot_key_is_split(spark, base, dimensions, fact, table, co
     assert set(re.findall(r"SortMergeJoin\S* \[(\w+)", plan)) <= GROWING_KEYS
 
 
+@pytest.fixture
+def stored_plans(monkeypatch) -> dict[str, str]:
+    """The plan of each intermediate result that is stored from now on, by its label."""
+    plans, write = {}, scratch._write_and_read
+
+    def recording(rows, path, partition_by):
+        plans[path.rpartition("/")[2].rpartition("-")[0]] = final_plan(rows)
+        return write(rows, path, partition_by)
+
+    monkeypatch.setattr(scratch, "_write_and_read", recording)
+    return plans
+
+
+@pytest.fixture(scope="module")
+def with_a_giant_order(base):
+    giant = base["order_payments"].agg(F.min("order_id")).first()[0]
+    lines = base["order_items"].withColumns(
+        {
+            "order_id": F.when(F.rand(1) < 1 / 3, giant).otherwise(F.col("order_id")),
+            "order_item_id": F.monotonically_increasing_id().cast("int"),
+        }
+    )
+    return base | {"order_items": materialize(lines.repartition(8), "giant")}
+
+
+def test_a_giant_order_is_split_when_its_lines_are_merged(spark, with_a_giant_order, stored_plans):
+    star = Warehouse(spark)
+    store_star_tables(with_a_giant_order, star, [F_ORDER_ITEM])
+    with settings(spark, AS_IF_LARGE):
+        refresh_facts(with_a_giant_order, star, with_a_giant_order["market_orders"])
+    split_joins = re.compile(r"SortMergeJoin\(skew=true\) \[order_id\S+ \S+ (\w+)")
+    assert set(split_joins.findall(stored_plans["old-rows"])) == {"LeftSemi"}
+    assert set(split_joins.findall(stored_plans["new-rows"])) == {"LeftSemi", "Inner"}
+
+
+def test_a_giant_order_is_split_in_the_allocation(spark, with_a_giant_order, stored_plans):
+    with settings(spark, AS_IF_LARGE):
+        payment_allocation(with_a_giant_order)
+    assert "SortMergeJoin(skew=true) [order_id" in stored_plans["ranges"]
+
+
+def test_the_recommendations_for_everyone_are_split(spark, base):
+    recommendations = recommend_products(base)
+    with settings(spark, AS_IF_LARGE):
+        plan = final_plan(recommendations)
+    assert plan.count("SortMergeJoin(skew=true) [list") == 2
+
+
 def test_a_large_lookup_table_is_not_broadcast(spark):
     large = materialize(spark.range(2_000_000).select(F.xxhash64("id").alias("id")), "large")
     with settings(spark, AS_IF_LARGE):
