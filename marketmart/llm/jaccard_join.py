@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketmart.llm.bloom import BloomFilter
 from marketmart.llm.documents import whole_row
 from marketmart.llm.minhash import SKETCH_FIELDS, Banding, jaccard_matrix, sketch
 from marketmart.llm.workers import text_function
@@ -150,9 +151,8 @@ def _tiles(documents: DataFrame, members: DataFrame, blocks: DataFrame) -> DataF
     present = placed.select("bucket", F.col("block").alias("other")).distinct()
     visits = materialize(placed.join(present, "bucket").drop("bucket").distinct(), "visits")
     candidates = (
-        documents.select(_digest(), "text")
-        .withColumn("node", _node())
-        .join(visits.where(F.col("block") == F.col("other")), "node", "left_semi")
+        BloomFilter(visits, "node")
+        .possible_members(documents.select(_digest(), "text").withColumn("node", _node()))
         .groupBy("node", "digest")
         .agg(F.first("text").alias("text"), F.count("*").alias("copies"))
     )
