@@ -56,6 +56,11 @@ def test_a_day_in_the_warehouse(spark, tmp_path, capsys):
     assert run("sql", question, warehouse) == 0
     assert "SP5" in capsys.readouterr().out
 
+    assert run("find", "order_items", "product_id", "p3", warehouse) == 0
+    assert run("sales-of", "product", "p3", warehouse) == 0
+    assert capsys.readouterr().out.count("|o2 ") == 2
+    assert run("find", "order_items", "price", "80", warehouse) == 1
+
     assert run("extract", warehouse, f"{warehouse}/") == 1
     assert run("extract", warehouse, tmp_path / "extract", "--percent", 50) == 0
     assert spark.read.parquet(str(tmp_path / "extract" / "market_orders.parquet")).count() == 3
