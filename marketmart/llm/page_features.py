@@ -115,7 +115,10 @@ def _describe(facts: np.ndarray, forest: Forest, roots: np.ndarray) -> list[np.n
     beside_headline = _under_innermost(forest, has_blocks & (headlines > 0) & ~in_header)
     headlines_so_far = np.cumsum(is_headline)
     after_headline = np.where(headlines[roots] > 0, headlines_so_far > headlines_so_far[roots], 2)
+    _, page_tags = np.unique(roots * len(BLOCKS) + tags, return_inverse=True)
+    has_usual_tag = np.bincount(page_tags, prose_share * is_leaf)[page_tags] > 0.25
 
+    phrase_level = (phrases > 0) * (1 + (chars > 120))
     link_level = np.digitize(links / np.maximum(chars, 1), [0.01, 0.2, 0.5, 0.8])
     length_level = np.digitize(chars, [10, 25, 60, 150, 400, 1500])
     place = in_core + 2 * beside_headline + 4 * after_headline
@@ -136,7 +139,9 @@ def _describe(facts: np.ndarray, forest: Forest, roots: np.ndarray) -> list[np.n
         np.digitize(stops / np.maximum(chars, 1), [0.001, 0.01]),
         np.digitize(prose_share, [0.001, 0.05, 0.3, 0.7]),
         np.digitize(prose / np.maximum(chars - links, 1), [0.001, 0.999]),
-        (phrases > 0) * (1 + (chars > 250)),
+        phrase_level * 2 + has_usual_tag,
+        link_level * 2 + has_usual_tag,
+        (tags * 2 + has_usual_tag) * 2 + (facts["name"] != 0),
         forest.subtree_sums(facts["title"] * (facts["links"] == 0)) > 0,
     ]
 
