@@ -43,7 +43,7 @@ def base_table_layout(spark: SparkSession, folder: str, target: str | None = Non
 
 def star_member_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """The sales lines of the first, last and busiest seller, product and customer."""
-    return lookups.try_member_lookups(open_star(spark, folder, F_ORDER_ITEM))
+    return lookups.try_member_lookups(open_star(spark, folder, F_ORDER_ITEM, arranged=True))
 
 
 def star_table_statistics(spark: SparkSession, folder: str) -> DataFrame:

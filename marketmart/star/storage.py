@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from marketmart.concurrency import map_concurrently
 from marketmart.errors import WarehouseError
@@ -54,23 +54,40 @@ def partial_star(
     return star
 
 
-def open_star(spark: SparkSession, folder: str, *wanted: TableSpec) -> Warehouse:
-    """The star layer stored in ``folder``; if it has none, a :func:`partial_star`.
+def open_star(
+    spark: SparkSession, folder: str, *wanted: TableSpec, arranged: bool = False
+) -> Warehouse:
+    """The star layer stored in ``folder``; if it has none, the wanted tables in scratch space.
+
+    These get their declared layout only if ``arranged``, as a single scan would not repay it.
 
     Raises:
         StaleStarError: If base tables have changed since the stored star last took them in.
     """
-    star = open_star_for_audit(spark, folder, *wanted)
+    star = open_star_for_audit(spark, folder, *wanted, arranged=arranged)
     if star.is_complete("star"):
         require_current(star)
     return star
 
 
-def open_star_for_audit(spark: SparkSession, folder: str, *wanted: TableSpec) -> Warehouse:
+def open_star_for_audit(
+    spark: SparkSession, folder: str, *wanted: TableSpec, arranged: bool = False
+) -> Warehouse:
     """Like :func:`open_star`, but a stale star is opened too, so that checks can examine it."""
-    warehouse = CatalogWarehouse(spark, folder)
-    warehouse.require_readable("star")
-    return warehouse if warehouse.is_complete("star") else partial_star(spark, folder, *wanted)
+    stored = CatalogWarehouse(spark, folder)
+    stored.require_readable("star")
+    if stored.is_complete("star"):
+        return stored
+    star = Warehouse(spark) if arranged else _Unarranged(spark)
+    store_star_tables(open_base(spark, folder), star, wanted)
+    return star
+
+
+class _Unarranged(Warehouse):
+    """Stores rows as they come, without a shuffle or a sort."""
+
+    def replace(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
+        return super().replace(TableSpec(spec.name, spec.columns), rows)
 
 
 def _dimensions_of(tables: Iterable[TableSpec]) -> set[str]:
