@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketmart.incremental.orders import newest_version_first
-from marketmart.incremental.upsert import upsert
 from marketmart.operators.frames import union_all
 from marketmart.operators.ranking import first_per_group
 from marketmart.schema.base import LINE_REMOVALS, ORDER_ITEMS, VERSIONED_LINES
@@ -22,9 +21,11 @@ def newest_line_versions(versions: DataFrame) -> DataFrame:
 def upsert_lines(warehouse: Warehouse, updates: DataFrame) -> None:
     """Merge updates into the stored lines. Removals are remembered in a table of their own."""
     warehouse.create_if_absent(LINE_REMOVALS)
-    upsert(warehouse, LINE_REMOVALS, updates.where("removed"), newest_version_first())
     keys = updates.select(*LINE_KEY).distinct()
     removals = warehouse.read(LINE_REMOVALS).join(keys, LINE_KEY, "semi")
+    new_removals = updates.where("removed").select(*removals.columns).subtract(removals)
+    if not new_removals.isEmpty():
+        warehouse.append(LINE_REMOVALS, new_removals)
 
     def surviving(stored: DataFrame) -> DataFrame:
         versions = union_all([stored, updates, removals.withColumn("removed", F.lit(True))])

@@ -179,12 +179,9 @@ ORDER_ITEM_UPDATES = TableSpec(
 VERSIONED_ORDERS = replace(MARKET_ORDERS, columns=ORDER_UPDATES.columns)
 VERSIONED_LINES = replace(ORDER_ITEMS, columns={**_VERSION, **ORDER_ITEMS.columns})
 
-# The last removal of each line, which keeps a late, older version from bringing the line back.
+# The removals of lines, which keep a late, older version from bringing a line back.
 LINE_REMOVALS = TableSpec(
-    "order_item_removals",
-    {**_VERSION, "order_id": "string", "order_item_id": "int"},
-    primary_key=ORDER_ITEMS.primary_key,
-    partition_by="updated_at",
+    "order_item_removals", {**_VERSION, "order_id": "string", "order_item_id": "int"}
 )
 
 # Unchecked uploads from other shops, one row per CSV record.
