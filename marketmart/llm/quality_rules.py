@@ -75,9 +75,12 @@ def _verdicts(documents: DataFrame, limits: QualityLimits) -> DataFrame:
     needed = F.greatest(F.lit(limits.min_words), limits.min_share_left * n_words)
     depleted = (removed > 0) & (n_words - removed < needed)
     statistics = text_statistics(documents.sparkSession, "text").alias("statistics")
+    # The removals grow with the corpus, so they are never broadcast. Hashing them spares the texts
+    # a sort.
+    removals = _removals(documents, limits).hint("shuffle_hash")
     return (
         documents.select(row_key("source", "text"), whole_row(), statistics)
-        .join(_removals(documents, limits), "key", "left")
+        .join(removals, "key", "left")
         .withColumns(
             {
                 "removed_lines": F.coalesce("removed_lines", F.array()),
