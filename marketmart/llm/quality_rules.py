@@ -87,7 +87,8 @@ def _verdicts(documents: DataFrame, limits: QualityLimits) -> DataFrame:
                 "n_removed_words": removed,
                 "base_failed": base_failed,
                 "depleted": depleted,
-                "kept": ~base_failed & ~depleted,
+                # Spark would split an AND around the join, and count the words for each half.
+                "kept": ~F.greatest(base_failed, depleted),
             }
         )
     )

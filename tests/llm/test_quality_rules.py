@@ -7,7 +7,7 @@ import pytest
 
 from marketmart.llm.quality_rules import QualityLimits, apply_quality_rules, judge_documents
 from tests.llm.corpus import ODD_ROWS, document, documents, prose, sample_rows
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, final_plan, rows_of
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -58,6 +58,7 @@ def test_a_line_goes_only_in_the_host_that_repeats_it(spark):
     expected = [(n, f"{prose(n)}\n\n---") for n in range(11)]
     expected += [(row["doc_id"], row["text"]) for row in rows[12:]]
     assert result.dtypes == given.dtypes
+    assert final_plan(result).count("ArrowEvalPython") == 1
     assert_same_rows(
         rows_of(result.select("doc_id", "text", "n_chars", "kept")),
         [(doc_id, text, len(text), "extra") for doc_id, text in expected],
