@@ -2,12 +2,13 @@
 
 1. Exact copies are folded into one text with a count.
 2. Texts meet in *buckets*, one per MinHash band. A text that is alone in all its buckets is done.
-3. The others are dealt into *blocks* of bounded size, similar texts together. Two blocks that share
-   a bucket form a *tile*, to which the texts of that bucket travel once, however many bands agree.
-4. A task compares the full n-gram sets in a tile, and returns per text only its number of links and
-   one link towards its class. So a giant group is spread over many tasks, and its pairs, though
-   all counted, never become rows.
-5. The classes are the connected components of these links.
+3. The others form *groups* of similar texts, which are dealt into *blocks* of bounded size.
+4. In a group of several blocks, each full n-gram set is held against the group's centre. Those
+   close to it are provably all linked (:mod:`marketmart.llm.cliques`), so they need not meet.
+5. Any other two blocks that share a bucket form a *tile*, to which the texts of that bucket travel
+   once, however many bands agree. A task compares the full n-gram sets in a tile, and returns per
+   text only its number of links and one link towards its class, so pairs never become rows.
+6. The classes are the connected components of these links.
 
 Words are separated by white space and compared in lower case. A text shorter than an n-gram is one
 n-gram, and a text without words is linked to nothing, not even to its copies.
@@ -22,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketmart.llm.bloom import BloomFilter
+from marketmart.llm.cliques import clique_links, find_cliques
 from marketmart.llm.documents import whole_row
 from marketmart.llm.minhash import SKETCH_FIELDS, Banding, jaccard_matrix, sketch
 from marketmart.llm.workers import text_function
@@ -98,8 +100,7 @@ def _classify(documents: DataFrame, similarity: Similarity) -> DataFrame:
         "texts",
     )
     with staged(_shared_buckets(texts), "buckets") as members:
-        blocks = _blocks(members, similarity.block_shingles)
-        links = materialize(_verify(_tiles(documents, members, blocks), similarity), "links")
+        links = materialize(_links(documents, members, similarity), "links")
     key = F.struct("doc_id", "digest")
     return rows.join(_classes(texts, links), "digest", "left").select(
         key.alias("key"),
@@ -121,8 +122,22 @@ def _shared_buckets(texts: DataFrame) -> DataFrame:
     return members.join(materialize(shared, "leaders"), "bucket")
 
 
-def _blocks(members: DataFrame, block_shingles: int) -> DataFrame:
-    """Each ``node`` with a ``block``: those near one low node, split by hash if they are many."""
+def _links(documents: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Rows of ``digest``, ``root`` and ``n_links``, in which each text counts each link once."""
+    groups = _groups(members)
+    crowds = _with_parts(groups, similarity.block_shingles).where(F.isnotnull("part"))
+    cliques = find_cliques(
+        _with_texts(crowds, documents), similarity.shingle_words, similarity.threshold
+    )
+    blocks = _with_parts(_set_apart(groups, cliques), similarity.block_shingles).select(
+        "node", "group", "is_clique", F.xxhash64("group", "part").alias("block")
+    )
+    tiles = _with_texts(_visits(members, blocks), documents)
+    return _verify(tiles, similarity).unionByName(clique_links(cliques))
+
+
+def _groups(members: DataFrame) -> DataFrame:
+    """Each ``node`` with its ``weight``, and as its ``group`` a low node near it, its anchor."""
     weight = F.greatest(F.max("n_shingles"), F.lit(_MIN_WEIGHT)).alias("weight")
     nearest = materialize(
         members.groupBy("node").agg(F.min("leader").alias("anchor"), weight), "nearest"
@@ -133,37 +148,54 @@ def _blocks(members: DataFrame, block_shingles: int) -> DataFrame:
         anchors = anchors.join(further, "anchor").select(
             "node", F.col("further").alias("anchor"), "weight"
         )
-    anchors = materialize(anchors, "anchors")
+    return materialize(anchors.withColumnRenamed("anchor", "group"), "groups")
+
+
+def _with_parts(groups: DataFrame, block_shingles: int) -> DataFrame:
+    """Add a ``part`` by hash, or null where the whole group fits into one block."""
     crowded = (
-        anchors.groupBy("anchor")
+        groups.groupBy("group")
         .agg(F.ceil(F.sum("weight") / block_shingles).alias("parts"))
         .where(F.col("parts") > 1)
     )
-    part = F.pmod(F.xxhash64("node"), "parts")
-    return anchors.join(materialize(crowded, "crowded"), "anchor", "left").select(
-        "node", F.xxhash64("anchor", part).alias("block")
+    return groups.join(materialize(crowded, "crowded"), "group", "left").select(
+        *groups.columns, F.pmod(F.xxhash64("node"), "parts").alias("part")
     )
 
 
-def _tiles(documents: DataFrame, members: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Each candidate text once for every tile, ``low`` by ``high``, in which it shares a bucket."""
-    placed = members.join(blocks, "node").select("bucket", "node", "block")
-    present = placed.select("bucket", F.col("block").alias("other")).distinct()
-    visits = materialize(placed.join(present, "bucket").drop("bucket").distinct(), "visits")
+def _set_apart(groups: DataFrame, cliques: DataFrame) -> DataFrame:
+    """Make each clique a group of its own, marked by ``is_clique``."""
+    marks = cliques.select(_node(), F.lit(True).alias("is_clique"))
+    marked = groups.join(marks, "node", "left").fillna({"is_clique": False})
+    return materialize(marked.withColumn("group", F.xxhash64("group", "is_clique")), "regrouped")
+
+
+def _visits(members: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Each ``node`` once for every tile, ``low`` by ``high``, in which it shares a bucket."""
+    placed = members.select("bucket", "node").join(blocks, "node")
+    present = materialize(placed.drop("node").distinct(), "present")
+    others = present.select("bucket", "group", "block").toDF("bucket", "other_group", "other")
+    # Groups are paired before their blocks, so that the pairs within a clique never arise.
+    meetings = (
+        present.join(others.drop("other").distinct(), "bucket")
+        .where(~F.col("is_clique") | (F.col("group") != F.col("other_group")))
+        .join(others, ["bucket", "other_group"])
+        .select("bucket", "block", "other")
+    )
+    low, high = F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
+    return placed.join(meetings, ["bucket", "block"]).select("node", "block", low, high).distinct()
+
+
+def _with_texts(nodes: DataFrame, documents: DataFrame) -> DataFrame:
+    """Exchange each ``node`` for its ``digest``, ``text`` and ``copies``; other texts stay put."""
+    nodes = materialize(nodes, "wanted")
     candidates = (
-        BloomFilter(visits, "node")
+        BloomFilter(nodes, "node")
         .possible_members(documents.select(_digest(), "text").withColumn("node", _node()))
         .groupBy("node", "digest")
         .agg(F.first("text").alias("text"), F.count("*").alias("copies"))
     )
-    return candidates.join(visits, "node").select(
-        F.least("block", "other").alias("low"),
-        F.greatest("block", "other").alias("high"),
-        "block",
-        "digest",
-        "copies",
-        "text",
-    )
+    return candidates.join(nodes, "node").drop("node")
 
 
 def _verify(tiles: DataFrame, similarity: Similarity) -> DataFrame:

@@ -68,16 +68,22 @@ def sketch(texts: pa.Array, size: int, banding: Banding) -> pa.Array:
     return struct_of(n_shingles=counts, bands=pa.ListArray.from_arrays(offsets, flat_bands))
 
 
-def jaccard_matrix(texts: pa.Array, left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
-    """The similarity of the full n-gram sets of the texts numbered ``left`` to those ``right``."""
+def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Like :func:`shingles`, but each n-gram once per text, in the order of the hashes."""
     parts = [(rows.start, *shingles(part, size)) for rows, part in text_slices(texts)]
     owners = np.concatenate([first + numbers for first, numbers, _ in parts])
     hashes = np.concatenate([values for _, _, values in parts])
     order = np.argsort(hashes, kind="stable")
     owners, hashes = owners[order], hashes[order]
+    distinct = np.ones(len(hashes), bool)
+    distinct[1:] = (hashes[1:] != hashes[:-1]) | (owners[1:] != owners[:-1])
+    return owners[distinct], hashes[distinct]
+
+
+def jaccard_matrix(texts: pa.Array, left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
+    """The similarity of the full n-gram sets of the texts numbered ``left`` to those ``right``."""
+    owners, hashes = shingle_sets(texts, size)
     new_gram = np.append(True, hashes[1:] != hashes[:-1])
-    distinct = new_gram | np.append(True, owners[1:] != owners[:-1])
-    owners, new_gram = owners[distinct], new_gram[distinct]
     set_sizes = np.bincount(owners, minlength=len(texts))
 
     # Only an n-gram of several texts can be in an intersection.

@@ -6,7 +6,11 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
+from marketmart.llm import jaccard_join as join_module
+from marketmart.llm.cliques import assured_similarity, majority_shingles
 from marketmart.llm.jaccard_join import Similarity, drop_near_duplicates, jaccard_join
 from marketmart.llm.minhash import Banding, sketch
 from tests.llm.corpus import ODD_ROWS, document, documents, prose, sample_rows, with_words
@@ -52,6 +56,33 @@ def test_a_group_that_spans_many_blocks_loses_no_link(spark, many_partitions):
     assert_same_rows(rows_of(result), brute_force(rows))
 
 
+def test_close_copies_travel_to_one_tile_each_however_many_blocks_they_fill(spark, monkeypatch):
+    base = prose("crowd", 200)
+    close = [with_words(base, {n % 200: f"x{n}"}) for n in range(400)]
+    fringe = [with_words(base, dict.fromkeys(range(n, 200, 50), "y")) for n in range(20, 25)]
+    rows = [document(n, text) for n, text in enumerate(close + close[:7] + fringe)]
+    verify, travelled = join_module._verify, []
+
+    def counted(tiles, similarity):
+        travelled.append(tiles.count())
+        return verify(tiles, similarity)
+
+    monkeypatch.setattr(join_module, "_verify", counted)
+    result = jaccard_join(documents(spark, rows), Similarity(block_shingles=4096))
+    assert_same_rows(rows_of(result), brute_force(rows))
+    # The close copies fill 25 blocks. Each meets the fringe, which also meets itself.
+    assert travelled == [len(close) + len(fringe) * (25 + 1)]
+
+
+@settings(deadline=None)
+@given(st.lists(st.sets(st.sampled_from("abcdefgh"), min_size=1), min_size=2, max_size=8))
+def test_no_pair_is_less_similar_than_its_centre_assures(sets):
+    texts = pa.array(" ".join(words) for words in sets)
+    assured = assured_similarity(texts, majority_shingles(texts[:3], 1), 1)
+    for (one, its_bound), (other, other_bound) in combinations(zip(sets, assured), 2):
+        assert len(one & other) / len(one | other) >= min(its_bound, other_bound)
+
+
 @pytest.mark.parametrize("is_empty", [False, True])
 def test_classes_and_links_match_brute_force(spark, is_empty):
     rows = [] if is_empty else sample_rows("documents")
@@ -60,10 +91,10 @@ def test_classes_and_links_match_brute_force(spark, is_empty):
 
 def test_one_document_of_each_class_stays(spark):
     rows = planted() + ODD_ROWS[3:10]
-    given = documents(spark, rows)
-    kept = drop_near_duplicates(given)
+    corpus = documents(spark, rows)
+    kept = drop_near_duplicates(corpus)
     firsts = [(class_id,) for class_id in {row[1] for row in brute_force(planted())}]
-    assert kept.dtypes == given.dtypes
+    assert kept.dtypes == corpus.dtypes
     assert_same_rows(
         rows_of(kept.select("doc_id")), [*firsts, (4,), (None,), (None,), (5,), (6,), (6,)]
     )
