@@ -27,12 +27,13 @@ def connected_components(arcs: DataFrame) -> DataFrame:
 
     Uses randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the
     neighbour with the lowest hash, or stays if that is itself. The graph shrinks by a constant
-    factor per step, so long chains need only logarithmically many steps.
+    factor per step, so long chains need only logarithmically many steps. In every second step no
+    node may stay, which gathers all the leaves of a hub at once instead of half of them.
     """
     merges = []
     with Staging(arcs.sparkSession, "arcs") as steps:
         while not merges or not arcs.isEmpty():
-            merges.append(materialize(_lowest_neighbours(arcs, salt=len(merges)), "merges"))
+            merges.append(materialize(_lowest_neighbours(arcs, step=len(merges)), "merges"))
             arcs = steps.store(_merged_arcs(arcs, merges[-1]))
     labels = merges.pop()
     for merge in reversed(merges):
@@ -86,13 +87,13 @@ def pagerank(
     return nodes.join(scores, "node").select("node", "links", "strength", "score")
 
 
-def _lowest_neighbours(arcs: DataFrame, salt: int) -> DataFrame:
+def _lowest_neighbours(arcs: DataFrame, step: int) -> DataFrame:
     source, target = (
-        record(rank=F.xxhash64(F.lit(salt), end), node=F.col(end)) for end in ("source", "target")
-    )
-    return arcs.groupBy(F.col("source").alias("node")).agg(
-        F.min(F.least(source, target))["node"].alias("component")
+        record(rank=F.xxhash64(F.lit(step), end), node=F.col(end)) for end in ("source", "target")
     )
+    choice = target if step % 2 else F.least(source, target)
+    lowest = F.min(choice)["node"].alias("component")
+    return arcs.groupBy(F.col("source").alias("node")).agg(lowest)
 
 
 def _merged_arcs(arcs: DataFrame, merges: DataFrame) -> DataFrame:

@@ -5,10 +5,12 @@ import random
 import statistics
 from collections import Counter, defaultdict
 from itertools import accumulate, combinations
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from marketmart.operators import graph
 from marketmart.operators.graph import both_directions, connected_components, pagerank
 from marketmart.operators.itemsets import frequent_itemsets
 from marketmart.operators.keys import lookup_key, row_numbers, surrogate_keys
@@ -185,6 +187,15 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     ]
 
 
+def test_a_large_star_contracts_in_three_steps(spark, monkeypatch):
+    steps = Mock(wraps=graph._lowest_neighbours)
+    monkeypatch.setattr(graph, "_lowest_neighbours", steps)
+    edges = spark.range(1, 20_000).selectExpr("0L AS hub", "id AS leaf")
+    labels = connected_components(both_directions(edges, "hub", "leaf"))
+    assert rows_of(labels.groupBy("component").count().drop("component")) == [(20_000,)]
+    assert steps.call_count <= 3
+
+
 def test_pagerank_is_unchanged_by_sharding_a_hub(spark, draw):
     edges = {(0, leaf): draw.randint(1, 9) for leaf in range(1, 40)} | {(1, 2): 4, (50, 51): 2}
     weights = edges | {(b, a): weight for (a, b), weight in edges.items()}
