@@ -4,7 +4,8 @@ Menus, notices and signatures show as lines that many documents of one host (``s
 Lines are compared by a hash that ignores case, punctuation, spacing and the values of digits.
 
 Exact copies count as one document, so a much-copied text is left for deduplication instead of being
-stripped from every copy. A null source is one more host. Lines without a letter or digit stay.
+stripped from every copy. Where a line is in only a small share of its host, near copies count as
+one too. A null source is one more host. Lines without a letter or digit stay.
 """
 
 from dataclasses import dataclass
@@ -12,7 +13,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketmart.llm.bloom import BloomFilter
 from marketmart.llm.documents import row_key, whole_row, with_text
+from marketmart.llm.jaccard_join import jaccard_join
 from marketmart.llm.text_statistics import text_statistics
 from marketmart.scratch import materialize, staged
 
@@ -24,6 +27,8 @@ class QualityLimits:
     Attributes:
         max_line_documents: A line goes if more documents of its host have it than this,
         max_line_share: and more than this share of them.
+        max_line_originals: Whatever its share, it goes if more documents of its host have it than
+            this when each class of near copies counts once.
         min_words: A document needs this many words, before and after lines are removed.
         min_share_left: It must keep this share of its words.
         max_repeat_percent: At most this much of it may repeat other parts of it.
@@ -34,6 +39,7 @@ class QualityLimits:
     min_words: int = 20
     min_share_left: float = 0.25
     max_repeat_percent: int = 30
+    max_line_originals: int = 10
 
 
 def judge_documents(documents: DataFrame, limits: QualityLimits = QualityLimits()) -> DataFrame:
@@ -41,7 +47,8 @@ def judge_documents(documents: DataFrame, limits: QualityLimits = QualityLimits(
 
     ``base_failed`` marks a text that is too short or repetitive as it stands, as a null text is.
     ``depleted`` marks one that keeps too little without its ``n_removed_lines``, which hold
-    ``n_removed_words``. A document with neither mark is ``kept``. No text is shuffled.
+    ``n_removed_words``. A document with neither mark is ``kept``. The only texts shuffled are
+    likely near copies, where the count of a line depends on them.
     """
     return _verdicts(documents, limits).select(
         "key.doc_id",
@@ -98,7 +105,7 @@ def _removals(documents: DataFrame, limits: QualityLimits) -> DataFrame:
     """The numbers of the frequent lines in each document that has some, and their words."""
     with staged(_lines(documents), "lines") as lines:
         found = (
-            lines.join(_frequent_lines(lines, limits), "line")
+            lines.join(_frequent_lines(documents, lines, limits), "line")
             .select("key", "number", "n_words")
             .distinct()
             .groupBy("key")
@@ -130,15 +137,44 @@ def _normalised(line: Column) -> Column:
     return F.lower(F.regexp_replace(F.regexp_replace(line, r"[^\p{L}\p{N}]+", ""), r"\d+", "0"))
 
 
-def _frequent_lines(lines: DataFrame, limits: QualityLimits) -> DataFrame:
+def _frequent_lines(documents: DataFrame, lines: DataFrame, limits: QualityLimits) -> DataFrame:
     # Spark spreads a distinct count by the counted value, so a hot host or line fills no one task.
-    n_documents = F.count_distinct("key.content")
+    n_documents, with_line = F.count_distinct("key.content"), F.col("with_line")
     hosts = materialize(lines.groupBy("host").agg(n_documents.alias("in_host")), "hosts")
-    return (
-        lines.groupBy("host", "line")
+    widespread = (with_line > limits.max_line_documents) & (
+        with_line > limits.max_line_share * F.col("in_host")
+    )
+    repeated = materialize(
+        lines.where(F.isnotnull("line"))
+        .groupBy("host", "line")
         .agg(n_documents.alias("with_line"))
-        .where(F.col("with_line") > limits.max_line_documents)
+        .where(with_line > min(limits.max_line_documents, limits.max_line_originals))
         .join(hosts, "host")
-        .where(F.col("with_line") > limits.max_line_share * F.col("in_host"))
-        .select("line")
+        .where(widespread | (with_line > limits.max_line_originals))
+        .select("line", widespread.alias("widespread")),
+        "repeated-lines",
+    )
+    frequent = repeated.where("widespread").select("line")
+    undecided = repeated.where(~F.col("widespread")).select("line")
+    if undecided.isEmpty():
+        return frequent
+    stock = _count_originals(documents, lines.join(undecided, "line")).where(
+        F.col("originals") > limits.max_line_originals
+    )
+    return materialize(frequent.unionByName(stock.select("line")), "frequent-lines")
+
+
+def _count_originals(documents: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each ``line`` with its ``originals``: in how many classes of near copies it occurs.
+
+    Only the documents that have one of these lines are classed, each named by its content hash.
+    """
+    holders = materialize(lines.select("line", F.col("key.content").alias("doc_id")), "holders")
+    texts = documents.select(row_key("source", "text")["content"].alias("doc_id"), "text")
+    classes = jaccard_join(BloomFilter(holders, "doc_id").possible_members(texts))
+    return (
+        holders.distinct()
+        .join(classes.select("doc_id", "class_id").distinct(), "doc_id")
+        .groupBy("line")
+        .agg(F.count_distinct("class_id").alias("originals"))
     )

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from marketmart.llm.quality_rules import QualityLimits, apply_quality_rules, judge_documents
-from tests.llm.corpus import ODD_ROWS, document, documents, prose, sample_rows
+from tests.llm.corpus import ODD_ROWS, document, documents, numbered, prose, sample_rows, with_words
 from tests.support import assert_same_rows, final_plan, rows_of
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -70,3 +70,20 @@ def test_a_line_must_exceed_both_limits(spark):
     limits = QualityLimits(max_line_documents=2, max_line_share=0.4)
     verdicts = judge_documents(documents(spark, rows), limits).orderBy("doc_id").collect()
     assert [row.n_removed_lines for row in verdicts] == [1] * 6 + [0] * 4
+
+
+def test_a_large_host_loses_its_stock_lines_but_not_its_near_copies(spark):
+    """Of 10,000 documents, 0.2% have one stock line, and 0.4% are near copies of one another."""
+    endings = ["Subscribe to our letter"] * 20 + ["Share this"] * 11 + ["Thank you"] * 10
+    texts = [f"{prose(n)}\n{ending}" for n, ending in enumerate(endings)]
+    texts += [f"{prose('body', 200)}\n{with_words(prose('end'), {n: 'other'})}" for n in range(40)]
+    texts += [prose(n, 20) for n in range(len(texts), 10_000)]
+    rows = [*numbered(texts), document(10_000, texts[0], source="b")]
+    given = documents(spark, rows)
+
+    removed = judge_documents(given).where("n_removed_lines > 0").select("doc_id")
+    assert_same_rows(rows_of(removed), [(n,) for n in range(31)])
+    assert_same_rows(
+        rows_of(apply_quality_rules(given).select("doc_id", "text")),
+        [(n, prose(n) if n < 31 else row["text"]) for n, row in enumerate(rows)],
+    )
