@@ -4,7 +4,8 @@ The vectors and the softmax are trained together. A word that was never seen, su
 misspelling of an insult, is scored by the character n-grams that it shares with known words.
 
 Only a few words of a toxic text are toxic, so a lasso penalty keeps a vector at zero unless several
-texts call for it. Without it the model would memorise the texts' other words.
+texts call for it. Without it the model would memorise the texts' other words. The penalty alone
+decides how many subwords have a vector: training goes on until no other subword overcomes it.
 """
 
 from dataclasses import dataclass
@@ -15,13 +16,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketmart.llm.fitting import Adam, softmax
+from marketmart.llm.fitting import log_sum_exp, softmax
 from marketmart.llm.labels import clean_labels, sample_labels
 from marketmart.llm.subwords import BUCKETS, SubwordBags
 from marketmart.llm.workers import text_function, text_slices
 from marketmart.operators.frames import union_all
 from marketmart.scratch import staged
 
+# The vectors, the weights and the bias.
+_Point = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Training:
@@ -31,19 +35,23 @@ class Training:
         max_rows_per_class: The sample has at most this many whole texts of each label,
         max_bytes_per_class: with at most this many bytes together.
         dimensions: The length of a subword vector.
-        stages: So often, the ``subwords_per_stage`` that best explain the remaining errors are
-            given a vector, and all is trained for ``epochs``.
+        subwords_per_stage: A stage gives a vector to the subwords that best explain the remaining
+            errors: this many, or as many as have one already.
+        epochs: The most steps of descent in a stage.
+        rate: The length of the first step; later ones adapt.
         sparsity: The lasso penalty, per square root of the number of texts in the rarer class.
+        chance_deviations: A common subword is pulled hard by chance alone, so its penalty is at
+            least this many standard deviations of that pull.
     """
 
     max_rows_per_class: int = 3000
     max_bytes_per_class: int = 5 * 2**20
     dimensions: int = 8
-    stages: int = 4
     subwords_per_stage: int = 100
     epochs: int = 80
     rate: float = 0.1
     sparsity: float = 0.03
+    chance_deviations: float = 2.5
 
 
 @dataclass(frozen=True)
@@ -60,8 +68,9 @@ class ToxicityModel:
         """Minimise the penalised cross-entropy. Without a toxic example, nothing is toxic."""
         bags = SubwordBags.of([part for _, part in text_slices(texts)])
         trainer = _Trainer(bags, labels, training)
-        for _ in range(training.stages):
-            trainer.add_subwords()
+        trainer.add_subwords()
+        trainer.descend()
+        while trainer.add_subwords():
             trainer.descend()
         return cls(trainer.buckets, trainer.vectors * trainer.unit, trainer.weights, trainer.bias)
 
@@ -73,8 +82,11 @@ class ToxicityModel:
 
 
 def _logit_sums(bags: SubwordBags, vectors: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """The linear layer commutes with the average, and is cheaper to apply first."""
-    return np.column_stack([bags.sums(logits) for logits in (vectors @ weights).T])
+    """The linear layer commutes with the average, and is cheaper to apply first.
+
+    The softmax sees only the difference of the two logits, so the first is taken as 0.
+    """
+    return np.outer(bags.sums(vectors @ (weights @ [-1, 1])), [0, 1])
 
 
 class _Trainer:
@@ -94,38 +106,79 @@ class _Trainer:
         self.weights = np.random.default_rng(0).normal(0, 0.2, (training.dimensions, 2))
         # A text is presumed harmless until subwords speak against it.
         self.bias = np.array([2.0, -2.0])
-        self._active = bags.only(self.buckets)
+        self._active, self._penalties = bags.only(self.buckets), np.empty((0, 1))
+        self._rate = training.rate
 
-    def add_subwords(self) -> None:
-        errors = self._errors()[:, 1:]
+    def add_subwords(self) -> bool:
+        """Begin a stage, and tell whether any subword without a vector overcame its penalty."""
+        errors = self._misfit(self.vectors, self.weights, self.bias)[1][:, 1:]
         centred = errors - self._trust * errors.sum() / max(self._trust.sum(), 1)
         pulls = np.abs(self._bags.spread((centred * self._shares)[:, 0], BUCKETS))
         pulls[self.buckets] = 0
-        wanted = np.flatnonzero(pulls > self._penalty)
+        deviation = np.sqrt(np.square(centred).sum() / max(np.square(self._trust).sum(), 1))
+        by_chance = self._training.chance_deviations * deviation * self._noise
+        penalties = np.maximum(self._penalty, by_chance)
+        wanted = np.flatnonzero(pulls > penalties)
         ranking = np.argsort(-pulls[wanted] / self._noise[wanted], kind="stable")
-        added = wanted[ranking[: self._training.subwords_per_stage]]
+        added = wanted[ranking[: max(self._training.subwords_per_stage, len(self.buckets))]]
         self.buckets = np.append(self.buckets, added)
         self.vectors = np.pad(self.vectors, ((0, len(added)), (0, 0)))
-        self._active = self._bags.only(self.buckets)
+        self._active, self._penalties = self._bags.only(self.buckets), penalties[self.buckets, None]
+        return len(added) > 0
 
     def descend(self) -> None:
-        rate = self._training.rate
-        vector_steps, bias_steps = Adam(self.vectors, rate), Adam(self.bias, rate)
-        weight_steps = Adam(self.weights, rate / 100)
+        """Step with momentum, which starts anew whenever the penalised loss rises."""
+        point = ahead = self.vectors, self.weights, self.bias
+        last_loss, run = np.inf, 0
         for _ in range(self._training.epochs):
-            errors = self._errors()
-            # The errors of the two classes differ only in sign.
-            toxic = self._active.spread((errors * self._shares)[:, 1], len(self.buckets))
-            pulls = np.outer(toxic, [-1, 1])
-            weight_steps.step(self.vectors.T @ pulls)
-            bias_steps.step(errors.sum(0))
-            step_sizes = vector_steps.step(pulls @ self.weights.T)
-            shrinkage = step_sizes * self._penalty * np.abs(self.weights @ [-1, 1])
-            self.vectors -= np.clip(self.vectors, -shrinkage, shrinkage)
-
-    def _errors(self) -> np.ndarray:
-        logits = _logit_sums(self._active, self.vectors, self.weights) * self._shares + self.bias
-        return self._trust * (softmax(logits) - self._targets)
+            moved, loss = self._step(ahead)
+            run = run + 1 if loss <= last_loss else 0
+            ahead = tuple(new + run / (run + 3) * (new - old) for new, old in zip(moved, point))
+            point, gain, last_loss = moved, last_loss - loss, loss
+            if run > 5 and gain < 1e-5 * loss:
+                break
+        self.vectors, self.weights, self.bias = point
+
+    def _step(self, start: _Point) -> tuple[_Point, float]:
+        """The next point and its penalised loss.
+
+        Many subwords that move together overshoot, so the step is halved until the loss falls as
+        its slope promises.
+        """
+        vectors, weights, _ = start
+        loss, errors = self._misfit(*start)
+        # The errors of the two classes differ only in sign.
+        toxic = self._active.spread((errors * self._shares)[:, 1], len(self.buckets))
+        pulls, contrast = np.outer(toxic, [-1, 1]), weights @ [-1, 1]
+        slopes = pulls @ weights.T, vectors.T @ pulls, errors.sum(0)
+        n_texts = max(len(errors), 1)
+        scales = self._noise[self.buckets, None] ** -2, 0.01 / n_texts, 1 / n_texts
+        decay = np.outer(np.sign(contrast) * (self._penalties * np.abs(vectors)).sum(0), [-1, 1])
+        self._rate *= 1.1
+        while True:
+            sizes = [self._rate * scale for scale in scales]
+            end = [old - size * slope for old, size, slope in zip(start, sizes, slopes)]
+            shrinkage = sizes[0] * self._penalties * np.abs(contrast)
+            end[0] -= np.clip(end[0], -shrinkage, shrinkage)
+            end[1] -= sizes[1] * decay
+            promised = loss + sum(
+                ((new - old) * (slope + (new - old) / (2 * size))).sum()
+                for new, old, slope, size in zip(end, start, slopes, sizes)
+            )
+            reached, _ = self._misfit(*end)
+            if reached <= promised + 1e-9:
+                lasso = (self._penalties * np.abs(end[0] * (end[1] @ [-1, 1]))).sum()
+                return tuple(end), reached + lasso
+            self._rate /= 2
+
+    def _misfit(
+        self, vectors: np.ndarray, weights: np.ndarray, bias: np.ndarray
+    ) -> tuple[float, np.ndarray]:
+        """The cross-entropy, and its slope in each text's logits."""
+        logits = _logit_sums(self._active, vectors, weights) * self._shares + bias
+        logs = logits - log_sum_exp(logits)[:, None]
+        loss = -(self._trust * self._targets * logs).sum()
+        return loss, self._trust * (np.exp(logs) - self._targets)
 
 
 def train_toxicity_model(

@@ -93,6 +93,19 @@ def test_unseen_misspellings_are_toxic():
     assert model.scores(pa.array(["", *(prose(word, 40) for word in misspelt)])).max() < 0.1
 
 
+def test_hundreds_of_unrelated_insults_are_all_learnt():
+    # The insults are random letters, made up for the test. Each is in ten labelled texts.
+    draw = random.Random(3)
+    insults = ["".join(draw.choices("abcdefghiklmnoprstu", k=9)) for _ in range(300)]
+    toxic = np.arange(7200) % 2
+    changes = [{9: insults[n // 2 % 300]} if is_toxic else {} for n, is_toxic in enumerate(toxic)]
+    texts = [with_words(prose(n), change) for n, change in enumerate(changes)]
+    model = ToxicityModel.fit(pa.array(texts[:6000]), toxic[:6000])
+    flagged, actual = model.scores(pa.array(texts[6000:])) >= 0.5, toxic[6000:] == 1
+    assert flagged[actual].mean() > 0.97
+    assert actual[flagged].mean() > 0.9
+
+
 def test_one_view_teaches_the_other_what_no_label_shows(spark):
     """Only shouting junk is labelled. Its host also serves a second kind, which then is learnt."""
 
