@@ -8,8 +8,10 @@ The corpus is read once for this. Its seeds first pass a Bloom filter of the ben
 is fixed whatever the benchmark's, so that only likely hits are shuffled.
 """
 
-from dataclasses import dataclass
+import math
+from dataclasses import dataclass, replace
 from functools import reduce
+from itertools import combinations
 from operator import add
 
 from pyspark.sql import Column, DataFrame
@@ -31,25 +33,56 @@ class OverlapRule:
 
     Attributes:
         window: Among this many consecutive words of a document, laid against those of an item,
-        min_matches: at least this many are equal. A shorter item must occur whole,
-        min_item_words: and an item below this length proves nothing and is ignored.
-        masks: Wherever three of sixteen words differ, one of the default masks fits around them,
-            so no overlap is missed. Other limits need masks of their own for that guarantee.
+        min_matches: at least this many are equal. A shorter item needs the same share of its words.
+        min_item_words: An item below this length, by default a single word, is no passage.
+        masks: Wherever three of sixteen words differ, one of the default masks fits around them.
         filter_cells: The most rows, of 64 bits each, in the broadcast Bloom filter. With fewer
             than one per five benchmark words the join gets slower; the result stays the same.
+        min_inexact_words: An item below this length must occur whole.
+        short_masks: Lighter masks, for the items in which ``masks`` could miss an overlap.
     """
 
     window: int = 16
     min_matches: int = 13
-    min_item_words: int = 8
+    min_item_words: int = 2
     masks: tuple[str, ...] = ("1110111", "110100000111")
     filter_cells: int = CELLS
+    min_inexact_words: int = 8
+    short_masks: tuple[str, ...] = ("110111", "11001011")
 
     @property
     def reach(self) -> int:
         """How many words before a seed a window that holds it can begin."""
         return self.window - min(map(len, self.masks))
 
+    def needed(self, length: int) -> int:
+        """How many words must be equal, for an item that fills ``length`` words of a window."""
+        if length < min(self.min_inexact_words, self.window):
+            return length
+        return math.ceil(self.min_matches * length / self.window)
+
+    def masks_for(self, length: int) -> tuple[str, ...]:
+        """Masks that miss no overlap with such an item."""
+        changes = length - self.needed(length)
+        for masks in (self.masks, self.short_masks):
+            if _always_fit(masks, length, changes):
+                return masks
+        # The changes cut the equal words into runs, of which one is at least as long as the mean.
+        return ("1" * math.ceil(self.needed(length) / (changes + 1)),)
+
+
+def _always_fit(masks: tuple[str, ...], length: int, changes: int) -> bool:
+    """Whether some mask fits around any ``changes`` substitutions among ``length`` words."""
+    placements = [
+        {start + at for at, bit in enumerate(mask) if bit == "1"}
+        for mask in masks
+        for start in range(length - len(mask) + 1)
+    ]
+    return all(
+        any(placement.isdisjoint(changed) for placement in placements)
+        for changed in combinations(range(length), changes)
+    )
+
 
 def find_contamination(
     documents: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()
@@ -83,13 +116,12 @@ def decontaminate(
 
 
 def _overlaps(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
-    items = _seeds(benchmark.select("item_id", "text"), _BENCHMARK_PADDING, rule)
-    items = items.where(F.col("n_words") >= rule.min_item_words).select(
-        "item_id",
-        "seed",
-        F.col("context").alias("item_context"),
-        F.least("n_words", F.lit(rule.min_matches)).alias("needed"),
-    )
+    # Each mask costs a seed per corpus word, so only those are used that some item calls for.
+    lengths = benchmark.select(F.least(F.size(_words()), F.lit(rule.window)).alias("length"))
+    lengths = lengths.where(F.col("length") >= rule.min_item_words).distinct().collect()
+    masks = {length: rule.masks_for(length) for (length,) in lengths}
+    rule = replace(rule, masks=tuple(sorted(set().union(*masks.values()))) or rule.masks)
+    items = _item_seeds(benchmark, masks, rule)
     corpus = _seeds(documents.select(row_key("text"), "text"), _CORPUS_PADDING, rule)
     found = (
         BloomFilter(items, "seed", rule.filter_cells)
@@ -106,9 +138,24 @@ def _overlaps(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule) ->
     return materialize(found, "overlaps")
 
 
+def _item_seeds(
+    benchmark: DataFrame, masks: dict[int, tuple[str, ...]], rule: OverlapRule
+) -> DataFrame:
+    """Each item's seeds under the ``masks`` for its length, and the equal words ``needed``."""
+    lengths, length = range(rule.window + 1), F.least("n_words", F.lit(rule.window))
+    used = F.array(*(F.lit([mask in masks.get(n, ()) for mask in rule.masks]) for n in lengths))
+    seeds = _seeds(benchmark.select("item_id", "text"), _BENCHMARK_PADDING, rule)
+    return seeds.where(F.get(F.get(used, length), "mask")).select(
+        "item_id",
+        "seed",
+        F.col("context").alias("item_context"),
+        F.get(F.lit([rule.needed(n) for n in lengths]), length).alias("needed"),
+    )
+
+
 def _seeds(texts: DataFrame, padding: int, rule: OverlapRule) -> DataFrame:
     """One row per word and mask, with the ``seed`` and the hashed words around as ``context``."""
-    hashed = F.transform(F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0), _word_hash)
+    hashed = F.transform(_words(), _word_hash)
     before, after = (
         F.array_repeat(F.lit(padding).cast("long"), count) for count in (rule.reach, rule.window)
     )
@@ -125,13 +172,17 @@ def _seeds(texts: DataFrame, padding: int, rule: OverlapRule) -> DataFrame:
         texts.where(F.isnotnull("text"))
         .withColumn("words", F.concat(before, hashed, after))
         .withColumn("place", F.explode(F.sequence(F.lit(0), n_words)))
-        .withColumn("seed", F.explode(F.array(*seeds)))
+        .select("*", F.posexplode(F.array(*seeds)).alias("mask", "seed"))
         .withColumn("context", F.slice(words, place + 1, rule.reach + rule.window))
         .withColumn("n_words", n_words)
         .drop("text", "words", "place")
     )
 
 
+def _words() -> Column:
+    return F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0)
+
+
 def _word_hash(word: Column) -> Column:
     return F.xxhash64(word)
 
@@ -139,9 +190,13 @@ def _word_hash(word: Column) -> Column:
 def _best_window(context: Column, item_context: Column, rule: OverlapRule) -> Column:
     """The most equal words in any window that begins within reach before the seed."""
 
-    def matches_from(start: Column) -> Column:
-        places = (start + shift for shift in range(rule.window))
-        equal = (F.get(context, at) == F.get(item_context, at) for at in places)
-        return reduce(add, (same.cast("int") for same in equal))
+    def best(equal: Column) -> Column:
+        def matches_from(start: Column) -> Column:
+            return reduce(add, (F.get(equal, start + shift) for shift in range(rule.window)))
+
+        return F.array_max(F.transform(F.sequence(F.lit(0), F.lit(rule.reach)), matches_from))
 
-    return F.array_max(F.transform(F.sequence(F.lit(0), F.lit(rule.reach)), matches_from))
+    # No lambda captures a column: Spark can lose track of one that is, and then push a filter on
+    # the result to the side of the join that lacks it.
+    equal = F.zip_with(context, item_context, lambda word, other: (word == other).cast("int"))
+    return F.get(F.transform(F.array(equal), best), 0)

@@ -14,6 +14,8 @@ from tests.llm.corpus import ODD_ROWS, document, documents, numbered, prose, sam
 from tests.support import assert_same_rows, final_plan, rows_of, sample_folder
 
 ITEMS = [(n, prose(f"item {n}", size)) for n, size in enumerate([40, 25, 16, 13, 9, 8, 7])]
+# The equal words that an item of each length needs; 13 for all longer ones.
+NEEDED = {2: 2, 3: 3, 4: 4, 5: 5, 6: 6, 7: 7, 8: 7, 9: 8, 10: 9, 11: 9, 12: 10, 13: 11, 14: 12}
 
 
 def benchmark(spark, items=ITEMS):
@@ -46,10 +48,10 @@ def test_overlaps_match_brute_force(spark, filter_cells):
         passage = draw.choice([str, str.upper])(with_words(" ".join(words), changes))
         parts = [prose(n, draw.choice([0, 2, 20])), passage, prose(-n, draw.choice([0, 20]))]
         texts.append(" ".join(parts).replace(" ", draw.choice([" ", ",\n"])))
-    expected = []
+    expected, needed = [], {n: NEEDED.get(len(item.split()), 13) for n, item in ITEMS}
     for doc_id, text in enumerate(texts):
-        scores = {n: best_window(text, item) for n, item in ITEMS[:-1]}
-        found = {n: best for n, best in scores.items() if best >= min(13, len(ITEMS[n][1].split()))}
+        scores = {n: best_window(text, item) for n, item in ITEMS}
+        found = {n: best for n, best in scores.items() if best >= needed[n]}
         expected.append((doc_id, bool(found), max(found.values(), default=0), sorted(found)))
     rule = OverlapRule(filter_cells=filter_cells)
     result = find_contamination(documents(spark, numbered(texts)), benchmark(spark), rule)
@@ -66,6 +68,21 @@ def test_only_the_contaminated_rows_go(spark, filter_cells):
     assert_same_rows(rows_of(kept), rows_of(documents(spark, ODD_ROWS)))
 
 
+def test_short_items_are_found_wherever_their_words_are_changed(spark):
+    items, texts, expected = [(n, prose(f"short {n}", n)) for n in range(2, 16)], [], []
+    for size, item in items:
+        allowed = size - NEEDED.get(size, 13)
+        for count in range(allowed + 2):
+            for changed in combinations(range(size), count):
+                verdict = (True, size - count, [size]) if count <= allowed else (False, 0, [])
+                expected.append((len(texts), *verdict))
+                # The altered passages are made up for the test.
+                passage = with_words(item, dict.fromkeys(changed, "other"))
+                texts.append(f"{'before ' * (len(texts) % 3)}{passage}{' after' * (size % 2)}")
+    result = find_contamination(documents(spark, numbered(texts)), benchmark(spark, items))
+    assert_same_rows(rows_of(result), expected)
+
+
 def test_empty_tables(spark):
     assert decontaminate(documents(spark, ODD_ROWS[:5]), benchmark(spark, [])).count() == 5
     assert find_contamination(documents(spark, []), benchmark(spark)).collect() == []
