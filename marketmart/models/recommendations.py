@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from marketmart.functions.numbers import whole_quotient
 from marketmart.functions.orders import purchase_day
-from marketmart.operators.frames import record
+from marketmart.operators.frames import broadcast_if_small, record, union_all
 from marketmart.operators.graph import both_directions
 from marketmart.operators.pairs import repeated_pairs
-from marketmart.operators.ranking import top_per_group
+from marketmart.operators.ranking import first_per_group, top_per_group
 from marketmart.operators.running import sorted_running_sums
 from marketmart.schema import Tables
 from marketmart.scratch import materialize
@@ -27,6 +27,8 @@ CUTOFF = date(2024, 3, 1)
 PRIOR_ORDERS = 5
 # Lists are joined in pages of this many entries.
 PAGE_SIZE = 16
+# A page is copied once for every so many readers, so that no task serves them all.
+READERS_PER_COPY = 5000
 
 
 def recommend_products(base: Tables, cutoff: date = CUTOFF, count: int = 10) -> DataFrame:
@@ -45,14 +47,11 @@ def recommend_products(base: Tables, cutoff: date = CUTOFF, count: int = 10) ->
     )
     owned = materialize(purchases.select("buyer", "item").distinct(), "owned")
     entries = _list_entries(purchases.select("basket", "item"))
-    candidates = (
-        _pages_to_read(owned, entries, count)
-        .join(entries, ["list", "page"])
-        .where(F.col("position") <= F.col("depth"))
-        .groupBy("buyer", "item")
-        .agg(F.max("score").alias("score"))
-        .join(owned, ["buyer", "item"], "anti")
-    )
+    offers = _offers(_pages_to_read(owned, entries, count), entries)
+    # Offers far outnumber the rows that they are joined from, by whose size Spark cut the tasks.
+    # So they are dealt out before anything holds them. An owned item has no score, and goes first.
+    dealt = union_all([offers, owned]).repartition("buyer", "item")
+    candidates = first_per_group(dealt, ["buyer", "item"], [F.desc_nulls_first("score")]).dropna()
     best = top_per_group(candidates, ["buyer"], [F.desc("score"), "item"], count, "rec_rank")
     return best.select(
         F.col("buyer").alias("customer_unique_id"),
@@ -108,3 +107,20 @@ def _pages_to_read(owned: DataFrame, entries: DataFrame, count: int) -> DataFram
     lengths = entries.where(F.col("position") == 1).select("list", "length")
     pages = F.sequence(F.lit(0), _page_of(F.least("depth", "length")))
     return lists.join(lengths, "list").withColumn("page", F.explode(pages)).drop("length")
+
+
+def _offers(reads: DataFrame, entries: DataFrame) -> DataFrame:
+    """``buyer``, ``item`` and ``score`` for every entry that a buyer reads."""
+    page = ["list", "page"]
+    demand = reads.groupBy(*page).agg(F.ceil(F.count("*") / READERS_PER_COPY).alias("copies"))
+    crowded = broadcast_if_small(materialize(demand.where("copies > 1"), "crowded-pages"))
+    copies = F.coalesce("copies", F.lit(1))
+    own_copy = F.pmod(F.xxhash64("buyer"), copies)
+    every_copy = F.explode(F.sequence(F.lit(0), copies - 1))
+    return (
+        reads.join(crowded, page, "left")
+        .withColumn("copy", own_copy)
+        .join(entries.join(crowded, page, "left").withColumn("copy", every_copy), [*page, "copy"])
+        .where(F.col("position") <= F.col("depth"))
+        .select("buyer", "item", "score")
+    )

@@ -19,6 +19,7 @@ from marketmart.sources.warehouse import Warehouse
 from tests.rough_data import csv_field
 
 INPUT_TABLES = {spec.name: spec for spec in (*EXPORT_FILES, *FEEDS)}
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -161,3 +162,25 @@ def rows_scanned(result: DataFrame, table: str) -> int:
         for scan in scans
         if scan.relation().location().rootPaths().head().getName() == f"{table}.parquet"
     )
+
+
+def shuffle_stages(result: DataFrame) -> list:
+    """Run the query and return the stages of its final plan that wrote a shuffle."""
+    result.collect()
+    stages, nodes = [], [result._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+            if node.plan().nodeName() == "Exchange":
+                stages.append(node)
+        else:
+            nodes += map(node.children().apply, range(node.children().size()))
+    return stages
+
+
+def shuffled(result: DataFrame, metric: str = "shuffleRecordsWritten") -> int:
+    """Run the query and return the total of a metric over its shuffles."""
+    return sum(stage.plan().metrics().apply(metric).value() for stage in shuffle_stages(result))
