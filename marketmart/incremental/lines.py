@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from marketmart.incremental.orders import newest_version_first
 from marketmart.operators.frames import union_all
+from marketmart.operators.key_sets import KeySet
 from marketmart.operators.ranking import first_per_group
 from marketmart.schema.base import LINE_REMOVALS, ORDER_ITEMS, VERSIONED_LINES
 from marketmart.sources.warehouse import Warehouse
@@ -37,5 +38,5 @@ def upsert_lines(warehouse: Warehouse, updates: DataFrame) -> None:
 def current_lines(lines: DataFrame, updates: DataFrame) -> DataFrame:
     """The lines as they are after the updates, without storing them."""
     updated = newest_line_versions(updates).where(~F.col("removed"))
-    untouched = lines.join(updates.select(*LINE_KEY).distinct(), LINE_KEY, "anti")
+    untouched = KeySet(updates.select(*LINE_KEY)).others(lines)
     return untouched.unionByName(updated.select(*ORDER_ITEMS.columns))

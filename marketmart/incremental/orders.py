@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketmart.incremental.upsert import upsert
+from marketmart.operators.key_sets import KeySet
 from marketmart.operators.ranking import first_per_group
 from marketmart.schema.base import MARKET_ORDERS, VERSIONED_ORDERS
 from marketmart.sources.warehouse import Warehouse
@@ -23,7 +24,7 @@ def upsert_orders(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
 def current_orders(orders: DataFrame, updates: DataFrame) -> DataFrame:
     """The orders as they are after the updates, without storing them."""
     updated = first_per_group(updates, ["order_id"], newest_version_first())
-    untouched = orders.join(updates.select("order_id").distinct(), "order_id", "anti")
+    untouched = KeySet(updates.select("order_id")).others(orders)
     return untouched.unionByName(updated.select(*MARKET_ORDERS.columns))
 
 
