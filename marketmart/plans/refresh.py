@@ -47,7 +47,7 @@ def refresh_warehouse(
 
     After a stop at any point, run it again: every stage replaces its tables, so nothing needs
     cleaning up. If the stop came during the star build and the exports have not changed since, the
-    load is not repeated.
+    load is not repeated, nor are the dimensions if all were written.
     """
     load = None
     if target.is_interrupted("star") and is_loaded_from(source, target, file_names):
@@ -56,7 +56,7 @@ def refresh_warehouse(
         load = load_base_layer(source, target, file_names)
         if not load.published:
             return RefreshResult(load, None)
-    return RefreshResult(load, build_star_layer(target, target))
+    return RefreshResult(load, build_star_layer(target, target, resume=load is None))
 
 
 def inventory(warehouse: Warehouse) -> DataFrame:

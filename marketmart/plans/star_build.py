@@ -16,8 +16,8 @@ from marketmart.schema.star import STAR_TABLES
 from marketmart.sources.catalog import CatalogWarehouse
 from marketmart.sources.warehouse import Warehouse
 from marketmart.star.dimensions import require_purchase_times
-from marketmart.star.freshness import record_sources
-from marketmart.star.storage import store_star_tables
+from marketmart.star.freshness import has_current_dimensions, record_dimensions, record_sources
+from marketmart.star.storage import store_dimensions, store_facts
 
 log = logging.getLogger(__name__)
 
@@ -30,19 +30,22 @@ class StarResult:
     reconciliation: DataFrame
 
 
-def build_star_layer(base: Tables, target: CatalogWarehouse) -> StarResult:
+def build_star_layer(base: Tables, target: CatalogWarehouse, resume: bool = False) -> StarResult:
     """Replace the five dimensions and two facts; base tables are not touched.
 
     Keys are assigned anew, so old facts do not fit new dimensions. The layer is therefore marked as
     incomplete until all seven tables are written and checked; if the job stops, run it again.
     Null counts of the fact keys are logged, and reconciliation mismatches as warnings.
 
+    With ``resume``, the dimensions of a stopped build are kept if it wrote them all and the library
+    has not changed them or a base table since.
+
     Raises:
         EmptyCalendarError: If no order has a purchase time. Nothing is changed then.
         ConstraintError: If a stored key is null, repeated or matches no dimension member.
     """
     require_purchase_times(base["market_orders"])
-    replace_star(base, target)
+    replace_star(base, target, resume)
     reconciliation, nulls, _ = run_concurrently(
         target.spark,
         lambda: reconcile(base, target),
@@ -54,11 +57,14 @@ def build_star_layer(base: Tables, target: CatalogWarehouse) -> StarResult:
     return StarResult(row_counts(target, STAR_TABLES), reconciliation)
 
 
-def replace_star(base: Tables, target: Warehouse) -> None:
+def replace_star(base: Tables, target: Warehouse, resume: bool = False) -> None:
     """Store all seven tables, and mark the layer as complete only if its keys are sound."""
     with target.rebuilding("star"):
-        record_sources(target, base)
-        store_star_tables(base, target)
+        if not (resume and has_current_dimensions(target)):
+            record_sources(target, base)
+            store_dimensions(base, target, STAR_TABLES)
+            record_dimensions(target)
+        store_facts(base, target, STAR_TABLES)
         broken = broken_constraints(target, STAR_TABLES)
         if broken:
             raise ConstraintError("star", broken)

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketmart.operators.frames import record, union_all
+from marketmart.operators.frames import broadcast_if_small, record, union_all
 from marketmart.schema import Tables, TableSpec
 from marketmart.scratch import materialize
 
@@ -34,6 +34,11 @@ def repeated_keys(
     Columns: the scope, ``table_name``, ``constraint_name``, ``key`` (an array with the text of each
     key column, integers last) and ``copies``.
     """
+    return _repeats(_key_values(stacked, specs, scope), scope)
+
+
+def _key_values(stacked: DataFrame, specs: Sequence[TableSpec], scope: Sequence[str]) -> DataFrame:
+    """Each row's non-null ``key`` for every primary or unique key of its table."""
     keys = {
         spec.name: [
             record(constraint_name=name, key=_typed_key(spec, columns))
@@ -41,10 +46,20 @@ def repeated_keys(
         ]
         for spec in specs
     }
+    return _expand(stacked, keys, scope).where(F.col("key").isNotNull())
+
+
+def _with_repeated_hash(values: DataFrame) -> DataFrame:
+    """The only rows that may repeat. Where few do, just the hashes of the others are shuffled."""
+    digest = F.xxhash64(*values.columns)
+    counts = values.groupBy(digest.alias("_digest")).count()
+    suspects = materialize(counts.where("count > 1").select("_digest"), "repeated-hashes")
+    return values.join(broadcast_if_small(suspects), digest == F.col("_digest"), "semi")
+
+
+def _repeats(values: DataFrame, scope: Sequence[str]) -> DataFrame:
     return (
-        _expand(stacked, keys, scope)
-        .where(F.col("key").isNotNull())
-        .groupBy(*scope, TABLE, "constraint_name", "key")
+        values.groupBy(*scope, TABLE, "constraint_name", "key")
         .agg(F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
         .withColumn("key", _key_text(F.col("key")))
@@ -154,7 +169,7 @@ def violations(
     Columns: the scope, ``table_name``, ``constraint_name``, ``rule`` and ``bad_rows``.
     """
     repeats = (
-        repeated_keys(stacked, specs, scope)
+        _repeats(_with_repeated_hash(_key_values(stacked, specs, scope)), scope)
         .groupBy(*scope, TABLE, "constraint_name")
         .agg(F.sum("copies").alias("bad_rows"))
         .withColumn("rule", F.lit("unique"))
