@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marketmart.concurrency import map_concurrently
 from marketmart.operators.frames import constant_rows, union_all
+from marketmart.operators.sharing import sharing
 from marketmart.reports import from_base, from_star
 from marketmart.schema import Tables, TableSpec
 from marketmart.sources.warehouse import Warehouse
@@ -45,10 +46,14 @@ def publish_reports(base: Tables, star: Tables, output: Warehouse) -> DataFrame:
             F.to_json(F.struct(*stored.columns)).alias("content"),
         )
 
-    jobs = []
-    for question, (on_base, on_star) in QUESTIONS.items():
-        jobs += [(question, "base", on_base, base), (question, "star", on_star, star)]
-    return _compare_layers(union_all(map_concurrently(output.spark, publish, jobs)))
+    with (
+        sharing(output.spark, base, from_base.SHARED_STEPS) as base,
+        sharing(output.spark, star, from_star.SHARED_STEPS) as star,
+    ):
+        jobs = []
+        for question, (on_base, on_star) in QUESTIONS.items():
+            jobs += [(question, "base", on_base, base), (question, "star", on_star, star)]
+        return _compare_layers(union_all(map_concurrently(output.spark, publish, jobs)))
 
 
 def _compare_layers(published: DataFrame) -> DataFrame:

@@ -5,16 +5,25 @@ from pyspark.sql import functions as F
 
 from marketmart.functions.numbers import money_sum
 from marketmart.functions.orders import purchase_month
+from marketmart.operators.sharing import shared
 from marketmart.reports import measures
 from marketmart.schema import Tables
-from marketmart.star.bridges import order_category_bridge, order_seller_bridge
+from marketmart.star.bridges import category_sales, order_category_bridge, order_seller_bridge
 from marketmart.star.rollups import MIXED, paid_per_order, with_delivery_metrics
-from marketmart.views import (
-    categorized_lines,
-    customer_orders,
-    product_categories,
-    review_per_order,
-)
+from marketmart.views import customer_orders, product_categories, review_per_order
+
+
+@shared
+def _order_outcomes(base: Tables) -> DataFrame:
+    """Each order's ``customer_id``, ``late_flag``, ``has_review`` and ``review_score``."""
+    orders = with_delivery_metrics(base["market_orders"])
+    has_review = F.col("review_id").isNotNull().alias("has_review")
+    return orders.join(review_per_order(base["order_reviews"]), "order_id", "left").select(
+        "customer_id", "late_flag", has_review, "review_score"
+    )
+
+
+SHARED_STEPS = (category_sales, _order_outcomes)
 
 
 def monthly_gmv(base: Tables) -> DataFrame:
@@ -26,7 +35,7 @@ def monthly_gmv(base: Tables) -> DataFrame:
 
 def top_categories(base: Tables, limit: int = 10) -> DataFrame:
     """The categories with most revenue. An order counts in each of its categories."""
-    return measures.top_categories(categorized_lines(base), limit)
+    return measures.top_categories(category_sales(base), limit)
 
 
 def freight_ratio(base: Tables, limit: int = 10) -> DataFrame:
@@ -62,9 +71,7 @@ def seller_share(base: Tables, limit: int = 10) -> DataFrame:
 
 def review_by_lateness(base: Tables) -> DataFrame:
     """The mean review score of late, punctual and undated deliveries."""
-    orders = with_delivery_metrics(base["market_orders"])
-    reviews = review_per_order(base["order_reviews"])
-    return measures.review_by_lateness(orders.join(reviews, "order_id"))
+    return measures.review_by_lateness(_order_outcomes(base).where("has_review"))
 
 
 def cancel_rate(base: Tables) -> DataFrame:
@@ -80,6 +87,5 @@ def payment_mix(base: Tables) -> DataFrame:
 
 def state_reviews(base: Tables) -> DataFrame:
     """The share of reviewed orders, and their mean score, per customer state."""
-    reviews = review_per_order(base["order_reviews"])
-    orders = customer_orders(base).join(reviews, "order_id", "left")
-    return measures.state_reviews(orders.withColumn("has_review", F.col("review_id").isNotNull()))
+    customers = base["customers"].withColumnRenamed("customer_state", "customer_uf")
+    return measures.state_reviews(_order_outcomes(base).join(customers, "customer_id"))

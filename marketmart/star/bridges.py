@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketmart.functions.orders import purchase_month
+from marketmart.operators.sharing import shared
 from marketmart.schema import Tables
 from marketmart.views import categorized_lines
 
@@ -13,9 +14,16 @@ def order_seller_bridge(lines: DataFrame, seller: str = "seller_id") -> DataFram
     return lines.where(F.col(seller).isNotNull()).select("order_id", seller).distinct()
 
 
+@shared
+def category_sales(base: Tables) -> DataFrame:
+    """One row per ``order_id`` and ``category``, with the ``price`` of all its lines."""
+    pairs = categorized_lines(base).groupBy("order_id", "category")
+    return pairs.agg(F.sum("price").alias("price"))
+
+
 def order_category_bridge(base: Tables) -> DataFrame:
     """The distinct pairs of listed order and category, with the order's month and status."""
-    pairs = categorized_lines(base).select("order_id", "category").distinct()
+    pairs = category_sales(base)
     return pairs.join(base["market_orders"], "order_id").select(
         "order_id", "category", purchase_month().alias("purchase_month"), "order_status"
     )
